@@ -1,23 +1,26 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("streams", "image_events", "text_events", "reader_offsets", "digit_samples",
           "wide_rows", "array_chunks", "stage_log", "model_store", "validation_lines")
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
 
 
 def _norm(v):
@@ -27,33 +30,25 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+def normalise(rows) -> list:
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
 def assert_same(spark_df, root: str, sql: str):
-    got = spark_df.toPandas()
-    want = duckdb_frame(root, sql)
-    cols = list(got.columns)
-    assert list(want.columns) == cols, (list(want.columns), cols)
-    a, b = rows_of(got, cols), rows_of(want, cols)
+    cols, want = duckdb_rows(root, sql)
+    assert cols == spark_df.columns, (cols, spark_df.columns)
+    a, b = normalise(spark_df.collect()), normalise(want)
     assert len(a) == len(b), (len(a), len(b))
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:5]
