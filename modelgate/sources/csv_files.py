@@ -25,9 +25,12 @@ EXACT_TEXT = {
     "quote": '"',
     "escape": '"',
 }
+# Reading adds a null marker that never occurs in text (NUL), so only a
+# missing field reads as null while a quoted empty string stays empty.
+EXACT_READ = {**EXACT_TEXT, "nullValue": "\u0000"}
 
 
-def scan_labelled_csv(spark: SparkSession, path: str, label: str = "label", features: str = "img",
+def scan_labelled_csv(spark: SparkSession, path: str | Sequence[str], label: str = "label", features: str = "img",
                       keep: Sequence[str] = (), mode: str = "PERMISSIVE") -> DataFrame:
     """Read headed CSV files and bind ``label``, ``features`` and ``keep`` by name.
 
@@ -38,7 +41,8 @@ def scan_labelled_csv(spark: SparkSession, path: str, label: str = "label", feat
     names = [*keep, label, features]
     width = len(names)
     schema = ", ".join(f"_c{i} string" for i in range(width))
-    raw = (spark.read.options(**EXACT_TEXT).option("mode", mode).schema(schema).csv(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = (spark.read.options(**EXACT_READ).option("mode", mode).schema(schema).csv(paths)
            .withColumn("_file", F.input_file_name()))
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     is_header = F.coalesce(F.array_sort(cells) == F.array_sort(F.array(*[F.lit(n) for n in names])),
@@ -59,7 +63,7 @@ def scan_wide_csv(spark: SparkSession, path: str, width: int | None = None) -> D
     With ``width`` (pixels per row) the schema is declared; without it the
     width is taken from the first line.
     """
-    reader = spark.read.options(**EXACT_TEXT)
+    reader = spark.read.options(**EXACT_READ)
     if width is not None:
         reader = reader.schema(", ".join(f"_c{i} string" for i in range(width + 1)))
     return reader.csv(path)
