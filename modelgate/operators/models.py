@@ -4,10 +4,10 @@ Scoring uses three plans, picked by how many models a query needs:
 
 * one model (the deployed version of a named model): its weights are
   collected (one row, a few KB) and compiled into the plan as literals;
-* one model per row (the model bound to each stream): the needed model rows
-  are joined to the data on ``(model_name, version)``; AQE turns the join
-  into a broadcast once it has measured the model side, and keeps a shuffle
-  join otherwise;
+* one model per row (the model bound to each stream): the needed models are
+  counted, and when few enough they are broadcast and each Arrow batch is
+  scored with one matrix product per model it holds; a larger set is joined
+  to the rows on ``(model_name, version)`` and scored by array expressions;
 * every model against every row (evaluating all stored versions): each task
   multiplies its rows by the weight matrices in NumPy and emits only
   per-class counts, so the product of models and rows is never materialised.
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.linear import LinearModel, row_model_prediction
 from .registry import DEPLOYED, GENERATED, current_stages, versions_in_stage
@@ -127,3 +128,57 @@ def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# Largest number of models shipped to every task for per-row scoring. Each is
+# a few KB (10 x 64 weights), so this bounds the broadcast near 10 MB; beyond
+# it, rows are joined to their model's arrays instead.
+MAX_BROADCAST_MODELS = 2000
+
+
+def _score_by_key(table, keys, features, out):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models = table.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pred = np.zeros(len(pdf), dtype=np.int64)
+            found = np.zeros(len(pdf), dtype=bool)
+            for key, idx in pdf.groupby(list(keys), sort=False).indices.items():
+                model = models.get(key if isinstance(key, tuple) else (key,))
+                if model is None:
+                    continue
+                classes, w, b = model
+                x = np.stack(pdf[features].to_numpy()[idx]).astype(np.float64)
+                pred[idx] = classes[np.argmax(x @ w.T + b, axis=1)]
+                found[idx] = True
+            kept = pdf[found].copy()
+            kept[out] = pred[found]
+            yield kept
+    return run
+
+
+def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "version"),
+                   features: str = "features", out: str = "prediction") -> DataFrame:
+    """Score each row with the model named by its ``keys`` columns; rows without a model drop.
+
+    ``models`` holds the model store columns keyed by ``keys``. When it has
+    at most ``MAX_BROADCAST_MODELS`` rows (counted first), the weights are
+    broadcast and every Arrow batch is scored with one matrix product per
+    model it contains. Larger model sets are joined to the rows and scored
+    with array expressions in the JVM.
+    """
+    keys = list(keys)
+    arrays = models.select(*keys, "classes", "n_features", "weights", "intercepts")
+    if arrays.count() > MAX_BROADCAST_MODELS:
+        joined = df.join(arrays, keys)
+        return predict_with_attached(joined, features, out)
+    table = {}
+    for r in arrays.toLocalIterator():
+        classes = np.asarray(r["classes"], dtype=np.int64)
+        w = np.asarray(r["weights"], dtype=np.float64).reshape(len(classes), int(r["n_features"]))
+        table[tuple(r[k] for k in keys)] = (classes, w, np.asarray(r["intercepts"], dtype=np.float64))
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(table)
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType())])
+    return df.mapInPandas(_score_by_key(shared, keys, features, out), schema)

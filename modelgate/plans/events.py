@@ -12,7 +12,7 @@ from ..functions.linear import fixed_model_prediction
 from ..operators import events as ev
 from ..operators import registry as reg
 from ..operators.metrics import confusion_counts, macro_precision
-from ..operators.models import MODEL_COLUMNS, load_stored_model, predict_with_attached
+from ..operators.models import load_stored_model, predict_by_key
 from ..sources.tables import read_table
 from .registry import CAMERA_SCHEMA, RELAY_SCHEMA
 from .samples import DEMO_MODEL, SQL_CURRENT, VALID_IMAGE_RE, sql_parse, sql_predict
@@ -253,22 +253,23 @@ def _stream_models(spark: SparkSession, root: str) -> DataFrame:
             .select("stream_id", "model_name").join(deployed, "model_name"))
 
 
-def _with_model_arrays(spark: SparkSession, root: str, keyed: DataFrame) -> DataFrame:
-    """Attach stored model arrays to a small registry-side table keyed by model_name, model_version."""
+def _deployed_models(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
+    """Stored arrays of the ``(model_name, model_version)`` pairs in ``versions``."""
     models = read_table(spark, root, "model_store").withColumnRenamed("version", "model_version")
-    return keyed.join(models.select("model_name", "model_version", *MODEL_COLUMNS[2:]),
-                      ["model_name", "model_version"])
+    return models.join(versions.select("model_name", "model_version").distinct(),
+                       ["model_name", "model_version"], "left_semi")
 
 
 def scored_camera_events(spark: SparkSession, root: str) -> DataFrame:
     """Decoded camera events scored by the deployed version of their stream's model.
 
-    The model arrays are joined to the stream catalog first (one row per
-    scorable stream), so the event side meets a table the size of the
-    catalog, which AQE broadcasts after measuring it.
+    Each event is tagged with its stream's model version through a join to
+    the stream catalog (small; AQE broadcasts it once measured), and the
+    needed models are scored with ``predict_by_key``.
     """
-    per_stream = _with_model_arrays(spark, root, _stream_models(spark, root))
-    return predict_with_attached(decoded_camera_events(spark, root).join(per_stream, "stream_id"))
+    per_stream = _stream_models(spark, root)
+    events = decoded_camera_events(spark, root).join(per_stream, "stream_id")
+    return predict_by_key(events, _deployed_models(spark, root, per_stream), ("model_name", "model_version"))
 
 
 def macro_precision_by_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -317,15 +318,14 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
              .select("model_name", "version", F.explode(F.sequence("i0", F.col("i1") - 1)).alias("idx")))
     active = (cover.groupBy("model_name", "idx").agg(F.max("version").alias("model_version"))
               .join(spans, ["model_name", "idx"]))
-    days = _with_model_arrays(
-        spark, root,
-        active.withColumn("day", F.explode(F.sequence(F.to_date("t"), F.to_date("t_end")))))
+    days = active.withColumn("day", F.explode(F.sequence(F.to_date("t"), F.to_date("t_end"))))
     streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()) \
         .select("stream_id", "model_name")
     ev_days = events.join(streams, "stream_id").withColumn("day", F.to_date("written_at"))
     matched = (ev_days.join(days, ["model_name", "day"])
                .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end"))))
-    return predict_with_attached(matched).select("event_id", "model_version", "prediction")
+    scored = predict_by_key(matched, _deployed_models(spark, root, active), ("model_name", "model_version"))
+    return scored.select("event_id", "model_version", "prediction")
 
 
 def shadow_scoring_agreement(spark: SparkSession, root: str) -> DataFrame:

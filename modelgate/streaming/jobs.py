@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
 from ..functions.linear import LinearModel, fixed_model_prediction
-from ..operators.models import MODEL_COLUMNS, predict_with_attached
+from ..operators.models import predict_by_key
 from ..operators import registry as reg
 from ..sources.csv_files import EXACT_READ
 
@@ -195,15 +195,16 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
             "model_name", F.col("version").alias("model_version"))
         models = model_store().withColumnRenamed("version", "model_version")
         per_stream = (streams().filter(F.col("model_name").isNotNull()).select("stream_id", "model_name")
-                      .join(deployed, "model_name")
-                      .join(models.select("model_name", "model_version", *MODEL_COLUMNS[2:]),
-                            ["model_name", "model_version"]))
+                      .join(deployed, "model_name"))
+        needed = models.join(per_stream.select("model_name", "model_version").distinct(),
+                             ["model_name", "model_version"], "left_semi")
         decoded = decode_label_img(batch).persist()
         try:
             decoded.filter(F.col("issue").isNotNull()) \
                 .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            scored = predict_with_attached(decoded.filter(F.col("issue").isNull()).join(per_stream, "stream_id"))
+            scored = predict_by_key(decoded.filter(F.col("issue").isNull()).join(per_stream, "stream_id"),
+                                    needed, ("model_name", "model_version"))
             scored.select("event_id", "stream_id", "model_name", "model_version",
                           F.col("prediction").cast("float").alias("prediction")) \
                 .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
