@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
+from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..operators.models import predict_by_key
 from ..operators import registry as reg
@@ -154,14 +155,15 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def score_stream_fixed(events: DataFrame, model: LinearModel, out: str, quarantine: str,
-                       checkpoint: str, keep: Sequence[str] = ("event_id",), once: bool = True) -> StreamingQuery:
+                       checkpoint: str, keep: Sequence[str] = ("event_id",), once: bool = True,
+                       every: str | None = None) -> StreamingQuery:
     """Score each event with one model fixed at start; undecodable events go to quarantine.
 
     Predictions are written as one-field CSV events (``value``) with
     ``prediction`` as FLOAT; the label field is ignored.
     """
     def build_and_write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_label_img(batch).persist()
+        decoded = decode_label_img(batch, width=model.n_features).persist()
         try:
             bad = decoded.filter(F.col("issue").isNotNull()).select(
                 *keep, "stream_id", F.col("issue").alias("reason"), "payload")
@@ -174,13 +176,13 @@ def score_stream_fixed(events: DataFrame, model: LinearModel, out: str, quaranti
             decoded.unpersist()
 
     writer = events.writeStream.foreachBatch(build_and_write).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, once, None).start(), once)
+    return _finish(_trigger(writer, once, every).start(), once)
 
 
 def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFrame],
                                stage_log: Callable[[], DataFrame], model_store: Callable[[], DataFrame],
                                out: str, quarantine: str, checkpoint: str, once: bool = True,
-                               every: str | None = None) -> StreamingQuery:
+                               every: str | None = None, width: int = IMAGE_WIDTH) -> StreamingQuery:
     """Score each distinct event with the deployed version of its stream's model.
 
     The registry is read again at every micro-batch, so a promotion takes
@@ -198,7 +200,7 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
                       .join(deployed, "model_name"))
         needed = models.join(per_stream.select("model_name", "model_version").distinct(),
                              ["model_name", "model_version"], "left_semi")
-        decoded = decode_label_img(batch).persist()
+        decoded = decode_label_img(batch, width=width).persist()
         try:
             decoded.filter(F.col("issue").isNotNull()) \
                 .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload") \
