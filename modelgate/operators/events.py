@@ -21,9 +21,17 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (repeated deliveries are identical rows)."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, columns=None) -> DataFrame:
+    """One row per event (repeated deliveries are identical rows).
+
+    Only ``columns`` (which must include ``event_id``) are kept, and since
+    copies are identical a plain ``distinct`` on them is exact: it runs as a
+    hash aggregate that drops copies before the shuffle, and the shuffle
+    carries only the needed columns.
+    """
+    if columns is not None:
+        events = events.select(*columns)
+    return events.distinct()
 
 
 def current_checkpoints(offsets: DataFrame, groups=None) -> DataFrame:

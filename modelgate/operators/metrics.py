@@ -27,13 +27,17 @@ def per_class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Precision is 0 for a class never predicted; recall is null for a class
     that is never a label.
     """
-    as_label = counts.select(*by, F.col("label").alias("cls"), F.col("n_rows").alias("support"),
-                             F.lit(0).cast("bigint").alias("predicted"),
-                             F.when(F.col("label") == F.col("prediction"), F.col("n_rows"))
-                             .otherwise(0).alias("correct"))
-    as_pred = counts.select(*by, F.col("prediction").alias("cls"), F.lit(0).cast("bigint").alias("support"),
-                            F.col("n_rows").alias("predicted"), F.lit(0).cast("bigint").alias("correct"))
-    per = (as_label.unionByName(as_pred).groupBy(*by, "cls")
+    # Each count row contributes to its label's support and correct count and to
+    # its prediction's predicted count: one pass over the counts, no self-union,
+    # so the plan that produced them runs once.
+    sides = F.array(
+        F.struct(F.col("label").alias("cls"), F.col("n_rows").alias("support"),
+                 F.lit(0).cast("bigint").alias("predicted"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("n_rows"))
+                 .otherwise(F.lit(0)).cast("bigint").alias("correct")),
+        F.struct(F.col("prediction").alias("cls"), F.lit(0).cast("bigint").alias("support"),
+                 F.col("n_rows").alias("predicted"), F.lit(0).cast("bigint").alias("correct")))
+    per = (counts.select(*by, F.inline(sides)).groupBy(*by, "cls")
            .agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
                 F.sum("correct").alias("correct")))
     return per.select(

@@ -21,19 +21,22 @@ from .scoring import _sql_macro
 DEMO_SCOPE, DEMO_STREAM = "demo-scope", "input-stream"
 
 
-def _events(spark, root, name) -> DataFrame:
-    return ev.distinct_events(read_table(spark, root, name))
+POSITION_COLUMNS = ["event_id", "stream_id", "segment", "position", "written_at"]
+ALL_COLUMNS = [*POSITION_COLUMNS, "payload"]
 
 
-def _both_event_tables(spark, root) -> DataFrame:
-    cols = ["event_id", "stream_id", "segment", "position", "written_at", "payload"]
-    return (_events(spark, root, "image_events").select(*cols)
-            .unionByName(_events(spark, root, "text_events").select(*cols)))
+def _events(spark, root, name, columns=ALL_COLUMNS) -> DataFrame:
+    return ev.distinct_events(read_table(spark, root, name), columns)
+
+
+def _both_event_tables(spark, root, columns=ALL_COLUMNS) -> DataFrame:
+    return (_events(spark, root, "image_events", columns)
+            .unionByName(_events(spark, root, "text_events", columns)))
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Camera events written earlier than an event at a lower position of their segment."""
-    late = ev.lateness(_events(spark, root, "image_events"))
+    late = ev.lateness(_events(spark, root, "image_events", POSITION_COLUMNS))
     return (late.filter(F.col("lateness_seconds") > 0)
             .select("event_id", "stream_id", "segment", "position", "lateness_seconds"))
 
@@ -50,7 +53,7 @@ FROM m WHERE prev_max > written_at
 
 def approx_lateness_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 99th percentile of event lateness per stream (0 when not late)."""
-    late = ev.lateness(_events(spark, root, "image_events"))
+    late = ev.lateness(_events(spark, root, "image_events", POSITION_COLUMNS))
     q = F.percentile_approx("lateness_seconds", [0.5, 0.99], 10000)
     return (late.groupBy("stream_id").agg(q.alias("_q"))
             .select("stream_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))
@@ -94,7 +97,8 @@ GROUP BY cp.group_name, cp.stream_id
 def resume_relay_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Events each reader group still has to deliver from its newest checkpoint per segment."""
     cps = ev.current_checkpoints(read_table(spark, root, "reader_offsets"))
-    return (ev.pending_events(_both_event_tables(spark, root), cps)
+    events = _both_event_tables(spark, root, ["event_id", "stream_id", "segment", "position"])
+    return (ev.pending_events(events, cps)
             .select("group_name", "event_id", "stream_id", "segment", "position")
             .dropDuplicates(["group_name", "event_id"]))
 
@@ -110,7 +114,8 @@ FROM cp JOIN ev ON ev.stream_id = cp.stream_id AND ev.segment = cp.segment
 def resume_scoring_after_stop(spark: SparkSession, root: str, group: str = "scorer") -> DataFrame:
     """Camera events the scorer group has not consumed yet; unchecked segments start at 0."""
     cps = ev.current_checkpoints(read_table(spark, root, "reader_offsets"), [group]).drop("group_name")
-    return (ev.pending_events(_events(spark, root, "image_events"), cps, read_unchecked=True)
+    events = _events(spark, root, "image_events", ["event_id", "stream_id", "segment", "position"])
+    return (ev.pending_events(events, cps, read_unchecked=True)
             .select("event_id", "stream_id", "segment", "position"))
 
 
@@ -142,7 +147,8 @@ FROM o WHERE committed_position < prev
 
 def segment_balance(spark: SparkSession, root: str) -> DataFrame:
     """Spread of distinct events over the segments of each stream."""
-    per_segment = (_both_event_tables(spark, root).groupBy("stream_id", "segment")
+    per_segment = (_both_event_tables(spark, root, ["event_id", "stream_id", "segment"])
+                   .groupBy("stream_id", "segment")
                    .agg(F.count(F.lit(1)).alias("n")))
     per_stream = (per_segment.groupBy("stream_id")
                   .agg(F.count(F.lit(1)).alias("n_segments"), F.sum("n").alias("n_events"),
@@ -164,7 +170,7 @@ FROM s GROUP BY stream_id
 
 def top_streams_daily(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten busiest camera streams of each day by distinct events."""
-    daily = (_events(spark, root, "image_events")
+    daily = (_events(spark, root, "image_events", ["event_id", "stream_id", "written_at"])
              .groupBy(F.to_date("written_at").alias("day"), "stream_id")
              .agg(F.count(F.lit(1)).alias("n_events")))
     w = Window.partitionBy("day").orderBy(F.desc("n_events"), "stream_id")
@@ -200,8 +206,7 @@ def orphan_events(spark: SparkSession, root: str) -> DataFrame:
     streams = read_table(spark, root, "streams").select("stream_id", "schema_ddl")
 
     def check(name, expected):
-        e = (read_table(spark, root, name).select("event_id", "stream_id").dropDuplicates(["event_id"])
-             .join(streams, "stream_id", "left"))
+        e = _events(spark, root, name, ["event_id", "stream_id"]).join(streams, "stream_id", "left")
         reason = (F.when(F.col("schema_ddl").isNull(), "unknown_stream")
                   .when(F.col("schema_ddl") != expected, "wrong_schema"))
         return (e.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -223,14 +228,14 @@ WHERE s.stream_id IS NULL OR s.schema_ddl <> e.want
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable camera events with the first reason they fail."""
-    decoded = decode_label_img(_events(spark, root, "image_events"))
+    decoded = decode_label_img(_events(spark, root, "image_events", ["event_id", "stream_id", "payload"]))
     return (decoded.filter(F.col("issue").isNotNull())
             .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload"))
 
 
 def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     """Relay payloads that decoding and re-encoding as a one-field CSV record would change."""
-    e = _events(spark, root, "text_events")
+    e = _events(spark, root, "text_events", ["event_id", "payload"])
     out = (e.select("event_id", "payload", decode_single_field("payload").alias("decoded"))
            .withColumn("reencoded", encode_single_field("decoded")))
     return out.filter(F.col("reencoded") != F.col("payload"))
@@ -241,8 +246,8 @@ def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
 
 def decoded_camera_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct camera events that decode, with ``label`` (FLOAT or null) and ``features``."""
-    return (decode_label_img(_events(spark, root, "image_events"))
-            .filter(F.col("issue").isNull()).drop("issue"))
+    events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", "payload"])
+    return decode_label_img(events).filter(F.col("issue").isNull()).drop("issue", "payload")
 
 
 def _stream_models(spark: SparkSession, root: str) -> DataFrame:
