@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .images import DECIMAL, is_valid_image, parse_image, IMAGE_WIDTH
+from .images import DECIMAL, IMAGE_WIDTH, image_body_pattern, is_valid_image
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text
 # without commas or quotes.
@@ -49,45 +49,72 @@ def encode_label_img(label, img) -> Column:
     return F.concat(lab, F.lit(","), quote_field(img))
 
 
-def split_label_img(payload) -> tuple[Column, Column]:
-    """Raw label and img fields of a two-field record; nulls when it has another shape."""
-    p = _col(payload)
-    two = p.rlike(TWO_FIELDS)
-    return (F.when(two, F.regexp_extract(p, TWO_FIELDS, 1)),
-            F.when(two, F.regexp_extract(p, TWO_FIELDS, 2)))
+def valid_event_pattern(width: int = IMAGE_WIDTH) -> str:
+    """Regex of a decodable ``label,img`` event.
+
+    The label is empty or a decimal number, the image a valid packed image,
+    each optionally wrapped in double quotes. Valid fields hold no commas or
+    quotes, so this single pattern accepts exactly the records that parse as
+    two CSV fields with a usable label and image.
+    """
+    image = image_body_pattern(width)
+    label = rf'(?:{DECIMAL}|"{DECIMAL}"|""|)'
+    return rf'^{label},(?:{image}|"{image}")$'
+
+
+LABEL_TEXT = r'^"?([^,"]*)"?,'
+IMAGE_TEXT = r',"?([^,"]*)"?$'
+
 
+def _label_and_features(df, payload: str, valid):
+    label_text = F.regexp_extract(F.col(payload), LABEL_TEXT, 1)
+    img = F.regexp_extract(F.col(payload), IMAGE_TEXT, 1)
+    return (df.withColumn("label", F.when(valid & (label_text != ""), label_text.cast("float")))
+              .withColumn("features", F.when(valid, F.split(img, " ").cast("array<double>"))))
 
-def payload_issue(payload, width: int = IMAGE_WIDTH) -> Column:
-    """Why a ``label,img`` event cannot be decoded, or null when it can.
 
-    Reasons in order: ``empty``, ``header``, ``field_count``, ``bad_label``,
-    ``bad_img``.
+def decode_valid_events(df, payload: str = "payload", width: int = IMAGE_WIDTH):
+    """Keep the decodable ``label,img`` events, adding ``label`` (FLOAT or null) and ``features``.
+
+    One regular expression decides validity, so the filter stays cheap
+    wherever the optimiser places it.
     """
-    p = _col(payload)
-    first = unquote_field(F.regexp_extract(p, rf"^({FIELD})", 1))
-    raw_label, raw_img = split_label_img(p)
-    label = unquote_field(raw_label)
-    img = unquote_field(raw_img)
-    return (F.when(p == "", "empty")
-            .when(first == "label", "header")
-            .when(~p.rlike(TWO_FIELDS), "field_count")
-            .when((label != "") & ~label.rlike(rf"^{DECIMAL}$"), "bad_label")
-            .when(~is_valid_image(img, width), "bad_img"))
+    valid = df.filter(F.col(payload).rlike(valid_event_pattern(width)))
+    return _label_and_features(valid, payload, F.lit(True))
+
+
+def with_payload_issue(df, payload: str = "payload", width: int = IMAGE_WIDTH):
+    """Add ``issue``: null for a decodable event, else the first reason that applies.
+
+    Reasons: ``empty``, ``header`` (the first field is the text ``label``),
+    ``field_count`` (not two fields), ``bad_label`` (neither empty nor a
+    number), ``bad_img`` (not a valid packed image). The fields are cut out
+    in one projection and the checks read the resulting columns, so each
+    regular expression runs once per event.
+    """
+    p = F.col(payload)
+    cut = df.withColumn("_first", F.regexp_extract(p, rf"^({FIELD})", 1))
+    after = F.length("_first") + 1
+    cut = cut.withColumn("_rest", F.when(p.substr(after, F.lit(1)) == ",", p.substr(after + 1, F.length(p))))
+    fields = (cut.withColumn("_two", F.coalesce(F.col("_rest").rlike(ONE_FIELD), F.lit(False)))
+              .withColumn("_label_text", unquote_field("_first"))
+              .withColumn("_valid", is_valid_image(unquote_field("_rest"), width)))
+    issue = (F.when(p == "", "empty")
+             .when(F.col("_label_text") == "label", "header")
+             .when(~F.col("_two"), "field_count")
+             .when((F.col("_label_text") != "") & ~F.col("_label_text").rlike(rf"^{DECIMAL}$"), "bad_label")
+             .when(~F.col("_valid"), "bad_img"))
+    return fields.withColumn("issue", issue).drop("_first", "_rest", "_two", "_label_text", "_valid")
 
 
 def decode_label_img(df, payload: str = "payload", width: int = IMAGE_WIDTH):
-    """Add ``issue``, ``label`` (FLOAT, null when empty) and ``features`` (array<double>).
+    """Every event with ``issue``, ``label`` (FLOAT) and ``features``.
 
-    ``features`` is null exactly when ``issue`` is not null.
+    ``features`` is null exactly when ``issue`` is not; ``label`` is null
+    for an empty label field.
     """
-    raw_label, raw_img = split_label_img(F.col(payload))
-    return (df.withColumn("issue", payload_issue(F.col(payload), width))
-              .withColumn("_label_text", unquote_field(raw_label))
-              .withColumn("label", F.when(F.col("issue").isNull() & (F.col("_label_text") != ""),
-                                          F.col("_label_text").cast("float")))
-              .withColumn("features", F.when(F.col("issue").isNull(),
-                                             parse_image(unquote_field(raw_img), width)))
-              .drop("_label_text"))
+    issues = with_payload_issue(df, payload, width)
+    return _label_and_features(issues, payload, F.col("issue").isNull())
 
 
 def decode_single_field(payload) -> Column:

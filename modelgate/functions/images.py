@@ -25,9 +25,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def image_body_pattern(width: int = IMAGE_WIDTH) -> str:
+    """Unanchored regex of exactly ``width`` decimal numbers joined by single spaces."""
+    return rf"{DECIMAL}(?: {DECIMAL}){{{width - 1}}}"
+
+
 def valid_image_pattern(width: int = IMAGE_WIDTH) -> str:
     """Regex matching exactly ``width`` decimal numbers joined by single spaces."""
-    return rf"^{DECIMAL}(?: {DECIMAL}){{{width - 1}}}$"
+    return rf"^{image_body_pattern(width)}$"
 
 
 def is_valid_image(img, width: int = IMAGE_WIDTH) -> Column:
@@ -39,15 +44,13 @@ def is_valid_image(img, width: int = IMAGE_WIDTH) -> Column:
 def parse_image(img, width: int = IMAGE_WIDTH) -> Column:
     """The image as ``array<double>``, or null when it is not valid."""
     c = _col(img)
-    return F.when(is_valid_image(c, width),
-                  F.transform(F.split(c, " "), lambda t: t.cast("double")))
+    return F.when(is_valid_image(c, width), F.split(c, " ").cast("array<double>"))
 
 
 def parse_image_strict(img, width: int = IMAGE_WIDTH) -> Column:
     """The image as ``array<double>``; an invalid image fails the query."""
     c = _col(img)
-    return F.when(is_valid_image(c, width),
-                  F.transform(F.split(c, " "), lambda t: t.cast("double"))
+    return F.when(is_valid_image(c, width), F.split(c, " ").cast("array<double>")
                   ).otherwise(F.raise_error(F.concat(F.lit("invalid image: "),
                                                      F.coalesce(c, F.lit("null")))))
 

@@ -28,10 +28,17 @@ def distinct_events(events: DataFrame, columns=None) -> DataFrame:
     copies are identical a plain ``distinct`` on them is exact: it runs as a
     hash aggregate that drops copies before the shuffle, and the shuffle
     carries only the needed columns.
+
+    The shuffle hashes ``event_id`` into the configured number of shuffle
+    partitions. That already clusters the distinct (no second exchange), and
+    unlike an automatic one it is not merged into a few partitions when the
+    rows are small in bytes, so per-event work after it (payload decoding,
+    scoring) keeps the cluster's full parallelism.
     """
     if columns is not None:
         events = events.select(*columns)
-    return events.distinct()
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(parts, "event_id").distinct()
 
 
 def current_checkpoints(offsets: DataFrame, groups=None) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.csv_codec import (FIELD, TWO_FIELDS, decode_label_img, decode_single_field,
-                                   encode_single_field)
+from ..functions.csv_codec import (FIELD, TWO_FIELDS, decode_single_field, decode_valid_events,
+                                   encode_single_field, with_payload_issue)
 from ..functions.images import DECIMAL
 from ..functions.linear import fixed_model_prediction
 from ..operators import events as ev
@@ -228,7 +228,7 @@ WHERE s.stream_id IS NULL OR s.schema_ddl <> e.want
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable camera events with the first reason they fail."""
-    decoded = decode_label_img(_events(spark, root, "image_events", ["event_id", "stream_id", "payload"]))
+    decoded = with_payload_issue(_events(spark, root, "image_events", ["event_id", "stream_id", "payload"]))
     return (decoded.filter(F.col("issue").isNotNull())
             .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload"))
 
@@ -247,7 +247,7 @@ def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
 def decoded_camera_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct camera events that decode, with ``label`` (FLOAT or null) and ``features``."""
     events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", "payload"])
-    return decode_label_img(events).filter(F.col("issue").isNull()).drop("issue", "payload")
+    return decode_valid_events(events).drop("payload")
 
 
 def _stream_models(spark: SparkSession, root: str) -> DataFrame:

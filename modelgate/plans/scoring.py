@@ -150,7 +150,7 @@ FROM w, m
 
 def _archive_images(spark: SparkSession, root: str) -> DataFrame:
     return (expand_chunks(read_table(spark, root, "array_chunks"))
-            .withColumn("features", F.transform("pixels", lambda p: p.cast("double"))))
+            .withColumn("features", F.col("pixels").cast("array<double>")))
 
 
 def score_archive_images(spark: SparkSession, root: str) -> DataFrame:

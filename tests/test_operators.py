@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from modelgate.functions.csv_codec import (decode_label_img, decode_single_field, encode_label_img,
-                                           encode_single_field, payload_issue)
+                                           encode_single_field)
 from modelgate.functions.images import image_issue, pack_cells, parse_image
 from modelgate.functions.linear import LinearModel, fixed_model_prediction, row_model_prediction
 from modelgate.operators import gate, metrics, models as model_ops
@@ -136,9 +136,8 @@ def test_payload_reasons(spark):
     img = " ".join(["5"] * 64)
     rows = [("",), ("label,img",), ("7,1,2",), ("x," + img,), ("7,1 2",), (f'7.0,"{img}"',), (f",{img}",)]
     df = spark.createDataFrame(rows, "payload string")
-    got = [r.r for r in df.select(payload_issue("payload").alias("r")).collect()]
-    assert got == ["empty", "header", "field_count", "bad_label", "bad_img", None, None]
     dec = decode_label_img(df).collect()
+    assert [r.issue for r in dec] == ["empty", "header", "field_count", "bad_label", "bad_img", None, None]
     assert dec[5].label == 7.0 and dec[5].features == [5.0] * 64
     assert dec[6].label is None and dec[6].features == [5.0] * 64
 
@@ -226,3 +225,17 @@ def test_confusion_by_model_matches_brute_force(spark):
         for lab, p in zip(y, m.predict_numpy(x)):
             want[(v, int(lab), int(p))] = want.get((v, int(lab), int(p)), 0) + 1
     assert got == want
+
+
+def test_single_pattern_keeps_exactly_the_decodable_events(spark, odd):
+    from modelgate.functions.csv_codec import decode_valid_events, with_payload_issue
+    from modelgate.sources.tables import read_table
+    img = " ".join(["1"] * 64)
+    extra = [(f'"7",{img}',), (f'"",{img}',), (f'"lab""el",{img}',), (f'7,"{img}',), (f'7,"{img}""',),
+             (f'"label",{img}',), (f"7,{img},",), (f"7.5e1,{img}",), (f"-1,{img}",)]
+    events = (read_table(spark, odd, "image_events").select("payload")
+              .unionByName(spark.createDataFrame(extra, "payload string")))
+    by_reason = {r.payload for r in with_payload_issue(events).filter("issue IS NULL").collect()}
+    kept = decode_valid_events(events).collect()
+    assert {r.payload for r in kept} == by_reason
+    assert all(r.features is not None and len(r.features) == 64 for r in kept)
