@@ -162,19 +162,19 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
                    features: str = "features", out: str = "prediction") -> DataFrame:
     """Score each row with the model named by its ``keys`` columns; rows without a model drop.
 
-    ``models`` holds the model store columns keyed by ``keys``. When it has
-    at most ``MAX_BROADCAST_MODELS`` rows (counted first), the weights are
-    broadcast and every Arrow batch is scored with one matrix product per
-    model it contains. Larger model sets are joined to the rows and scored
-    with array expressions in the JVM.
+    ``models`` holds the model store columns keyed by ``keys``. Its rows are
+    streamed to the driver until ``MAX_BROADCAST_MODELS`` is passed; within
+    the bound the weights are broadcast and every Arrow batch is scored with
+    one matrix product per model it contains. Larger model sets are joined
+    to the rows and scored with array expressions in the JVM.
     """
     keys = list(keys)
     arrays = models.select(*keys, "classes", "n_features", "weights", "intercepts")
-    if arrays.count() > MAX_BROADCAST_MODELS:
-        joined = df.join(arrays, keys)
-        return predict_with_attached(joined, features, out)
     table = {}
     for r in arrays.toLocalIterator():
+        if len(table) == MAX_BROADCAST_MODELS:
+            # More models than the bound: join the rows to their model instead.
+            return predict_with_attached(df.join(arrays, keys), features, out)
         classes = np.asarray(r["classes"], dtype=np.int64)
         w = np.asarray(r["weights"], dtype=np.float64).reshape(len(classes), int(r["n_features"]))
         table[tuple(r[k] for k in keys)] = (classes, w, np.asarray(r["intercepts"], dtype=np.float64))
