@@ -8,8 +8,9 @@ stage changes of the decision in one write. Two validations exist:
 * ``holdout`` scores the stored weights of both versions on the test rows;
   a model trained on bad data is caught.
 * ``refit`` refits each version's settings on the test rows outside fold 0
-  and scores fold 0, which is how the original service validated. Both
-  versions share their settings, so one fit per distinct ``C`` is enough.
+  and scores fold 0. It measures the training settings rather than the
+  stored weights; versions that share their settings get the same score,
+  so one fit per distinct ``C`` is enough.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from ..functions.images import image_issue
 from ..operators import gate
 from ..operators import registry as reg
-from ..operators.metrics import confusion_counts, macro_precision, stratified_folds
-from ..operators.models import confusion_by_model, load_stored_model, model_versions
+from ..operators.metrics import macro_precision, stratified_folds
+from ..operators.models import confusion_by_model, model_versions
 from ..operators.registry_store import ModelRegistry
-from ..operators.training import accuracy, cross_validate as fit_folds, evaluate, train_classifier
+from ..operators.training import accuracy, cross_validate as fit_folds, train_classifier
 from ..session import run_dir
 from ..sources.tables import read_table
 from .samples import DEMO_MODEL, labelled_rows, parsed_samples
