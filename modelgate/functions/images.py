@@ -75,6 +75,16 @@ def image_issue(label, img, width: int = IMAGE_WIDTH) -> Column:
             .otherwise("ok"))
 
 
+def select_label_features(df, label: str = "label", features: str = "img", keep=()):
+    """Keep ``label`` and ``features`` by name (renamed ``label`` and ``img``), plus ``keep``."""
+    return df.select(*keep, F.col(label).alias("label"), F.col(features).alias("img"))
+
+
+def pack_array(values) -> Column:
+    """Join an array of numbers with single spaces; null elements are dropped."""
+    return F.array_join(F.transform(_col(values), lambda v: v.cast("bigint").cast("string")), " ")
+
+
 def pack_cells(cells) -> Column:
     """Join the non-null cells with single spaces, in order.
 

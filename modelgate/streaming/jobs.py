@@ -25,7 +25,7 @@ from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..operators.models import predict_by_key
 from ..operators import registry as reg
-from ..sources.csv_files import EXACT_READ
+from ..sources.streams import scan_csv_files
 
 
 def _trigger(writer, once: bool, every: str | None):
@@ -73,8 +73,7 @@ def ingest_files(spark: SparkSession, csv_dir: str, schema: str, out: str, check
     Files already published are remembered in the checkpoint, so a rerun or
     a restart publishes each row once.
     """
-    rows = (spark.readStream.schema(schema).options(**EXACT_READ).option("mode", "FAILFAST")
-            .csv(csv_dir))
+    rows = scan_csv_files(spark, csv_dir, schema)
     events = rows.select(*keep, encode_label_img("label", "img").alias("value"))
     return write_stream(events, out, checkpoint, once=once)
 

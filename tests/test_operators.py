@@ -239,3 +239,10 @@ def test_single_pattern_keeps_exactly_the_decodable_events(spark, odd):
     kept = decode_valid_events(events).collect()
     assert {r.payload for r in kept} == by_reason
     assert all(r.features is not None and len(r.features) == 64 for r in kept)
+
+
+def test_pack_array_drops_nulls(spark):
+    from modelgate.functions.images import pack_array, select_label_features
+    df = spark.createDataFrame([([0, None, 255], 3, "x")], "a array<int>, y int, z string")
+    assert df.select(pack_array("a").alias("p")).first().p == "0 255"
+    assert select_label_features(df, "y", "z").columns == ["label", "img"]

@@ -158,3 +158,16 @@ def test_npz_archives_expand(spark):
     assert [r.label for r in rows] == [3, 1, 4, 1]
     assert [r.split for r in rows] == ["train"] * 4
     assert rows[2].pixels == [int(v) for v in x[2].reshape(-1)]
+
+
+def test_named_stream_and_reader_group(spark):
+    from modelgate.sources.streams import consume_as_group, scan_stream, stream_path
+    base = _scratch()
+    _write_events(spark, stream_path(base, "demo-scope", "input-stream"),
+                  [(1, 1, 0, 0, T0, "a"), (2, 1, 0, 1, T0, "b")])
+    events = scan_stream(spark, base, "demo-scope", "input-stream", EVENT_SCHEMA)
+    query = (consume_as_group(events.select("payload"), "group1", f"{base}/groups")
+             .format("parquet").option("path", f"{base}/out").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(r.payload for r in spark.read.parquet(f"{base}/out").collect()) == ["a", "b"]
+    assert os.path.isdir(f"{base}/groups/group1")
