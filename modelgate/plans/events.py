@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csv_codec import (FIELD, TWO_FIELDS, decode_single_field, decode_valid_events,
-                                   encode_single_field, with_payload_issue)
+                                   encode_single_field, valid_event_pattern, with_payload_issue)
 from ..functions.images import DECIMAL
 from ..functions.linear import fixed_model_prediction
 from ..operators import events as ev
@@ -445,3 +445,41 @@ pick AS (SELECT ok.event_id, ok.x, s.model_name, max(iv.version) AS model_versio
 SELECT event_id, model_version, {sql_predict('pick.x')} AS prediction
 FROM pick JOIN model_store m ON m.model_name = pick.model_name AND m.version = pick.model_version
 """
+
+
+def scoring_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera stream and day: distinct events, how many decode, are quarantined, can be scored.
+
+    ``scorable`` counts decodable events whose stream has a model with a
+    deployed, stored version, i.e. the events the deployed-model scorer
+    turns into predictions. One pass over the events, then a join to a
+    per-stream flag table the size of the catalog.
+    """
+    events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", "payload"])
+    pattern = valid_event_pattern()
+    deployed = reg.deployed_versions(read_table(spark, root, "stage_log")).select(
+        "model_name", F.col("version").alias("model_version"))
+    stored = read_table(spark, root, "model_store").select(
+        "model_name", F.col("version").alias("model_version"))
+    scorable_streams = (read_table(spark, root, "streams").select("stream_id", "model_name")
+                        .join(deployed, "model_name").join(stored, ["model_name", "model_version"])
+                        .select("stream_id", F.lit(True).alias("_has_model")).distinct())
+    flagged = (events.withColumn("_ok", F.col("payload").rlike(pattern))
+               .join(scorable_streams, "stream_id", "left"))
+    return (flagged.groupBy("stream_id", F.to_date("written_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count(F.when(F.col("_ok"), 1)).alias("n_decoded"),
+                 F.count(F.when(~F.col("_ok"), 1)).alias("n_quarantined"),
+                 F.count(F.when(F.col("_ok") & F.col("_has_model").isNotNull(), 1)).alias("n_scorable")))
+
+
+SCORING_COVERAGE_DAILY_SQL = f"""
+WITH {SQL_CURRENT}, {_SQL_DECODED},
+sc AS (SELECT DISTINCT s.stream_id FROM streams s JOIN deployed d USING (model_name)
+       JOIN model_store m ON m.model_name = d.model_name AND m.version = d.version)
+SELECT d.stream_id, CAST(d.written_at AS DATE) AS day, count(*) AS n_events,
+       count(*) FILTER (WHERE d.reason IS NULL) AS n_decoded,
+       count(*) FILTER (WHERE d.reason IS NOT NULL) AS n_quarantined,
+       count(*) FILTER (WHERE d.reason IS NULL AND sc.stream_id IS NOT NULL) AS n_scorable
+FROM d LEFT JOIN sc USING (stream_id) GROUP BY ALL
+"""

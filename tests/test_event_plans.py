@@ -19,6 +19,7 @@ CASES = [
     (plans.prediction_distribution_hourly, plans.PREDICTION_DISTRIBUTION_HOURLY_SQL),
     (plans.shadow_scoring_agreement, plans.SHADOW_SCORING_AGREEMENT_SQL),
     (plans.score_events_as_of_deployment, plans.SCORE_EVENTS_AS_OF_DEPLOYMENT_SQL),
+    (plans.scoring_coverage_daily, plans.SCORING_COVERAGE_DAILY_SQL),
 ]
 
 
