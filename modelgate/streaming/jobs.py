@@ -116,11 +116,13 @@ def dedupe_stream(events: DataFrame, out: str, checkpoint: str, key: str = "even
     watermark is dropped, which bounds state when repeats are known to
     arrive within that delay.
     """
+    return write_stream(_first_deliveries(events, key, watermark), out, checkpoint, once=once)
+
+
+def _first_deliveries(events: DataFrame, key: str, watermark: tuple[str, str] | None) -> DataFrame:
     if watermark:
-        deduped = events.withWatermark(*watermark).dropDuplicatesWithinWatermark([key])
-    else:
-        deduped = events.dropDuplicates([key])
-    return write_stream(deduped, out, checkpoint, once=once)
+        return events.withWatermark(*watermark).dropDuplicatesWithinWatermark([key])
+    return events.dropDuplicates([key])
 
 
 def per_batch(out: str, build: Callable[[DataFrame, int], DataFrame]):
@@ -133,14 +135,16 @@ def per_batch(out: str, build: Callable[[DataFrame, int], DataFrame]):
     return run
 
 
-def hourly_counts(events: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def hourly_counts(events: DataFrame, out: str, checkpoint: str, once: bool = True,
+                  watermark: tuple[str, str] | None = None) -> StreamingQuery:
     """Distinct events and payload bytes per stream and hour, late events included.
 
     Each micro-batch writes the counts of its newly seen events; the total
     is the sum over batches (``read_hourly_counts``). Nothing waits for a
-    watermark, so a late event lands in its own hour whenever it arrives.
+    watermark, so a late event lands in its own hour whenever it arrives;
+    ``watermark`` only bounds how long event ids are remembered for dedup.
     """
-    deduped = events.dropDuplicates(["event_id"])
+    deduped = _first_deliveries(events, "event_id", watermark)
     build = lambda b, _id: (b.groupBy("stream_id", F.date_trunc("hour", "written_at").alias("hour"))
                             .agg(F.count(F.lit(1)).alias("n_events"),
                                  F.sum(F.octet_length("payload")).alias("n_bytes")))
@@ -181,15 +185,18 @@ def score_stream_fixed(events: DataFrame, model: LinearModel, out: str, quaranti
 def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFrame],
                                stage_log: Callable[[], DataFrame], model_store: Callable[[], DataFrame],
                                out: str, quarantine: str, checkpoint: str, once: bool = True,
-                               every: str | None = None, width: int = IMAGE_WIDTH) -> StreamingQuery:
+                               every: str | None = None, width: int = IMAGE_WIDTH,
+                               watermark: tuple[str, str] | None = None) -> StreamingQuery:
     """Score each distinct event with the deployed version of its stream's model.
 
     The registry is read again at every micro-batch, so a promotion takes
     effect from the next batch; the version used is written with each
     prediction. Events of streams without a model, deployed version or
     stored weights give no row; undecodable events go to quarantine.
+    Event ids are remembered in the state store (all of them, or those
+    within ``watermark`` when given) so a repeated delivery is scored once.
     """
-    deduped = events.dropDuplicates(["event_id"])
+    deduped = _first_deliveries(events, "event_id", watermark)
 
     def build_and_write(batch: DataFrame, batch_id: int) -> None:
         deployed = reg.deployed_versions(stage_log()).select(

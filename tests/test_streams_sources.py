@@ -171,3 +171,13 @@ def test_named_stream_and_reader_group(spark):
     query.awaitTermination()
     assert sorted(r.payload for r in spark.read.parquet(f"{base}/out").collect()) == ["a", "b"]
     assert os.path.isdir(f"{base}/groups/group1")
+
+
+def test_dedupe_within_watermark(spark):
+    base = _scratch()
+    src = f"{base}/src"
+    _write_events(spark, src, [(1, 1, 0, 0, T0, "a"), (1, 1, 0, 0, T0, "a"), (2, 1, 0, 5, T0, "b")])
+    jobs.dedupe_stream(jobs.open_stream(spark, src, EVENT_SCHEMA), f"{base}/out", f"{base}/cp",
+                       watermark=("written_at", "1 day"))
+    ids = sorted(r.event_id for r in jobs.read_stream_table(spark, f"{base}/out").collect())
+    assert ids == [1, 2]
