@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ..operators import events as ev
 from ..operators import registry as reg
 from ..operators.metrics import confusion_counts, macro_precision
 from ..operators.models import load_stored_model, predict_by_key
+from ..session import run_dir
 from ..sources.tables import read_table
 from .registry import CAMERA_SCHEMA, RELAY_SCHEMA
 from .samples import DEMO_MODEL, SQL_CURRENT, VALID_IMAGE_RE, sql_parse, sql_predict
@@ -226,11 +229,20 @@ WHERE s.stream_id IS NULL OR s.schema_ddl <> e.want
 """
 
 
-def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Undecodable camera events with the first reason they fail."""
+def payload_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Undecodable camera events with the first reason they fail, appended to a quarantine table.
+
+    The table is ``quarantine_path`` (or a fresh folder in the shared work
+    folder); valid events are left for the scoring jobs. Returns the rows
+    appended by this run.
+    """
+    path = quarantine_path or run_dir(spark, "quarantine")
     decoded = with_payload_issue(_events(spark, root, "image_events", ["event_id", "stream_id", "payload"]))
-    return (decoded.filter(F.col("issue").isNotNull())
-            .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload"))
+    bad = (decoded.filter(F.col("issue").isNotNull())
+           .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload"))
+    run = path.rstrip("/") + f"/run={uuid.uuid4().hex}"
+    bad.write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:

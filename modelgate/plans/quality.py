@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells, parse_image
 from ..operators import gate
 from ..operators.metrics import stratified_folds as assign_folds
+from ..session import run_dir
 from ..sources.archives import expand_chunks
 from ..sources.csv_files import wide_cells, write_csv
 from ..sources.tables import read_table
@@ -69,12 +70,15 @@ FROM w WHERE c0 IS NULL OR list_contains(nulls, true)
 
 
 def convert_wide_to_packed(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Wide rows as ``label,img`` rows with packed pixels; written as headed CSV when ``out_path`` is given."""
+    """Wide rows as ``label,img`` rows with packed pixels, also written as CSV.
+
+    The CSV has the header ``label,img`` and no index column; it goes to
+    ``out_path``, or to a fresh folder in the shared work folder.
+    """
     w = read_table(spark, root, "wide_rows")
     packed = w.select("row_id", F.col("c0").cast("bigint").alias("label"),
                       pack_cells(PIXELS).alias("img"))
-    if out_path is not None:
-        write_csv(packed.select("label", "img"), out_path, header=True)
+    write_csv(packed.select("label", "img"), out_path or run_dir(spark, "packed_csv"), header=True)
     return packed
 
 
@@ -262,9 +266,15 @@ def validation_comparisons(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return comparisons, skipped
 
 
-def parse_validation_log(spark: SparkSession, root: str) -> DataFrame:
-    """Comparisons of deployed and generated scores parsed from the validation log."""
-    comparisons, _ = validation_comparisons(read_table(spark, root, "validation_lines"))
+def parse_validation_log(spark: SparkSession, root: str, skipped_path: str | None = None) -> DataFrame:
+    """Comparisons of deployed and generated scores parsed from the validation log.
+
+    Lines that form no comparison are written with their reason (``malformed``
+    or ``unpaired``) to ``skipped_path``, or to a fresh folder in the shared
+    work folder.
+    """
+    comparisons, skipped = validation_comparisons(read_table(spark, root, "validation_lines"))
+    skipped.write.mode("append").parquet(skipped_path or run_dir(spark, "skipped_validation_lines"))
     return comparisons.select("artifact", "line_no", "deployed_version", "deployed_score",
                               "generated_version", "generated_score")
 

@@ -7,16 +7,20 @@ the holdout gate decides which candidates replace their deployed versions.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.images import IMAGE_WIDTH, parse_image
+from ..functions.images import IMAGE_WIDTH, parse_image, valid_image_pattern
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..operators import gate, registry as reg
 from ..operators.metrics import confusion_counts, macro_precision, per_class_metrics
 from ..operators.models import confusion_by_model, model_versions
+from ..operators.registry_store import ModelRegistry
+from ..session import run_dir
 from ..sources.archives import chunk_status, expand_chunks
 from ..sources.tables import read_table
 from .samples import (DEMO_MODEL, SQL_CURRENT, SQL_DEMO_MODEL, deployed_model, labelled_rows,
@@ -92,8 +96,6 @@ def register_predict_function(spark: SparkSession, name: str, model: LinearModel
     """
     weights, intercepts = model.weights, model.intercepts
     classes = np.asarray(model.classes, dtype=np.float32)
-    from ..functions.images import valid_image_pattern
-    import re
     pattern = re.compile(valid_image_pattern(model.n_features))
 
     @F.pandas_udf("float")
@@ -289,9 +291,16 @@ SELECT model_name, version, deployed_version, deployed_score, candidate_score, d
 """
 
 
-def validation_report_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The two report lines of every non-bootstrap holdout decision."""
-    return gate.validation_report(holdout_decisions(spark, root))
+def validation_report_rows(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """The two report lines of every non-bootstrap holdout decision, appended to a report table.
+
+    The report table lives in the registry at ``registry_path`` (or a fresh
+    one); lines already there are not appended again.
+    """
+    registry = ModelRegistry(spark, registry_path or run_dir(spark, "registry"))
+    rows = gate.validation_report(holdout_decisions(spark, root)).persist()
+    registry.append_report(rows, "holdout")
+    return rows
 
 
 VALIDATION_REPORT_ROWS_SQL = _HOLDOUT_DECISIONS_SQL + """
@@ -305,12 +314,20 @@ FROM decisions WHERE decision <> 'bootstrap'
 """
 
 
-def stage_transitions_from_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Stage log rows recording each holdout decision, seq continuing per model."""
+def stage_transitions_from_decisions(spark: SparkSession, root: str,
+                                     registry_path: str | None = None) -> DataFrame:
+    """Stage log rows recording each holdout decision, seq continuing per model.
+
+    All rows are appended to the stage log of the registry at
+    ``registry_path`` (or a fresh one) in a single write, so every decision
+    lands whole or not at all.
+    """
     log = read_table(spark, root, "stage_log")
     current = reg.current_stages(log)
     last_seq = reg.distinct_log(log).groupBy("model_name").agg(F.max("seq").alias("last_seq"))
-    return gate.stage_transitions(holdout_decisions(spark, root), current, last_seq)
+    rows = gate.stage_transitions(holdout_decisions(spark, root), current, last_seq).persist()
+    ModelRegistry(spark, registry_path or run_dir(spark, "registry")).append_stage_rows(rows)
+    return rows
 
 
 STAGE_TRANSITIONS_FROM_DECISIONS_SQL = _HOLDOUT_DECISIONS_SQL + """
@@ -422,10 +439,19 @@ FROM array_chunks
 """
 
 
-def convert_archives_to_samples(spark: SparkSession, root: str) -> DataFrame:
-    """One labelled flat image per row from the consistent archive chunks."""
-    return expand_chunks(read_table(spark, root, "array_chunks")).select(
-        "chunk_id", "pos", "split", "label", "pixels")
+def convert_archives_to_samples(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """One labelled flat image per row from the consistent archive chunks.
+
+    The images are written as a Parquet table under ``out_path`` (or a fresh
+    folder in the shared work folder) next to a report of every rejected
+    chunk with its reason; the written table is returned.
+    """
+    out = out_path or run_dir(spark, "archive_samples")
+    chunks = read_table(spark, root, "array_chunks")
+    chunk_status(chunks).filter(F.col("status") != "ok").write.parquet(f"{out}/rejected_chunks")
+    expand_chunks(chunks).select("chunk_id", "pos", "split", "label", "pixels") \
+        .write.parquet(f"{out}/samples")
+    return spark.read.parquet(f"{out}/samples")
 
 
 CONVERT_ARCHIVES_TO_SAMPLES_SQL = f"""
