@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.linear import LinearModel, row_model_prediction
-from .registry import DEPLOYED, GENERATED, current_stages, versions_in_stage
+from .registry import DEPLOYED, current_stages, versions_in_stage
 
 MODEL_COLUMNS = ("model_name", "version", "classes", "n_features", "weights", "intercepts")
 
@@ -54,14 +54,9 @@ def load_stored_model(stage_log: DataFrame, model_store: DataFrame, model_name:
     return LinearModel.from_row(rows[0])
 
 
-def attach_models(df: DataFrame, models: DataFrame, on=("model_name", "version")) -> DataFrame:
-    """Join each row to the arrays of its model (inner join: rows without a stored model drop)."""
-    return df.join(models.select(*MODEL_COLUMNS), list(on), "inner")
-
-
 def predict_with_attached(df: DataFrame, features: str = "features",
                           out: str = "prediction") -> DataFrame:
-    """Score rows that carry their model's arrays (see ``attach_models``)."""
+    """Score rows that carry their model's arrays (``classes``, ``weights``, ``intercepts``, ``n_features``)."""
     return (df.withColumn(out, row_model_prediction(features, "classes", "weights",
                                                     "intercepts", "n_features"))
               .drop("classes", "weights", "intercepts", "n_features"))

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells, parse_image
+from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells
 from ..operators import gate
 from ..operators.metrics import stratified_folds as assign_folds
 from ..session import run_dir
 from ..sources.archives import expand_chunks
 from ..sources.csv_files import wide_cells, write_csv
 from ..sources.tables import read_table
-from .samples import VALID_IMAGE_RE, labelled_rows, parsed_samples, sql_parse
+from .samples import labelled_rows, parsed_samples, sql_parse
 
 PIXELS = [f"c{i}" for i in range(1, IMAGE_WIDTH + 1)]
 

@@ -23,7 +23,7 @@ from ..operators.registry_store import ModelRegistry
 from ..session import run_dir
 from ..sources.archives import chunk_status, expand_chunks
 from ..sources.tables import read_table
-from .samples import (DEMO_MODEL, SQL_CURRENT, SQL_DEMO_MODEL, deployed_model, labelled_rows,
+from .samples import (SQL_CURRENT, SQL_DEMO_MODEL, deployed_model, labelled_rows,
                       parsed_samples, sql_parse, sql_predict)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import registry as reg
 from ..operators.registry_store import ModelRegistry
 from ..session import run_dir
 from ..sources.tables import read_table, stream_table
