@@ -316,7 +316,8 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "stage_log")
     intervals = reg.deployment_intervals(log)
     events = decoded_camera_events(spark, root)
-    last_seen = events.agg(F.max("written_at")).first()[0]
+    # Open deployments end a day after the last event; one column of the raw table suffices.
+    last_seen = read_table(spark, root, "image_events").agg(F.max("written_at")).first()[0]
     horizon = (F.lit(last_seen).cast("timestamp") + F.expr("INTERVAL 1 DAY")) if last_seen \
         else F.current_timestamp()
     iv = intervals.select("model_name", "version", "deployed_from",
