@@ -7,6 +7,7 @@ into the scan for every query built on them.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _is_local_file(path: str) -> bool:
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    elif "://" in path:
+        return False
+    return os.path.isfile(path)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """Follow a table folder as a file stream.
+    """Follow a table as a file stream; each new file in it is new input.
 
-    A file stream reads a folder, so point it at ``root`` and keep only the
-    table's file; each new file that lands there is a new micro-batch.
+    A table kept as a folder of part files is followed directly. A table
+    kept as a single file (a file stream cannot point at one file) is
+    followed through its parent folder with a filter on its file name.
     """
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 64)
-            .parquet(root))
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

@@ -181,3 +181,15 @@ def test_dedupe_within_watermark(spark):
                        watermark=("written_at", "1 day"))
     ids = sorted(r.event_id for r in jobs.read_stream_table(spark, f"{base}/out").collect())
     assert ids == [1, 2]
+
+
+def test_stream_table_follows_folder_tables(spark):
+    from modelgate.sources.tables import stream_table
+    base = _scratch()
+    _write_events(spark, f"{base}/image_events.parquet", [(1, 1, 0, 0, T0, "a")])
+    _write_events(spark, f"{base}/image_events.parquet", [(2, 1, 0, 1, T0, "b")])
+    q = (stream_table(spark, base, "image_events", EVENT_SCHEMA).writeStream.format("parquet")
+         .option("path", f"{base}/out").option("checkpointLocation", f"{base}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.payload for r in spark.read.parquet(f"{base}/out").collect()) == ["a", "b"]
