@@ -61,11 +61,19 @@ FROM (SELECT DISTINCT * FROM image_events) GROUP BY ALL
 """
 
 
-def relay_stream(spark: SparkSession, root: str, group: str = "group1") -> DataFrame:
-    """Every relay event copied unchanged to the output stream under reader group ``group``."""
+def relay_stream(spark: SparkSession, root: str, group: str = "group1",
+                 other_groups=("audit",)) -> DataFrame:
+    """Every relay event copied unchanged to the output stream under reader group ``group``.
+
+    Each group in ``other_groups`` reads the same input with its own
+    checkpoint into its own output, so every group sees every event.
+    Returns what ``group`` relayed.
+    """
     base = run_dir(spark, "relay")
-    jobs.relay_stream(_follow(spark, root, "text_events"), f"{base}/out", f"{base}/checkpoint-{group}", group)
-    return jobs.read_stream_table(spark, f"{base}/out").select("stream_id", "segment", "position", "payload")
+    for g in (group, *other_groups):
+        jobs.relay_stream(_follow(spark, root, "text_events"), f"{base}/out-{g}", f"{base}/checkpoint-{g}", g)
+    return jobs.read_stream_table(spark, f"{base}/out-{group}").select(
+        "stream_id", "segment", "position", "payload")
 
 
 RELAY_STREAM_SQL = "SELECT stream_id, segment, position, payload FROM text_events"

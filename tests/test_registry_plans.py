@@ -22,3 +22,18 @@ CASES = [
 def test_matches_sql(spark, data_dir, folder, query, sql):
     root = f"{data_dir}/{folder}"
     assert_same(query(spark, root), root, sql)
+
+
+def test_registry_merge_ignores_replays_and_order(spark, data_dir):
+    import tempfile
+    from pyspark.sql import functions as F
+    from modelgate.operators.registry import RegistryStateTable, distinct_log
+    from modelgate.sources.tables import read_table
+    log = distinct_log(read_table(spark, f"{data_dir}/odd", "stage_log"))
+    early, late = log.filter(F.col("seq") <= 5), log.filter(F.col("seq") > 5)
+    a = RegistryStateTable(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for inc in (early, late, late, early):   # replays and out-of-order increments
+        a.merge(spark, inc)
+    b = RegistryStateTable(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    b.merge(spark, log)
+    assert sorted(a.read(spark).collect()) == sorted(b.read(spark).collect())
