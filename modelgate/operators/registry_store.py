@@ -27,15 +27,17 @@ MODEL_STORE_SCHEMA = ("model_path string, model_name string, version bigint, cla
                       "saved_at timestamp")
 REPORT_SCHEMA = ("model_name string, role string, version bigint, score double, line string, "
                  "evaluation string, decided_at timestamp")
+VALIDATION_LINES_SCHEMA = "artifact string, line_no bigint, written_at timestamp, line string"
 
 
 class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str, base_stage_log: DataFrame | None = None,
-                 base_model_store: DataFrame | None = None):
+                 base_model_store: DataFrame | None = None, base_validation_lines: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base_stage_log = base_stage_log
         self.base_model_store = base_model_store
+        self.base_validation_lines = base_validation_lines
 
     # Reading
 
@@ -64,6 +66,13 @@ class ModelRegistry:
     def report(self) -> DataFrame:
         return self._appended("validation_report", REPORT_SCHEMA)
 
+    def validation_lines(self) -> DataFrame:
+        """The validation log: text lines per artifact, numbered like lines of a file."""
+        appended = self._appended("validation_lines", VALIDATION_LINES_SCHEMA)
+        if self.base_validation_lines is None:
+            return appended
+        return self.base_validation_lines.select("artifact", "line_no", "written_at", "line").unionByName(appended)
+
     # Writing
 
     def append_stage_rows(self, rows: DataFrame, changed_at: dt.datetime | None = None) -> None:
@@ -86,6 +95,15 @@ class ModelRegistry:
         self.spark.createDataFrame(row, MODEL_STORE_SCHEMA).write.mode("append").parquet(
             f"{self.path}/model_store")
 
+    def append_validation_lines(self, artifact: str, lines: list[str]) -> None:
+        """Append ``lines`` to ``artifact`` in the validation log, numbering on from its last line."""
+        last = (self.validation_lines().filter(F.col("artifact") == artifact)
+                .agg(F.max("line_no")).first()[0] or 0)
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(artifact, int(last) + i + 1, stamp, line) for i, line in enumerate(lines)]
+        self.spark.createDataFrame(rows, VALIDATION_LINES_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(f"{self.path}/validation_lines")
+
     def append_report(self, rows: DataFrame, evaluation: str) -> None:
         """Append validation report rows; rows already reported for the same comparison are skipped."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -39,7 +39,21 @@ DECISION_SCHEMA = ("model_name string, version bigint, deployed_version bigint,
 def open_registry(spark: SparkSession, root: str, path: str | None = None) -> ModelRegistry:
     """A registry whose base is the tables under ``root`` and whose appends go to ``path``."""
     return ModelRegistry(spark, path or run_dir(spark, "registry"),
-                         read_table(spark, root, "stage_log"), read_table(spark, root, "model_store"))
+                         read_table(spark, root, "stage_log"), read_table(spark, root, "model_store"),
+                         read_table(spark, root, "validation_lines"))
+
+
+def validation_artifact(registry: ModelRegistry, model_name: str) -> str:
+    """The validation log artifact of ``model_name``'s project (the name before the first dot).
+
+    An existing artifact ending in ``/<project>/validate_result`` is reused;
+    otherwise the artifact is ``<project>/validate_result``.
+    """
+    project = model_name.split(".", 1)[0]
+    suffix = f"/{project}/validate_result"
+    found = (registry.validation_lines().select("artifact").distinct()
+             .filter(F.col("artifact").endswith(suffix)).limit(1).collect())
+    return found[0]["artifact"] if found else f"{project}/validate_result"
 
 
 def _now() -> dt.datetime:
@@ -130,6 +144,9 @@ def decide_and_record(spark: SparkSession, root: str, registry: ModelRegistry, m
         "decision", gate.gate_decision("deployed_version", "deployed_score", "candidate_score", margin))
     decision = decisions.first()["decision"]
     record_decisions(registry, decisions, evaluation)
+    if decision != "bootstrap":
+        lines = [r["line"] for r in gate.validation_report(decisions).orderBy(F.col("role")).collect()]
+        registry.append_validation_lines(validation_artifact(registry, model_name), lines)
     return {"model_name": model_name, "version": candidate, "deployed_version": deployed_version,
             "deployed_score": deployed_score, "candidate_score": candidate_score, "decision": decision}
 

@@ -49,3 +49,19 @@ def test_holdout_gate_rerun_appends_nothing_twice(spark, sf001):
     refresh.validate_and_promote_holdout(spark, sf001, registry_path=path)
     assert registry.stage_log().count() == log_rows and registry.report().count() == report_rows
     assert n_decisions > 0
+
+
+def test_refit_validation_logs_both_scores(spark, sf001):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model = "demo.logistic-regression"
+    registry = refresh.open_registry(spark, sf001, path)
+    before = registry.validation_lines().filter(F.col("artifact").endswith("/demo/validate_result"))
+    last = before.agg(F.max("line_no")).first()[0] or 0
+    d = refresh.validate_and_promote_refit(spark, sf001, model, registry_path=path).first()
+    if d is None or d.decision == "bootstrap":
+        return
+    new = (registry.validation_lines().filter(F.col("artifact").endswith("/demo/validate_result"))
+           .filter(F.col("line_no") > last).orderBy("line_no").collect())
+    assert [r.line_no for r in new] == [last + 1, last + 2]
+    assert new[0].line.startswith(f"deployed model version: {d.deployed_version} scores: ")
+    assert new[1].line.startswith(f"generated model version: {d.version} scores: ")
