@@ -1,9 +1,10 @@
 """A writable model registry over append-only Parquet tables.
 
-The registry is three append-only tables: the stage log, the model store
-(weights of every saved version) and the validation report. An existing
-registry can be the base: reads return the base rows plus everything
-appended under ``path``; the base is never modified.
+The registry is four append-only tables: the stage log, the model store
+(weights of every saved version), the validation report (scores with the
+evaluation that produced them) and the validation log (text lines per
+artifact). An existing registry can be the base: reads return the base rows
+plus everything appended under ``path``; the base is never modified.
 
 Each append is one Spark write job, which commits all its files or none, so
 the rows of one decision (for example DEPRECATED, VALIDATED, DEPLOYED) land
