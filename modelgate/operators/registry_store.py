@@ -78,7 +78,7 @@ class ModelRegistry:
 
     def append_stage_rows(self, rows: DataFrame, changed_at: dt.datetime | None = None) -> None:
         """Append ``model_name, version, seq, stage, model_path`` rows in one write."""
-        changed_at = changed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        changed_at = changed_at or dt.datetime.now(dt.timezone.utc)
         next_id = (self.stage_log().agg(F.max("log_id")).first()[0] or 0)
         # New ids follow the highest existing one; the appended rows of one
         # decision are a handful, so numbering them in one window is cheap.
@@ -100,14 +100,14 @@ class ModelRegistry:
         """Append ``lines`` to ``artifact`` in the validation log, numbering on from its last line."""
         last = (self.validation_lines().filter(F.col("artifact") == artifact)
                 .agg(F.max("line_no")).first()[0] or 0)
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = dt.datetime.now(dt.timezone.utc)
         rows = [(artifact, int(last) + i + 1, stamp, line) for i, line in enumerate(lines)]
         self.spark.createDataFrame(rows, VALIDATION_LINES_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.path}/validation_lines")
 
     def append_report(self, rows: DataFrame, evaluation: str) -> None:
         """Append validation report rows; rows already reported for the same comparison are skipped."""
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = dt.datetime.now(dt.timezone.utc)
         out = rows.select("model_name", "role", "version", "score", "line",
                           F.lit(evaluation).alias("evaluation"), F.lit(stamp).cast("timestamp").alias("decided_at"))
         seen = self.report().select("model_name", "role", "version", "line")

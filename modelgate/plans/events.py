@@ -11,6 +11,7 @@ from ..functions.csv_codec import (FIELD, TWO_FIELDS, decode_single_field, decod
                                    encode_single_field, valid_event_pattern, with_payload_issue)
 from ..functions.images import DECIMAL
 from ..functions.linear import fixed_model_prediction
+from ..functions.timeparts import utc_date, utc_hour
 from ..operators import events as ev
 from ..operators import registry as reg
 from ..operators.metrics import confusion_counts, macro_precision
@@ -174,7 +175,7 @@ FROM s GROUP BY stream_id
 def top_streams_daily(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten busiest camera streams of each day by distinct events."""
     daily = (_events(spark, root, "image_events", ["event_id", "stream_id", "written_at"])
-             .groupBy(F.to_date("written_at").alias("day"), "stream_id")
+             .groupBy(utc_date("written_at").alias("day"), "stream_id")
              .agg(F.count(F.lit(1)).alias("n_events")))
     w = Window.partitionBy("day").orderBy(F.desc("n_events"), "stream_id")
     ranked = daily.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
@@ -200,7 +201,7 @@ def approx_distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = (read_table(spark, root, "image_events").select("stream_id", "written_at", "payload")
             .unionByName(read_table(spark, root, "text_events").select("stream_id", "written_at", "payload")))
-    return (rows.groupBy("stream_id", F.to_date("written_at").alias("day"))
+    return (rows.groupBy("stream_id", utc_date("written_at").alias("day"))
             .agg(F.approx_count_distinct("payload", 0.01).alias("approx_distinct")))
 
 
@@ -301,7 +302,7 @@ def macro_precision_by_stream(spark: SparkSession, root: str) -> DataFrame:
 def prediction_distribution_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Predictions per stream, hour and class, to watch the scored streams for drift."""
     return (scored_camera_events(spark, root)
-            .groupBy("stream_id", F.date_trunc("hour", "written_at").alias("hour"), "prediction")
+            .groupBy("stream_id", utc_hour("written_at").alias("hour"), "prediction")
             .agg(F.count(F.lit(1)).alias("n_events")))
 
 
@@ -336,10 +337,10 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
              .select("model_name", "version", F.explode(F.sequence("i0", F.col("i1") - 1)).alias("idx")))
     active = (cover.groupBy("model_name", "idx").agg(F.max("version").alias("model_version"))
               .join(spans, ["model_name", "idx"]))
-    days = active.withColumn("day", F.explode(F.sequence(F.to_date("t"), F.to_date("t_end"))))
+    days = active.withColumn("day", F.explode(F.sequence(utc_date("t"), utc_date("t_end"))))
     streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()) \
         .select("stream_id", "model_name")
-    ev_days = events.join(streams, "stream_id").withColumn("day", F.to_date("written_at"))
+    ev_days = events.join(streams, "stream_id").withColumn("day", utc_date("written_at"))
     matched = (ev_days.join(days, ["model_name", "day"])
                .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end"))))
     scored = predict_by_key(matched, _deployed_models(spark, root, active), ("model_name", "model_version"))
@@ -355,7 +356,7 @@ def shadow_scoring_agreement(spark: SparkSession, root: str) -> DataFrame:
     demo = (read_table(spark, root, "streams")
             .filter((F.col("scope") == DEMO_SCOPE) & (F.col("stream") == DEMO_STREAM)).select("stream_id"))
     events = decoded_camera_events(spark, root).join(demo, "stream_id", "left_semi")
-    both = events.select(F.date_trunc("hour", "written_at").alias("hour"),
+    both = events.select(utc_hour("written_at").alias("hour"),
                          fixed_model_prediction("features", deployed).alias("a"),
                          fixed_model_prediction("features", candidate).alias("b"))
     return both.groupBy("hour").agg(F.count(F.lit(1)).alias("n_events"),
@@ -479,7 +480,7 @@ def scoring_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
                         .select("stream_id", F.lit(True).alias("_has_model")).distinct())
     flagged = (events.withColumn("_ok", F.col("payload").rlike(pattern))
                .join(scorable_streams, "stream_id", "left"))
-    return (flagged.groupBy("stream_id", F.to_date("written_at").alias("day"))
+    return (flagged.groupBy("stream_id", utc_date("written_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(F.col("_ok"), 1)).alias("n_decoded"),
                  F.count(F.when(~F.col("_ok"), 1)).alias("n_quarantined"),

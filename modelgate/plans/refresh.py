@@ -57,7 +57,7 @@ def validation_artifact(registry: ModelRegistry, model_name: str) -> str:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def train_and_register_model(spark: SparkSession, root: str, registry: ModelRegistry,

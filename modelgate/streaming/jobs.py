@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
 from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
+from ..functions.timeparts import utc_hour
 from ..operators.models import predict_by_key
 from ..operators import registry as reg
 from ..sources.streams import scan_csv_files
@@ -145,7 +146,7 @@ def hourly_counts(events: DataFrame, out: str, checkpoint: str, once: bool = Tru
     ``watermark`` only bounds how long event ids are remembered for dedup.
     """
     deduped = _first_deliveries(events, "event_id", watermark)
-    build = lambda b, _id: (b.groupBy("stream_id", F.date_trunc("hour", "written_at").alias("hour"))
+    build = lambda b, _id: (b.groupBy("stream_id", utc_hour("written_at").alias("hour"))
                             .agg(F.count(F.lit(1)).alias("n_events"),
                                  F.sum(F.octet_length("payload")).alias("n_bytes")))
     writer = deduped.writeStream.foreachBatch(per_batch(out, build)).option("checkpointLocation", checkpoint)

@@ -40,3 +40,17 @@ def test_fixed_model_stream_keeps_repeats(spark, data_dir):
     valid = decode_valid_events(read_table(spark, root, "image_events").join(demo.select("stream_id"), "stream_id"))
     assert got.count() == valid.count()
     assert got.schema["prediction"].dataType.simpleString() == "float"
+
+
+def test_buckets_are_utc_whatever_the_session_zone(spark, data_dir):
+    from modelgate.plans import events as event_plans
+    root = f"{data_dir}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        hourly = plans.events_per_stream_hourly(spark, root)
+        daily = event_plans.top_streams_daily(spark, root)
+        hourly_rows, daily_rows = hourly.collect(), daily.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(spark.createDataFrame(hourly_rows, hourly.schema), root, plans.EVENTS_PER_STREAM_HOURLY_SQL)
+    assert_same(spark.createDataFrame(daily_rows, daily.schema), root, event_plans.TOP_STREAMS_DAILY_SQL)
