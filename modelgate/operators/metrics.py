@@ -81,6 +81,7 @@ def stratified_folds(df: DataFrame, label: str, order_by: str, k: int = 5,
                   .withColumn("_offset", F.sum("_m").over(class_w) - F.col("_m"))
                   .withColumn("_n", F.sum("_m").over(Window.partitionBy(label)))
                   .withColumn("_class_first", F.min("_first").over(Window.partitionBy(label))))
+    # Offsets of whole classes: a running sum over one row per class.
     classes = (per_bucket.select(label, "_n", "_class_first").distinct()
                .withColumn("_s", F.sum("_n").over(Window.orderBy("_class_first", label)
                                                   .rowsBetween(Window.unboundedPreceding, -1)))

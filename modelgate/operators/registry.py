@@ -140,6 +140,7 @@ def registry_anomalies(stage_log: DataFrame) -> DataFrame:
             .select("model_name", "version", F.lit("many_deployed").alias("kind")))
     no_path = (log.filter(F.col("model_path").isNull())
                .select("model_name", "version", F.lit("no_path").alias("kind")).distinct())
+    # A model's log has a few rows per version, so one window per model is small.
     running = Window.partitionBy("model_name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     backwards = (log.withColumn("_prev_max", F.max("changed_at").over(running))
                  .filter(F.col("changed_at") < F.col("_prev_max"))

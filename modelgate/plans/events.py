@@ -157,6 +157,8 @@ def segment_balance(spark: SparkSession, root: str) -> DataFrame:
     per_stream = (per_segment.groupBy("stream_id")
                   .agg(F.count(F.lit(1)).alias("n_segments"), F.sum("n").alias("n_events"),
                        F.max("n").alias("max_segment_events")))
+    # The share needs the grand total; this window runs over the per-stream
+    # summary (one row per stream), never over events.
     total = F.sum("n_events").over(Window.partitionBy())
     return per_stream.select("stream_id", "n_segments", "n_events", "max_segment_events",
                              (F.col("n_events") / total).alias("share_of_all"))
