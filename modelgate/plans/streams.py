@@ -136,18 +136,22 @@ def score_stream_with_deployed(spark: SparkSession, root: str, registry_path: st
         "event_id", "stream_id", "model_name", "model_version", "prediction")
 
 
-def retrain_on_arrival(spark: SparkSession, root: str, model_name: str = DEMO_MODEL, C: float = 0.01,
-                       every: str | None = None) -> DataFrame:
-    """Retrain, validate and promote each time new labelled samples arrive.
-
-    The samples table is followed as a stream; every micro-batch that brings
-    training rows runs the refresh cycle on all samples present. With
-    ``every`` (for example ``"60 seconds"``) it keeps running on that period;
-    without it, it processes what is there and stops. Returns the decisions.
+DECISIONS_SCHEMA = ("batch_id bigint, model_name string, version bigint, deployed_version bigint, "
+                    "deployed_score double, candidate_score double, decision string")
+
+
+def start_retraining(spark: SparkSession, root: str, registry, model_name: str = DEMO_MODEL,
+                     C: float = 0.01, every: str | None = "60 seconds"):
+    """Start the refresh cycle as a stream over the labelled samples; returns the query.
+
+    Every micro-batch that brings training rows trains on all samples
+    present, registers the version, validates it on the stored weights and
+    applies the gate. Decisions are appended to ``registry.path/decisions``
+    with their batch id; a replayed batch id is skipped. With ``every=None``
+    the query processes what is there and stops.
     """
-    registry = open_registry(spark, root)
     decisions_path = f"{registry.path}/decisions"
-    schema = ("sample_id BIGINT, dataset STRING, file_name STRING, line_no BIGINT, label BIGINT, img STRING")
+    schema = "sample_id BIGINT, dataset STRING, file_name STRING, line_no BIGINT, label BIGINT, img STRING"
     samples = stream_table(spark, root, "digit_samples", schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -160,16 +164,24 @@ def retrain_on_arrival(spark: SparkSession, root: str, model_name: str = DEMO_MO
         d = decide_and_record(spark, root, registry, model_name, trained["version"], "holdout")
         spark.createDataFrame([(batch_id, d["model_name"], d["version"], d["deployed_version"],
                                 d["deployed_score"], d["candidate_score"], d["decision"])],
-                              "batch_id bigint, model_name string, version bigint, deployed_version bigint, "
-                              "deployed_score double, candidate_score double, decision string") \
-            .write.mode("append").parquet(decisions_path)
+                              DECISIONS_SCHEMA).write.mode("append").parquet(decisions_path)
 
     writer = (samples.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", f"{registry.path}/checkpoint"))
-    query = writer.trigger(processingTime=every).start() if every else writer.trigger(availableNow=True).start()
-    if every:
-        return _read_or_empty(spark, decisions_path, "batch_id bigint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def retrain_on_arrival(spark: SparkSession, root: str, model_name: str = DEMO_MODEL,
+                       C: float = 0.01) -> DataFrame:
+    """Run the periodic refresh over the samples present now, then stop; returns the decisions.
+
+    ``start_retraining`` runs the same cycle continuously (every 60 seconds
+    by default) as new labelled samples arrive.
+    """
+    registry = open_registry(spark, root)
+    query = start_retraining(spark, root, registry, model_name, C, every=None)
     query.awaitTermination()
-    return _read_or_empty(spark, decisions_path,
-                          "batch_id bigint, model_name string, version bigint, deployed_version bigint, "
-                          "deployed_score double, candidate_score double, decision string")
+    if query.exception() is not None:
+        raise query.exception()
+    return _read_or_empty(spark, f"{registry.path}/decisions", DECISIONS_SCHEMA)

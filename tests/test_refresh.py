@@ -65,3 +65,17 @@ def test_refit_validation_logs_both_scores(spark, sf001):
     assert [r.line_no for r in new] == [last + 1, last + 2]
     assert new[0].line.startswith(f"deployed model version: {d.deployed_version} scores: ")
     assert new[1].line.startswith(f"generated model version: {d.version} scores: ")
+
+
+def test_retraining_stream_skips_replayed_batches(spark, sf001):
+    from modelgate.plans import streams
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    registry = refresh.open_registry(spark, sf001, path)
+    q = streams.start_retraining(spark, sf001, registry, every=None)
+    q.awaitTermination()
+    first = spark.read.parquet(f"{path}/decisions").collect()
+    assert len(first) == 1 and first[0].decision in ("bootstrap", "promote")
+    # Restarting on the same checkpoint finds no new samples and trains nothing.
+    q = streams.start_retraining(spark, sf001, registry, every=None)
+    q.awaitTermination()
+    assert spark.read.parquet(f"{path}/decisions").count() == 1
