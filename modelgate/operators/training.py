@@ -42,14 +42,17 @@ ROWS_PER_PARTITION = 250_000
 
 
 def train_classifier(df: DataFrame, label: str = "label", features: str = "features",
-                     C: float = 0.01, max_iter: int = 200, tol: float = 1e-6) -> FitResult:
+                     C: float = 0.01, max_iter: int = 200, tol: float = 1e-6,
+                     persist: bool = True) -> FitResult:
     """Fit a multiclass L1 logistic regression on ``(label, features array<double>)`` rows.
 
-    The rows are cached once; every optimiser iteration then reads them in
-    ``ceil(n / ROWS_PER_PARTITION)`` tasks.
+    The rows are cached once (pass ``persist=False`` when ``df`` is already
+    cheap to read, such as a filter of a cached table); every optimiser
+    iteration then reads them in ``ceil(n / ROWS_PER_PARTITION)`` tasks.
     """
     data = df.select(F.col(label).cast("bigint").alias("label"), F.col(features).alias("features"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = data.groupBy("label").count().collect()
         classes = sorted(int(r["label"]) for r in stats)
@@ -72,7 +75,8 @@ def train_classifier(df: DataFrame, label: str = "label", features: str = "featu
                             np.asarray(intercepts, dtype=np.float64))
         return FitResult(model, mllib_model, n, reg_param)
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
 
 
 def accuracy(df: DataFrame, model: LinearModel, label: str = "label", features: str = "features") -> float:
@@ -105,7 +109,7 @@ def cross_validate(folded: DataFrame, C: float = 0.01, folds=None, label: str =
             folds = sorted(r["fold"] for r in data.select("fold").distinct().collect())
 
         def one(f):
-            fit = train_classifier(data.filter(F.col("fold") != f), C=C, max_iter=max_iter)
+            fit = train_classifier(data.filter(F.col("fold") != f), C=C, max_iter=max_iter, persist=False)
             m = evaluate(data.filter(F.col("fold") == f), fit.model).first()
             return {"fold": int(f), "n_train": fit.n_rows, "n_test": int(m["n_rows"] or 0),
                     "macro_precision": None if m["macro_precision"] is None else float(m["macro_precision"]),
