@@ -193,3 +193,15 @@ def test_stream_table_follows_folder_tables(spark):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.payload for r in spark.read.parquet(f"{base}/out").collect()) == ["a", "b"]
+
+
+def test_ingest_fails_on_a_label_that_is_not_a_number(spark):
+    import pytest
+    base = _scratch()
+    os.makedirs(f"{base}/files")
+    # Made-up CSV lines: one good row and a stray header whose label is not a number.
+    with open(f"{base}/files/part-0.csv", "w") as fh:
+        fh.write("1,7.0,0 1\n2,label,img\n")
+    with pytest.raises(Exception):
+        jobs.ingest_files(spark, f"{base}/files", "sample_id BIGINT, label FLOAT, img STRING",
+                          f"{base}/out", f"{base}/cp", keep=["sample_id"])
