@@ -7,7 +7,7 @@ over views named like the tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import registry as reg
@@ -194,3 +194,26 @@ SELECT stream_id, scope, stream, model_name,
             ELSE 'not_stored' END AS reason
 FROM s WHERE model_name IS NULL OR dv IS NULL OR NOT stored
 """
+
+
+def stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long each model version stayed in each stage it entered.
+
+    One row per distinct stage-log row: the stage, when the version entered
+    it, when it left (the version's next row by seq; null while current) and
+    the seconds in between. A window per version holds a handful of rows.
+    """
+    log = reg.distinct_log(read_table(spark, root, "stage_log"))
+    nxt = F.lead("changed_at").over(Window.partitionBy("model_name", "version").orderBy("seq"))
+    out = log.select("model_name", "version", "seq", "stage", F.col("changed_at").alias("entered_at"),
+                     nxt.alias("left_at"))
+    return out.withColumn(
+        "duration_seconds", (F.unix_micros("left_at") - F.unix_micros("entered_at")) / F.lit(1e6))
+
+
+STAGE_DURATIONS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM stage_log),
+d AS (SELECT model_name, version, seq, stage, changed_at AS entered_at,
+             lead(changed_at) OVER (PARTITION BY model_name, version ORDER BY seq) AS left_at FROM log)
+SELECT *, (epoch_us(left_at) - epoch_us(entered_at)) / 1e6 AS duration_seconds FROM d
+"""

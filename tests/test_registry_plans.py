@@ -14,6 +14,7 @@ CASES = [
     (plans.registry_anomalies, plans.REGISTRY_ANOMALIES_SQL),
     (plans.upsert_registry_state, plans.UPSERT_REGISTRY_STATE_SQL),
     (plans.streams_without_deployed_model, plans.STREAMS_WITHOUT_DEPLOYED_MODEL_SQL),
+    (plans.stage_durations, plans.STAGE_DURATIONS_SQL),
 ]
 
 
