@@ -1,0 +1 @@
+"""Column expressions: packed images, CSV events, linear-model predictions, UTC buckets."""

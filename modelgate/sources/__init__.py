@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV files, array archives and named streams."""
