@@ -15,7 +15,7 @@ from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells
 from ..operators import gate
 from ..operators.metrics import stratified_folds as assign_folds
 from ..session import run_dir
-from ..sources.archives import expand_chunks
+from ..sources.archives import chunk_labels, split_of
 from ..sources.csv_files import wide_cells, write_csv
 from ..sources.tables import read_table
 from .samples import labelled_rows, parsed_samples, sql_parse
@@ -107,8 +107,9 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
         F.lit("samples").alias("source"), F.col("dataset").alias("split"), F.col("label").cast("bigint").alias("label"))
     wide = read_table(spark, root, "wide_rows").select(
         F.lit("wide").alias("source"), F.lit("all").alias("split"), F.col("c0").cast("bigint").alias("label"))
-    archive = expand_chunks(read_table(spark, root, "array_chunks")).select(
-        F.lit("archive").alias("source"), "split", F.col("label").cast("bigint").alias("label"))
+    archive = chunk_labels(read_table(spark, root, "array_chunks")).select(
+        F.lit("archive").alias("source"), split_of("array_key").alias("split"),
+        F.col("label").cast("bigint").alias("label"))
     counts = (samples.unionByName(wide).unionByName(archive)
               .groupBy("source", "split", "label").agg(F.count(F.lit(1)).alias("n_rows")))
     totals = counts.groupBy("source", "split").agg(F.sum("n_rows").alias("_total"))

@@ -37,6 +37,19 @@ def chunk_status(chunks: DataFrame) -> DataFrame:
                          expected.cast("int").alias("expected_pixels"), status.alias("status"))
 
 
+def consistent(chunks: DataFrame) -> DataFrame:
+    """Chunks whose label count and image size match ``n_images``."""
+    hw = F.col("height") * F.col("width")
+    return chunks.filter((F.size("labels") == F.col("n_images"))
+                         & (F.size("images") == F.col("n_images") * hw))
+
+
+def chunk_labels(chunks: DataFrame) -> DataFrame:
+    """One row per image label of the consistent chunks, without touching the pixels."""
+    return consistent(chunks).select("chunk_id", "file_name", "array_key",
+                                     F.explode("labels").alias("label"))
+
+
 def split_of(array_key) -> F.Column:
     key = F.col(array_key) if isinstance(array_key, str) else array_key
     return F.regexp_replace(key, r"^x_", "")
@@ -50,14 +63,12 @@ def expand_chunks(chunks: DataFrame) -> DataFrame:
     stays with the task holding the chunk.
     """
     hw = F.col("height") * F.col("width")
-    ok = ((F.size("labels") == F.col("n_images"))
-          & (F.size("images") == F.col("n_images") * hw))
     per_image = F.transform(
         "labels",
         lambda lab, i: F.struct(i.cast("int").alias("pos"), lab.cast("int").alias("label"),
                                 F.transform(F.slice("images", i * hw + 1, hw),
                                             lambda p: p.cast("int")).alias("pixels")))
-    return (chunks.filter(ok)
+    return (consistent(chunks)
             .select("chunk_id", "file_name", "array_key", F.inline(per_image))
             .select("chunk_id", "file_name", "array_key", "pos",
                     split_of("array_key").alias("split"), "label", "pixels"))
