@@ -7,8 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("streams", "image_events", "text_events", "reader_offsets", "digit_samples",
-          "wide_rows", "array_chunks", "stage_log", "model_store", "validation_lines")
+from modelgate.sources.tables import TABLES
 
 
 def duckdb_rows(root: str, sql: str):
