@@ -246,3 +246,13 @@ def test_pack_array_drops_nulls(spark):
     df = spark.createDataFrame([([0, None, 255], 3, "x")], "a array<int>, y int, z string")
     assert df.select(pack_array("a").alias("p")).first().p == "0 255"
     assert select_label_features(df, "y", "z").columns == ["label", "img"]
+
+
+def test_strict_parse_fails_the_query_on_a_bad_image(spark):
+    from modelgate.functions.images import parse_image_strict
+    ok = " ".join(["1"] * 64)
+    good = spark.createDataFrame([(ok,)], "img string").select(parse_image_strict("img").alias("f")).first().f
+    assert good == [1.0] * 64
+    with pytest.raises(Exception, match="invalid image"):
+        spark.createDataFrame([(ok,), ("1  2",)], "img string").select(
+            parse_image_strict("img").alias("f")).collect()

@@ -205,3 +205,12 @@ def test_ingest_fails_on_a_label_that_is_not_a_number(spark):
     with pytest.raises(Exception):
         jobs.ingest_files(spark, f"{base}/files", "sample_id BIGINT, label FLOAT, img STRING",
                           f"{base}/out", f"{base}/cp", keep=["sample_id"])
+
+
+def test_wide_csv_width_from_first_line(spark):
+    base = _scratch()
+    df = spark.createDataFrame([(3, 1, 2, 4, 5)], "c0 int, c1 int, c2 int, c3 int, c4 int")
+    write_csv(df, f"{base}/w", header=False)
+    raw = scan_wide_csv(spark, f"{base}/w")
+    assert raw.columns == ["_c0", "_c1", "_c2", "_c3", "_c4"]
+    assert tuple(raw.first()) == ("3", "1", "2", "4", "5")
