@@ -22,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelgate.llm.components import components
@@ -32,6 +32,7 @@ from modelgate.llm.tables import written
 from modelgate.llm.text_arrays import Words, gram_hashes, gram_positions, mix, word_pieces
 
 BLOCK_GRAMS = 4_000_000
+BROADCAST_MEMBERS = 2_000_000   # about 60 MB
 _GRAM_BITS = 48      # of an n-gram's hash; the bits above number the texts of a piece
 _FEATURES = 4096     # n-grams compared at a time
 
@@ -225,10 +226,12 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[kept].view(np.int64)), pa.array(keys[kept])], ["signature", "key"])
 
-    shared = written(docs.select("text").mapInArrow(shared_signatures, "signature long, key long"), "signatures")
-    # The least set that shares a signature leads the others to one place.
-    leads = shared.groupBy("signature").agg(F.min("key").alias("lead"), F.max("key").alias("last")).filter("lead < last")
-    members = shared.join(leads, "signature").select("lead", "key").distinct()
+    # The least set that shares a signature leads the others to one place. Only ids of sets
+    # travel here, so a signature that very many sets share is a long sort, not a large group.
+    same = Window.partitionBy("signature")
+    members = (docs.select("text").mapInArrow(shared_signatures, "signature long, key long")
+               .select("key", F.min("key").over(same).alias("lead"), F.max("key").over(same).alias("last"))
+               .filter("lead < last").select("lead", "key").distinct())
     members = written(members.join(distinct, "key"), "members")
     blocks = members.groupBy("lead").agg(F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
     placed = (members.join(blocks, "lead")
@@ -236,8 +239,11 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("id", "key", "lead", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
-    # A text travels once to its list of places, then to each of them.
-    places = placed.groupBy("id", "key").agg(F.collect_list(F.struct("lead", "low", "high")).alias("places"))
+    places = written(placed.groupBy("id", "key").agg(F.collect_list(F.struct("lead", "low", "high")).alias("places")),
+                     "places")
+    # A few million places fit every task; beyond that the texts are shuffled to meet them.
+    if members.count() <= BROADCAST_MEMBERS:
+        places = F.broadcast(places)
     texts = (docs.join(places, "id")
              .select("key", "text", F.explode("places").alias("p")).select("key", "text", "p.*"))
     place = ["lead", "low", "high"]

@@ -12,6 +12,7 @@ more values look repeated; callers group the reported values exactly.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -55,7 +56,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, seen, twice = None, None, None
 
     def result():
-        packed = np.packbits(twice, bitorder="little").tobytes()
+        packed = zlib.compress(np.packbits(twice, bitorder="little").tobytes(), 1)
         return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()),
                                            pa.array([packed], pa.binary())], ["shard", "cells"])
 
@@ -113,6 +114,6 @@ def sketch_repeats(df: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator
     bits = np.zeros((2 << cell_bits) // 8, np.uint8)
     for row in merged.collect():
         at = row.shard << (_SHARD_BITS - 3)
-        part = np.frombuffer(row.cells, np.uint8)[:len(bits) - at]
+        part = np.frombuffer(zlib.decompress(row.cells), np.uint8)[:len(bits) - at]
         bits[at:at + len(part)] = part
     return RepeatSketch(spark.sparkContext.broadcast(bits), cell_bits)
