@@ -102,8 +102,9 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(caps), np.array(differ), np.array(parts)
 
 
-def signatures(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of each set, and the number of the set that each belongs to.
+def signatures(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """PartEnum signatures of each set, the number of the set that each belongs to, and whether
+    it is for the next band.
 
     Empty parts have no signature. Of two similar sets at most ``differ`` parts
     disagree, so a set that fills more parts than that shares one of its filled
@@ -114,7 +115,7 @@ def signatures(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     own_band = np.searchsorted(caps, sizes)
-    found, of = [], []
+    found, of, ahead = [], [], []
     for band in (own_band, own_band + 1):
         n = np.where((sizes > 0) & (differ[band] > 0), parts[band], 0)
         base = np.concatenate([[0], np.cumsum(n)])
@@ -132,7 +133,8 @@ def signatures(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         alone = few[own]
         found.append(mix(values[alone] + mix(band[own[alone]].astype(np.uint64), 9), 10))
         of.append(own[alone])
-    return np.concatenate(found), np.concatenate(of)
+        ahead.append(np.full(len(found[-2]) + len(found[-1]), band is not own_band))
+    return np.concatenate(found), np.concatenate(of), np.concatenate(ahead)
 
 
 def _batch_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -213,25 +215,28 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                     fresh[i] = True
             grams = grams[np.repeat(fresh, sizes)]
             sizes = np.where(fresh, sizes, 0)
-            found, of = signatures(grams, np.concatenate([[0], np.cumsum(sizes)]), percent)
-            yield found, keys[of]
+            found, of, ahead = signatures(grams, np.concatenate([[0], np.cumsum(sizes)]), percent)
+            yield found, keys[of], ahead
 
-    sketch = sketch_repeats(docs.select("text"), lambda b: (s for s, _ in new_signatures(b, set())))
+    sketch = sketch_repeats(docs.select("text"), lambda b: (s for s, _, _ in new_signatures(b, set())))
 
     def shared_signatures(batches):
         seen: set[int] = set()
         for batch in batches:
-            for found, keys in new_signatures(batch, seen):
+            for found, keys, ahead in new_signatures(batch, seen):
                 kept = sketch.maybe_repeated(found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[kept].view(np.int64)), pa.array(keys[kept])], ["signature", "key"])
+                    [pa.array(found[kept].view(np.int64)), pa.array(keys[kept]), pa.array(ahead[kept])],
+                    ["signature", "key", "ahead"])
 
     # The least set that shares a signature leads the others to one place. Only ids of sets
     # travel here, so a signature that very many sets share is a long sort, not a large group.
+    # Sets that only share a signature for the next band also share one for their own.
     same = Window.partitionBy("signature")
-    members = (docs.select("text").mapInArrow(shared_signatures, "signature long, key long")
-               .select("key", F.min("key").over(same).alias("lead"), F.max("key").over(same).alias("last"))
-               .filter("lead < last").select("lead", "key").distinct())
+    members = (docs.select("text").mapInArrow(shared_signatures, "signature long, key long, ahead boolean")
+               .select("key", F.min("key").over(same).alias("lead"), F.max("key").over(same).alias("last"),
+                       F.min("ahead").over(same).alias("all_ahead"))
+               .filter("lead < last and not all_ahead").select("lead", "key").distinct())
     members = written(members.join(distinct, "key"), "members")
     blocks = members.groupBy("lead").agg(F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
     placed = (members.join(blocks, "lead")
