@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .images import DECIMAL, IMAGE_WIDTH, image_body_pattern, is_valid_image
+from .images import DECIMAL, IMAGE_WIDTH, all_finite, image_body_pattern, is_valid_image
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text
-# without commas or quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-TWO_FIELDS = rf"^({FIELD}),({FIELD})$"
-ONE_FIELD = rf"^({FIELD})$"
+# without commas or quotes. The possessive repeat keeps no way back for each
+# character, so a field of any length fits the stack.
+FIELD = r'"(?:[^"]|"")*+"|[^,"]*'
+TWO_FIELDS = rf"^({FIELD}),({FIELD})\z"
+ONE_FIELD = rf"^({FIELD})\z"
 
 
 def _col(c) -> Column:
@@ -59,11 +60,11 @@ def valid_event_pattern(width: int = IMAGE_WIDTH) -> str:
     """
     image = image_body_pattern(width)
     label = rf'(?:{DECIMAL}|"{DECIMAL}"|""|)'
-    return rf'^{label},(?:{image}|"{image}")$'
+    return rf'^{label},(?:{image}|"{image}")\z'
 
 
 LABEL_TEXT = r'^"?([^,"]*)"?,'
-IMAGE_TEXT = r',"?([^,"]*)"?$'
+IMAGE_TEXT = r',"?([^,"]*)"?\z'
 
 
 def _label_and_features(df, payload: str, valid):
@@ -79,7 +80,8 @@ def decode_valid_events(df, payload: str = "payload", width: int = IMAGE_WIDTH):
     One regular expression decides validity, so the filter stays cheap
     wherever the optimiser places it.
     """
-    valid = df.filter(F.col(payload).rlike(valid_event_pattern(width)))
+    valid = df.filter(F.col(payload).rlike(valid_event_pattern(width))
+                      & all_finite(F.regexp_extract(F.col(payload), IMAGE_TEXT, 1)))
     return _label_and_features(valid, payload, F.lit(True))
 
 
@@ -102,7 +104,7 @@ def with_payload_issue(df, payload: str = "payload", width: int = IMAGE_WIDTH):
     issue = (F.when(p == "", "empty")
              .when(F.col("_label_text") == "label", "header")
              .when(~F.col("_two"), "field_count")
-             .when((F.col("_label_text") != "") & ~F.col("_label_text").rlike(rf"^{DECIMAL}$"), "bad_label")
+             .when((F.col("_label_text") != "") & ~F.col("_label_text").rlike(rf"^{DECIMAL}\z"), "bad_label")
              .when(~F.col("_valid"), "bad_img"))
     return fields.withColumn("issue", issue).drop("_first", "_rest", "_two", "_label_text", "_valid")
 

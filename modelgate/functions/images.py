@@ -18,7 +18,7 @@ IMAGE_WIDTH = 64
 # optional fraction (or a bare fraction), optional exponent.
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Tokens that parse as a number but are not finite, in any letter case.
-NON_FINITE = r"(?i)^[+-]?(?:nan|inf|infinity)$"
+NON_FINITE = r"(?i)^[+-]?(?:nan|inf|infinity)\z"
 
 
 def _col(c) -> Column:
@@ -32,13 +32,23 @@ def image_body_pattern(width: int = IMAGE_WIDTH) -> str:
 
 def valid_image_pattern(width: int = IMAGE_WIDTH) -> str:
     """Regex matching exactly ``width`` decimal numbers joined by single spaces."""
-    return rf"^{image_body_pattern(width)}$"
+    return rf"^{image_body_pattern(width)}\z"
+
+
+def all_finite(img) -> Column:
+    """False when a decimal number in a packed image is too large for a double.
+
+    Only numbers with an exponent or hundreds of digits can be, so others are not parsed.
+    """
+    c = _col(img)
+    large = F.exists(F.split(c, " "), lambda t: F.abs(t.try_cast("double")) == float("inf"))
+    return ~(c.rlike(r"[eE]|[0-9]{300}") & F.coalesce(large, F.lit(False)))
 
 
 def is_valid_image(img, width: int = IMAGE_WIDTH) -> Column:
     """True when ``img`` is a valid packed image; false for null."""
     c = _col(img)
-    return F.coalesce(c.rlike(valid_image_pattern(width)), F.lit(False))
+    return F.coalesce(c.rlike(valid_image_pattern(width)) & all_finite(c), F.lit(False))
 
 
 def parse_image(img, width: int = IMAGE_WIDTH) -> Column:
@@ -63,8 +73,8 @@ def image_issue(label, img, width: int = IMAGE_WIDTH) -> Column:
     """
     lab, c = _col(label), _col(img)
     tokens = F.split(c, " ")
-    is_number = lambda t: t.rlike(rf"^{DECIMAL}$")
-    is_non_finite = lambda t: t.rlike(NON_FINITE)
+    is_number = lambda t: t.rlike(rf"^{DECIMAL}\z")
+    is_non_finite = lambda t: t.rlike(NON_FINITE) | (is_number(t) & ~all_finite(t))
     return (F.when(lab.isNull(), "null_label")
             .when(c.isNull(), "null_img")
             .when(c == "", "empty_img")
@@ -93,7 +103,3 @@ def pack_cells(cells) -> Column:
     """
     return F.concat_ws(" ", *[_col(c).cast("bigint").cast("string") for c in cells])
 
-
-def cells_array(cells) -> Column:
-    """The cells as ``array<string>`` of base-10 text, nulls kept in place."""
-    return F.array(*[_col(c).cast("bigint").cast("string") for c in cells])

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.linear import LinearModel
@@ -57,6 +57,21 @@ class ModelRegistry:
             return appended
         return self.base_stage_log.select(*cols).unionByName(appended)
 
+    def log_at_registration(self) -> DataFrame:
+        """The stage log as it was when each model's newest version was registered here.
+
+        Later rows are the outcome of judging that version, so judging it again
+        from this log gives the same decision.
+        """
+        if self.base_stage_log is None:
+            return self.stage_log()
+        log = self.stage_log()
+        newest = (log.filter(F.col("stage") == "GENERATED").groupBy("model_name")
+                  .agg(F.max("seq").alias("registered_seq")))
+        appended = self._appended("stage_log", STAGE_LOG_SCHEMA).join(newest, "model_name")
+        return self.base_stage_log.select(log.columns).unionByName(
+            appended.filter(F.col("seq") <= F.col("registered_seq")).select(log.columns))
+
     def model_store(self) -> DataFrame:
         cols = [c.split(" ")[0] for c in MODEL_STORE_SCHEMA.split(", ")]
         appended = self._appended("model_store", MODEL_STORE_SCHEMA)
@@ -79,12 +94,9 @@ class ModelRegistry:
     def append_stage_rows(self, rows: DataFrame, changed_at: dt.datetime | None = None) -> None:
         """Append ``model_name, version, seq, stage, model_path`` rows in one write."""
         changed_at = changed_at or dt.datetime.now(dt.timezone.utc)
-        next_id = (self.stage_log().agg(F.max("log_id")).first()[0] or 0)
-        # New ids follow the highest existing one; the appended rows of one
-        # decision are a handful, so numbering them in one window is cheap.
-        numbered = rows.withColumn("log_id", F.lit(next_id) + F.row_number().over(
-            Window.orderBy("model_name", "seq")))
-        out = numbered.select("log_id", "model_name", "version", "seq", "stage", "model_path",
+        # The id follows from what names a stage change, so writers of different models never
+        # take the same one and a repeated write is recognised.
+        out = rows.select(F.xxhash64("model_name", "seq").alias("log_id"), "model_name", "version", "seq", "stage", "model_path",
                               F.lit(changed_at).cast("timestamp").alias("changed_at"))
         out.coalesce(1).write.mode("append").parquet(f"{self.path}/stage_log")
 

@@ -69,6 +69,8 @@ def train_classifier(df: DataFrame, label: str = "label", features: str = "featu
                                 elasticNetParam=1.0, regParam=reg_param, standardization=False,
                                 fitIntercept=True, maxIter=max_iter, tol=tol)
         mllib_model = lr.fit(indexed)
+        if mllib_model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"training did not converge within {max_iter} iterations")
         weights = mllib_model.coefficientMatrix.toArray()
         intercepts = mllib_model.interceptVector.toArray()
         model = LinearModel(tuple(classes), np.asarray(weights, dtype=np.float64),

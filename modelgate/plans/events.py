@@ -372,8 +372,9 @@ def _sql_unquote(x: str) -> str:
             f"THEN replace({x}[2:length({x}) - 1], '\"\"', '\"') ELSE {x} END")
 
 
-_TWO = TWO_FIELDS.replace("'", "''")
-_FIRST = f"^({FIELD})".replace("'", "''")
+# DuckDB's patterns have no possessive repeat, nor a stack to overflow.
+_TWO = TWO_FIELDS.replace("'", "''").replace("*+", "*")
+_FIRST = f"^({FIELD})".replace("'", "''").replace("*+", "*")
 
 _SQL_DECODED = f"""
 raw AS (SELECT DISTINCT * FROM image_events),

@@ -27,22 +27,14 @@ from ..operators.metrics import macro_precision, stratified_folds
 from ..operators.models import confusion_by_model, model_versions
 from ..operators.registry_store import ModelRegistry
 from ..operators.training import accuracy, cross_validate as fit_folds, train_classifier
-from ..session import run_dir
 from ..sources.tables import read_table
 from .samples import DEMO_MODEL, labelled_rows, parsed_samples
-from .scoring import holdout_decisions
+from .scoring import holdout_decisions, open_registry
 
 DECISION_SCHEMA = ("model_name string, version bigint, deployed_version bigint, deployed_score double, "
                    "candidate_score double, decision string")
 
 
-def open_registry(spark: SparkSession, root: str, path: str | None = None) -> ModelRegistry:
-    """A registry whose base is the tables under ``root`` and whose appends go to ``path``."""
-    return ModelRegistry(spark, path or run_dir(spark, "registry"),
-                         read_table(spark, root, "stage_log"), read_table(spark, root, "model_store"),
-                         read_table(spark, root, "validation_lines"))
-
-
 def validation_artifact(registry: ModelRegistry, model_name: str) -> str:
     """The validation log artifact of ``model_name``'s project (the name before the first dot).
 
@@ -178,7 +170,7 @@ def validate_and_promote_holdout(spark: SparkSession, root: str, margin: float =
                                  registry_path: str | None = None) -> DataFrame:
     """Gate every model's newest candidate on the stored weights, and record the outcomes."""
     registry = open_registry(spark, root, registry_path)
-    decisions = holdout_decisions(spark, root, margin).persist()
+    decisions = holdout_decisions(spark, root, margin, registry).persist()
     record_decisions(registry, decisions, "holdout")
     return decisions
 

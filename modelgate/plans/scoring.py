@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.images import IMAGE_WIDTH, parse_image, valid_image_pattern
+from ..functions.images import IMAGE_WIDTH, image_body_pattern, parse_image
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..operators import gate, registry as reg
 from ..operators.metrics import confusion_counts, macro_precision, per_class_metrics
@@ -96,7 +96,7 @@ def register_predict_function(spark: SparkSession, name: str, model: LinearModel
     """
     weights, intercepts = model.weights, model.intercepts
     classes = np.asarray(model.classes, dtype=np.float32)
-    pattern = re.compile(valid_image_pattern(model.n_features))
+    pattern = re.compile(image_body_pattern(model.n_features))
 
     @F.pandas_udf("float")
     def predict(label: pd.Series, img: pd.Series) -> pd.Series:
@@ -228,14 +228,22 @@ FROM model_store m JOIN r ON r.key = m.model_name || '#' || m.version
 """
 
 
-def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5) -> DataFrame:
+def open_registry(spark: SparkSession, root: str, path: str | None = None) -> ModelRegistry:
+    """A registry whose base is the tables under ``root`` and whose appends go to ``path``."""
+    return ModelRegistry(spark, path or run_dir(spark, "registry"),
+                         read_table(spark, root, "stage_log"), read_table(spark, root, "model_store"),
+                         read_table(spark, root, "validation_lines"))
+
+
+def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5,
+                      registry: ModelRegistry | None = None) -> DataFrame:
     """Gate decisions of every model with a candidate, scored on the test samples.
 
     Only the candidate and deployed versions are evaluated, in one pass over
-    the test rows.
+    the test rows. With ``registry``, versions registered there count too.
     """
-    log = read_table(spark, root, "stage_log")
-    store = read_table(spark, root, "model_store")
+    registry = registry or open_registry(spark, root)
+    log, store = registry.log_at_registration(), registry.model_store()
     candidates = model_versions(log, reg.GENERATED)
     deployed = model_versions(log, reg.DEPLOYED).withColumnRenamed("version", "deployed_version")
     pairs = candidates.join(deployed, "model_name", "left")
@@ -320,13 +328,15 @@ def stage_transitions_from_decisions(spark: SparkSession, root: str,
 
     All rows are appended to the stage log of the registry at
     ``registry_path`` (or a fresh one) in a single write, so every decision
-    lands whole or not at all.
+    lands whole or not at all. Decisions recorded there before are returned
+    again but not appended again.
     """
-    log = read_table(spark, root, "stage_log")
+    registry = open_registry(spark, root, registry_path)
+    log = registry.log_at_registration()
     current = reg.current_stages(log)
     last_seq = reg.distinct_log(log).groupBy("model_name").agg(F.max("seq").alias("last_seq"))
-    rows = gate.stage_transitions(holdout_decisions(spark, root), current, last_seq).persist()
-    ModelRegistry(spark, registry_path or run_dir(spark, "registry")).append_stage_rows(rows)
+    rows = gate.stage_transitions(holdout_decisions(spark, root, registry=registry), current, last_seq).persist()
+    registry.append_stage_rows(rows.join(registry.stage_log(), ["model_name", "seq"], "left_anti"))
     return rows
 
 

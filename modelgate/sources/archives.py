@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_SCHEMA = ("file_name string, array_key string, n_images int, height int, width int, "
-                "images array<smallint>, labels array<smallint>")
+                "images array<double>, labels array<int>")
 
 
 def chunk_status(chunks: DataFrame) -> DataFrame:
@@ -40,6 +40,9 @@ def chunk_status(chunks: DataFrame) -> DataFrame:
 def consistent(chunks: DataFrame) -> DataFrame:
     """Chunks whose label count and image size match ``n_images``."""
     hw = F.col("height") * F.col("width")
+    # Whole pixels stay integers; archives of float images keep their fractions.
+    pixel = chunks.schema["images"].dataType.elementType.simpleString()
+    pixel = pixel if pixel in ("float", "double") else "int"
     return chunks.filter((F.size("labels") == F.col("n_images"))
                          & (F.size("images") == F.col("n_images") * hw))
 
@@ -63,11 +66,14 @@ def expand_chunks(chunks: DataFrame) -> DataFrame:
     stays with the task holding the chunk.
     """
     hw = F.col("height") * F.col("width")
+    # Whole pixels stay integers; archives of float images keep their fractions.
+    pixel = chunks.schema["images"].dataType.elementType.simpleString()
+    pixel = pixel if pixel in ("float", "double") else "int"
     per_image = F.transform(
         "labels",
         lambda lab, i: F.struct(i.cast("int").alias("pos"), lab.cast("int").alias("label"),
                                 F.transform(F.slice("images", i * hw + 1, hw),
-                                            lambda p: p.cast("int")).alias("pixels")))
+                                            lambda p: p.cast(pixel)).alias("pixels")))
     return (consistent(chunks)
             .select("chunk_id", "file_name", "array_key", F.inline(per_image))
             .select("chunk_id", "file_name", "array_key", "pos",
@@ -87,8 +93,8 @@ def _decode_npz(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     h = int(x.shape[1]) if x.ndim > 1 else 1
                     w = int(x.shape[2]) if x.ndim > 2 else 1
                     out.append({"file_name": path, "array_key": key, "n_images": n, "height": h,
-                                "width": w, "images": x.reshape(-1).astype(np.int16),
-                                "labels": y.reshape(-1).astype(np.int16)})
+                                "width": w, "images": x.reshape(-1).astype(np.float64),
+                                "labels": y.reshape(-1).astype(np.int32)})
         if out:
             yield pd.DataFrame(out)
 

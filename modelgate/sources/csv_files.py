@@ -34,39 +34,39 @@ def scan_labelled_csv(spark: SparkSession, path: str | Sequence[str], label: str
                       keep: Sequence[str] = (), mode: str = "PERMISSIVE") -> DataFrame:
     """Read headed CSV files and bind ``label``, ``features`` and ``keep`` by name.
 
-    Each file's header row is found by its cell values; a per-file table of
-    column positions (one row per file, broadcast by AQE once measured)
-    maps every data row to named columns. Returns ``*keep, label (BIGINT), img``.
+    A file's header is its line that holds all these names; other columns may
+    stand anywhere between them. Returns ``*keep, label (BIGINT), img``.
     """
     names = [*keep, label, features]
-    width = len(names)
-    schema = ", ".join(f"_c{i} string" for i in range(width))
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.options(**EXACT_READ).option("mode", mode).schema(schema).csv(paths)
-           .withColumn("_file", F.input_file_name()))
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    is_header = F.coalesce(F.array_sort(cells) == F.array_sort(F.array(*[F.lit(n) for n in names])),
-                           F.lit(False))
-    rows = raw.withColumn("_cells", cells).withColumn("_header", is_header)
-    layout = (rows.filter("_header").groupBy("_file").agg(F.first("_cells").alias("_names"))
-              .select("_file", *[(F.array_position("_names", n).cast("int")).alias(f"_p{i}")
-                                 for i, n in enumerate(names)]))
-    data = rows.filter(~F.col("_header")).join(layout, "_file")
-    picked = [F.element_at("_cells", F.col(f"_p{i}")).alias(n) for i, n in enumerate(names)]
-    out = data.select(*picked)
-    return out.select(*keep, F.col(label).cast("bigint").alias("label"), F.col(features).alias("img"))
+    cells = F.transform(F.split("value", ","), lambda c: F.regexp_replace(c, r'^"|"?\r?\z', ""))
+    has_all = F.size(F.array_intersect(cells, F.array(*map(F.lit, names)))) == len(set(names))
+    layout = (spark.read.text(paths).select(F.input_file_name().alias("_file"), "value")
+              .filter(F.contains("value", F.lit(label))).filter(has_all)
+              .groupBy("_file").agg(F.first(cells).alias("_names"))
+              .select("_file", F.size("_names").alias("_width"),
+                      *[F.array_position("_names", n).cast("int").alias(f"_p{i}") for i, n in enumerate(names)]))
+    width = layout.agg(F.max("_width")).first()[0] or len(names)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    raw = spark.read.options(**EXACT_READ).option("mode", mode).schema(schema).csv(paths)
+    data = raw.select(F.input_file_name().alias("_file"), F.array(*raw.columns).alias("_cells")).join(layout, "_file")
+    out = data.select(*[F.element_at("_cells", F.col(f"_p{i}")).alias(n) for i, n in enumerate(names)])
+    is_header = F.array(*[F.col(n).eqNullSafe(F.lit(n)) for n in names])
+    return (out.filter(F.exists(is_header, lambda same: ~same))
+            .select(*keep, F.col(label).cast("bigint").alias("label"), F.col(features).alias("img")))
 
 
 def scan_wide_csv(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
     """Read headerless wide CSV as text cells ``_c0`` (label) .. ``_cN``.
 
-    With ``width`` (pixels per row) the schema is declared; without it the
-    width is taken from the first line.
+    ``width`` is the number of pixels per row. Without it the widest line sets
+    it, at the price of one more pass, and shorter rows end in nulls.
     """
-    reader = spark.read.options(**EXACT_READ)
-    if width is not None:
-        reader = reader.schema(", ".join(f"_c{i} string" for i in range(width + 1)))
-    return reader.csv(path)
+    if width is None:
+        commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+        width = spark.read.text(path).agg(F.max(commas)).first()[0] or 0
+    schema = ", ".join(f"_c{i} string" for i in range(width + 1))
+    return spark.read.options(**EXACT_READ).schema(schema).csv(path)
 
 
 def wide_cells(df: DataFrame, label: str, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -96,15 +96,19 @@ def print_stream(events: DataFrame, checkpoint: str, lines_out: str | None = Non
                  group: str = "printer", once: bool = True) -> StreamingQuery:
     """Print each arriving payload as one full line.
 
-    Without ``lines_out`` the console sink prints every row untruncated; with
+    Without ``lines_out`` every line goes to standard output, a partition at a time; with
     it, the printed lines are kept as a table instead, which is how the
     output is checked.
     """
     lines = events.select("stream_id", F.col("payload").alias("line"))
     if lines_out is not None:
         return write_stream(lines, lines_out, checkpoint, group, once=once)
-    writer = (lines.writeStream.format("console").option("truncate", False)
-              .option("numRows", 1000).option("checkpointLocation", checkpoint).queryName(group))
+
+    def print_lines(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.select("line").toLocalIterator():
+            print(row.line)
+
+    writer = lines.writeStream.foreachBatch(print_lines).option("checkpointLocation", checkpoint).queryName(group)
     return _finish(_trigger(writer, once, None).start(), once)
 
 
