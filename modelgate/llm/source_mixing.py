@@ -66,21 +66,13 @@ def apportion(parties: DataFrame, within: list[str], party: list[str], share: st
     return ranked.groupBy(*parties.columns).agg((F.first("_sure") + won).alias("quota"))
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 17,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                keep: Sequence[str] = ()) -> DataFrame:
-    """Say how many words the mix takes from each document.
-
-    Returns the id and the columns in ``keep`` with ``size`` (words of the text, 0
-    for null), ``source_size``, ``target`` (both of the row's source) and ``taken``,
-    which counts repeated words each time. No document gives more than ``most`` times
-    its size. The first document beyond a shard's quota gives its first words only.
-    The same rows, ids and seed give the same mix. Repeated rows count separately.
-    """
+def _mixed(documents: DataFrame, weights: Sequence[float], most: int, seed: int, id_col: str, text_col: str,
+           source_col: str, whole: bool) -> DataFrame:
+    """``id, size, source_size, target, taken`` of each row, and with ``whole`` all its columns as ``row``."""
     count = F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = documents.select(F.struct(F.col(id_col).alias("id"), *keep).alias("row"),
+    sized = documents.select(F.col(id_col).alias("id"), *([F.struct(*documents.columns).alias("row")] if whole else []),
                              F.col(source_col).alias("source"), count.alias("size"))
-    counted = written(sized.withColumn("row", F.struct("row.id")), "sizes")
+    counted = written(sized.select("id", "source", "size"), "sizes")
     shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
     targets = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     seats = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long")
@@ -90,36 +82,48 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
 
     def in_shards(rows: DataFrame) -> DataFrame:
         return (rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-                .drop("_source").withColumn("shard", F.pmod(F.xxhash64("row.id", F.lit(seed)), F.col("shards"))))
+                .drop("_source").withColumn("shard", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("shards"))))
 
     sizes = in_shards(counted).groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
     quotas = written(apportion(sizes, ["source"], ["shard"], "shard_size", "source_quota")
                      .select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota"),
                      "quotas")
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("row.id", F.lit(seed + 1)), "row.id", "size")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
     words = F.least(F.col("quota") * BLOCK_WORDS, most * F.col("shard_size"))
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rounds = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
     rest = words - rounds * F.col("shard_size")
-    return (in_shards(sized if keep else counted)
+    return (in_shards(sized if whole else counted)
             .join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
             .withColumn("taken", rounds * F.col("size") + F.least(F.greatest(rest - before, F.lit(0)), F.col("size")))
-            .select(F.col("row.id").alias(id_col), *[F.col("row")[c].alias(c) for c in keep], "size", "source_size",
-                    "target", F.col("taken").cast("long").alias("taken")))
+            .withColumn("taken", F.col("taken").cast("long")))
+
+
+def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 17,
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Say how many words the mix takes from each document.
+
+    Returns the id with ``size`` (words of the text, 0 for null), ``source_size``,
+    ``target`` (both of the row's source) and ``taken``, which counts repeated words
+    each time. No document gives more than ``most`` times its size. The first document
+    beyond a shard's quota gives its first words only. The same rows, ids and seed
+    give the same mix. Repeated rows count separately; other columns are ignored.
+    """
+    mix = _mixed(documents, weights, most, seed, id_col, text_col, source_col, whole=False)
+    return mix.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")
 
 
-def mixed_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_texts(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 17,
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix: each as often as it is taken, with its columns as they were.
 
     Documents that give nothing are left out, and one that gives a part of its
     words comes with its text up to there.
     """
-    others = [c for c in documents.columns if c != id_col]
-    mix = mix_sources(documents.select(id_col, *others), id_col=id_col, text_col=text_col,
-                      keep=others, **options).filter("taken > 0")
-    copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
-    start = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0)), 1,
+    mix = _mixed(documents, weights, most, seed, id_col, text_col, source_col, whole=True).filter("taken > 0")
+    copies = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    left, text = F.col("taken") - (F.col("copy") - 1) * F.col("size"), F.col("row")[text_col]
+    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0)), 1,
                                  left.cast("int")), "")
-    text = F.when(left >= F.col("size"), F.col(text_col)).otherwise(start)
-    return mix.withColumn("_copy", copy).withColumn(text_col, text).select(documents.columns)
+    whole_or_start = F.when(left >= F.col("size"), text).otherwise(start)
+    return copies.select(*[(whole_or_start if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns])
