@@ -238,19 +238,6 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                        F.min("ahead").over(same).alias("all_ahead"))
                .filter("lead < last and not all_ahead").select("lead", "key").distinct())
     members = written(members.join(distinct, "key"), "members")
-    blocks = members.groupBy("lead").agg(F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "lead")
-              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "key", "lead", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high")))
-    places = written(placed.groupBy("id", "key").agg(F.collect_list(F.struct("lead", "low", "high")).alias("places")),
-                     "places")
-    # A few million places fit every task; beyond that the texts are shuffled to meet them.
-    if members.count() <= BROADCAST_MEMBERS:
-        places = F.broadcast(places)
-    texts = (docs.join(places, "id")
-             .select("key", "text", F.explode("places").alias("p")).select("key", "text", "p.*"))
     place = ["lead", "low", "high"]
 
     def compare(batches):
@@ -269,8 +256,37 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[root[moved]]), pa.array(keys[moved])], ["a", "b"])
 
-    edges = (texts.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "a long, b long"))
-    reached = components(edges)
+    def links(pairs, name):
+        """Compare the texts of all sets ``(lead, key, id, size)`` that have the same lead."""
+        blocks = pairs.groupBy("lead").agg(F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
+        placed = (pairs.join(blocks, "lead")
+                  .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("id", "key", "lead", F.least("block", "other").alias("low"),
+                          F.greatest("block", "other").alias("high")))
+        places = written(placed.groupBy("id", "key").agg(F.collect_list(F.struct(*place)).alias("places")),
+                         f"places_{name}")
+        # A few million places fit every task; beyond that the texts are shuffled to meet them.
+        if pairs.count() <= BROADCAST_MEMBERS:
+            places = F.broadcast(places)
+        texts = (docs.join(places, "id")
+                 .select("key", "text", F.explode("places").alias("p")).select("key", "text", "p.*"))
+        return written(texts.repartition(*place).sortWithinPartitions(*place)
+                       .mapInArrow(compare, "a long, b long"), f"links_{name}")
+
+    # Each set first goes to its least lead only, where most copies of a text meet. Groups whose
+    # sets are connected by then can add nothing; all others are compared whole.
+    least_lead = members.groupBy("key").agg(F.min("lead").alias("lead"))
+    together = Window.partitionBy("lead")
+    first = (members.join(least_lead, ["key", "lead"]).withColumn("sets", F.count("*").over(together))
+             .filter("sets > 1").drop("sets"))
+    edges = links(written(first, "first_members"), "first")
+    joined = components(edges).withColumnRenamed("node", "key")
+    rest = (members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+            .withColumn("least", F.min("component").over(together))
+            .withColumn("most", F.max("component").over(together))
+            .filter("least < most").select(members.columns))
+    reached = components(edges.union(links(written(rest, "other_members"), "other")))
     classes = (distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "id", F.coalesce("component", "key").alias("component")))
     least = classes.groupBy("component").agg(F.min("id").alias("component_id"))
