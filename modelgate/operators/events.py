@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 # so a block holds a bounded number of events however hot its segment is.
 BLOCK_BYTES = 1 << 20
 
+# Rows of a look-up table that are sent to every task (ids, names and times: under 20 MB).
+BROADCAST_ROWS = 100_000
+# Shares that the events of one key are split into when the table is larger than that.
+KEY_SHARES = 64
+
 
 def distinct_events(events: DataFrame, columns=None) -> DataFrame:
     """One row per event (repeated deliveries are identical rows).
 
-    Only ``columns`` (which must include ``event_id``) are kept, and since
-    copies are identical a plain ``distinct`` on them is exact: it runs as a
-    hash aggregate that drops copies before the shuffle, and the shuffle
-    carries only the needed columns.
+    Only ``columns`` (names or expressions, ``event_id`` among them) are kept
+    and shuffled. Copies are identical, so a plain ``distinct`` on them is exact.
 
     The shuffle hashes ``event_id`` into the configured number of shuffle
     partitions. That already clusters the distinct (no second exchange), and
@@ -41,6 +44,21 @@ def distinct_events(events: DataFrame, columns=None) -> DataFrame:
     return events.repartition(parts, "event_id").distinct()
 
 
+def look_up(events: DataFrame, table: DataFrame, keys) -> DataFrame:
+    """Join each event to the rows of ``table`` that have the same ``keys``.
+
+    A table of up to ``BROADCAST_ROWS`` rows goes to every task and the events
+    stay where they are. For a larger one the events are shuffled, those of
+    each key in ``KEY_SHARES`` shares, so that a hot stream is never one task.
+    """
+    keys = list(keys)
+    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return events.join(F.broadcast(table), keys)
+    shares = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(KEY_SHARES - 1))))
+    return (events.withColumn("_share", F.pmod(F.xxhash64("event_id"), F.lit(KEY_SHARES)).cast("int"))
+            .join(shares, [*keys, "_share"]).drop("_share"))
+
+
 def current_checkpoints(offsets: DataFrame, groups=None) -> DataFrame:
     """Per group, stream and segment: the newest checkpoint (ties: the higher position)."""
     if groups is not None:

@@ -147,7 +147,7 @@ def _score_by_key(table, keys, features, out):
                 x = np.stack(pdf[features].to_numpy()[idx]).astype(np.float64)
                 pred[idx] = classes[np.argmax(x @ w.T + b, axis=1)]
                 found[idx] = True
-            kept = pdf[found].copy()
+            kept = pdf[found].drop(columns=features)
             kept[out] = pred[found]
             yield kept
     return run
@@ -157,6 +157,9 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
                    features: str = "features", out: str = "prediction") -> DataFrame:
     """Score each row with the model named by its ``keys`` columns; rows without a model drop.
 
+    Returns the columns of ``df`` with ``out`` in place of ``features``. All of
+    them travel through Python, so pass only those that are needed.
+
     ``models`` holds the model store columns keyed by ``keys``. Its rows are
     streamed to the driver until ``MAX_BROADCAST_MODELS`` is passed; within
     the bound the weights are broadcast and every Arrow batch is scored with
@@ -169,11 +172,12 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
     for r in arrays.toLocalIterator():
         if len(table) == MAX_BROADCAST_MODELS:
             # More models than the bound: join the rows to their model instead.
-            return predict_with_attached(df.join(arrays, keys), features, out)
+            return predict_with_attached(df.join(arrays, keys), features, out).drop(features)
         classes = np.asarray(r["classes"], dtype=np.int64)
         w = np.asarray(r["weights"], dtype=np.float64).reshape(len(classes), int(r["n_features"]))
         table[tuple(r[k] for k in keys)] = (classes, w, np.asarray(r["intercepts"], dtype=np.float64))
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(table)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType())])
+    kept = [f for f in df.schema.fields if f.name != features]
+    schema = T.StructType(kept + [T.StructField(out, T.LongType())])
     return df.mapInPandas(_score_by_key(shared, keys, features, out), schema)

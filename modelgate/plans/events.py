@@ -66,10 +66,11 @@ def approx_lateness_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def consumer_lag_by_group(spark: SparkSession, root: str) -> DataFrame:
     """How far each reader group is behind on each stream, in events and bytes."""
     cps = ev.current_checkpoints(read_table(spark, root, "reader_offsets"))
-    pending = ev.pending_events(_both_event_tables(spark, root), cps)
+    sizes = [*POSITION_COLUMNS, F.octet_length("payload").alias("n_bytes")]
+    pending = ev.pending_events(_both_event_tables(spark, root, sizes), cps)
     lag = (pending.groupBy("group_name", "stream_id")
            .agg(F.count(F.lit(1)).alias("lag_events"),
-                F.sum(F.octet_length("payload")).alias("lag_bytes"),
+                F.sum("n_bytes").alias("lag_bytes"),
                 F.min("written_at").alias("oldest_pending")))
     groups = cps.select("group_name", "stream_id").distinct()
     return (groups.join(lag, ["group_name", "stream_id"], "left")
@@ -260,11 +261,21 @@ def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_camera_events(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct camera events that decode, with ``label`` (FLOAT or null) and ``features``."""
-    events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", "payload"])
+    """Deliveries of camera events that decode, with ``label`` (FLOAT or null) and ``features``.
+
+    Repeated deliveries are still there. They are few, so reports score them
+    and drop them from the small results (``_once``) instead of shuffling images.
+    """
+    events = read_table(spark, root, "image_events").select("event_id", "stream_id", "written_at", "payload")
     return decode_valid_events(events).drop("payload")
 
 
+def _once(scored: DataFrame) -> DataFrame:
+    """One row per event. Copies may differ by rounding in a near tie of classes: the least one stays."""
+    return (scored.groupBy(*[c for c in scored.columns if c != "prediction"])
+            .agg(F.min("prediction").alias("prediction")))
+
+
 def _stream_models(spark: SparkSession, root: str) -> DataFrame:
     """Per camera stream: its model and that model's deployed version."""
     deployed = reg.deployed_versions(read_table(spark, root, "stage_log")).select(
@@ -283,13 +294,12 @@ def _deployed_models(spark: SparkSession, root: str, versions: DataFrame) -> Dat
 def scored_camera_events(spark: SparkSession, root: str) -> DataFrame:
     """Decoded camera events scored by the deployed version of their stream's model.
 
-    Each event is tagged with its stream's model version through a join to
-    the stream catalog (small; AQE broadcasts it once measured), and the
-    needed models are scored with ``predict_by_key``.
+    Each event is tagged with its stream's model version from the stream
+    catalog and scored with ``predict_by_key``; only results are shuffled.
     """
     per_stream = _stream_models(spark, root)
-    events = decoded_camera_events(spark, root).join(per_stream, "stream_id")
-    return predict_by_key(events, _deployed_models(spark, root, per_stream), ("model_name", "model_version"))
+    events = ev.look_up(decoded_camera_events(spark, root), per_stream, ["stream_id"])
+    return _once(predict_by_key(events, _deployed_models(spark, root, per_stream), ("model_name", "model_version")))
 
 
 def macro_precision_by_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -342,25 +352,32 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
     days = active.withColumn("day", F.explode(F.sequence(utc_date("t"), utc_date("t_end"))))
     streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()) \
         .select("stream_id", "model_name")
-    ev_days = events.join(streams, "stream_id").withColumn("day", utc_date("written_at"))
-    matched = (ev_days.join(days, ["model_name", "day"])
-               .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end"))))
+    ev_days = ev.look_up(events, streams, ["stream_id"]).withColumn("day", utc_date("written_at"))
+    matched = (ev.look_up(ev_days, days, ["model_name", "day"])
+               .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end")))
+               .select("event_id", "model_name", "model_version", "features"))
     scored = predict_by_key(matched, _deployed_models(spark, root, active), ("model_name", "model_version"))
-    return scored.select("event_id", "model_version", "prediction")
+    return _once(scored).select("event_id", "model_version", "prediction")
 
 
 def shadow_scoring_agreement(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly agreement of the deployed and candidate demo models on the demo stream."""
+    """Hourly agreement of the deployed and candidate demo models on the demo stream.
+
+    Without a deployed model or a waiting candidate there is nothing to compare and no row.
+    """
     log = read_table(spark, root, "stage_log")
     store = read_table(spark, root, "model_store")
-    deployed = load_stored_model(log, store, DEMO_MODEL, reg.DEPLOYED)
-    candidate = load_stored_model(log, store, DEMO_MODEL, reg.GENERATED)
+    try:
+        deployed = load_stored_model(log, store, DEMO_MODEL, reg.DEPLOYED)
+        candidate = load_stored_model(log, store, DEMO_MODEL, reg.GENERATED)
+    except LookupError:
+        return spark.createDataFrame([], "hour timestamp, n_events bigint, n_agree bigint")
     demo = (read_table(spark, root, "streams")
             .filter((F.col("scope") == DEMO_SCOPE) & (F.col("stream") == DEMO_STREAM)).select("stream_id"))
     events = decoded_camera_events(spark, root).join(demo, "stream_id", "left_semi")
-    both = events.select(utc_hour("written_at").alias("hour"),
+    both = events.select("event_id", utc_hour("written_at").alias("hour"),
                          fixed_model_prediction("features", deployed).alias("a"),
-                         fixed_model_prediction("features", candidate).alias("b"))
+                         fixed_model_prediction("features", candidate).alias("b")).distinct()
     return both.groupBy("hour").agg(F.count(F.lit(1)).alias("n_events"),
                                     F.count(F.when(F.col("a") == F.col("b"), 1)).alias("n_agree"))
 
@@ -472,8 +489,8 @@ def scoring_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     turns into predictions. One pass over the events, then a join to a
     per-stream flag table the size of the catalog.
     """
-    events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", "payload"])
-    pattern = valid_event_pattern()
+    decodes = F.col("payload").rlike(valid_event_pattern()).alias("_ok")
+    events = _events(spark, root, "image_events", ["event_id", "stream_id", "written_at", decodes])
     deployed = reg.deployed_versions(read_table(spark, root, "stage_log")).select(
         "model_name", F.col("version").alias("model_version"))
     stored = read_table(spark, root, "model_store").select(
@@ -481,8 +498,7 @@ def scoring_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     scorable_streams = (read_table(spark, root, "streams").select("stream_id", "model_name")
                         .join(deployed, "model_name").join(stored, ["model_name", "model_version"])
                         .select("stream_id", F.lit(True).alias("_has_model")).distinct())
-    flagged = (events.withColumn("_ok", F.col("payload").rlike(pattern))
-               .join(scorable_streams, "stream_id", "left"))
+    flagged = events.join(scorable_streams, "stream_id", "left")
     return (flagged.groupBy("stream_id", utc_date("written_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(F.col("_ok"), 1)).alias("n_decoded"),

@@ -24,6 +24,7 @@ from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
 from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..functions.timeparts import utc_hour
+from ..operators.events import look_up
 from ..operators.models import predict_by_key
 from ..operators import registry as reg
 from ..sources.streams import scan_csv_files
@@ -208,7 +209,7 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
             "model_name", F.col("version").alias("model_version"))
         models = model_store().withColumnRenamed("version", "model_version")
         per_stream = (streams().filter(F.col("model_name").isNotNull()).select("stream_id", "model_name")
-                      .join(deployed, "model_name"))
+                      .join(deployed, "model_name").persist())
         needed = models.join(per_stream.select("model_name", "model_version").distinct(),
                              ["model_name", "model_version"], "left_semi")
         decoded = decode_label_img(batch, width=width).persist()
@@ -216,13 +217,15 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
             decoded.filter(F.col("issue").isNotNull()) \
                 .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            scored = predict_by_key(decoded.filter(F.col("issue").isNull()).join(per_stream, "stream_id"),
-                                    needed, ("model_name", "model_version"))
+            valid = decoded.filter(F.col("issue").isNull()).select("event_id", "stream_id", "features")
+            scored = predict_by_key(look_up(valid, per_stream, ["stream_id"]), needed,
+                                    ("model_name", "model_version"))
             scored.select("event_id", "stream_id", "model_name", "model_version",
                           F.col("prediction").cast("float").alias("prediction")) \
                 .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         finally:
             decoded.unpersist()
+            per_stream.unpersist()
 
     writer = deduped.writeStream.foreachBatch(build_and_write).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, once, every).start(), once)

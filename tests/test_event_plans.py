@@ -47,3 +47,26 @@ def test_lateness_blocks_match_single_window(spark, sf001):
 def test_runs(spark, sf001, query):
     rows = query(spark, sf001).collect()
     assert rows
+
+
+@pytest.mark.parametrize("query", [
+    plans.macro_precision_by_stream, plans.prediction_distribution_hourly, plans.score_events_as_of_deployment,
+    plans.shadow_scoring_agreement, plans.scoring_coverage_daily, plans.consumer_lag_by_group],
+    ids=lambda q: q.__name__)
+def test_no_payload_or_image_is_shuffled(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert shuffles
+    assert not [part for part in shuffles if "payload#" in part or "features#" in part]
+
+
+def test_look_up_splits_the_events_of_a_key_beyond_the_broadcast_bound(spark, monkeypatch):
+    from modelgate.operators import events as ev
+    events = spark.range(500).selectExpr("id AS event_id", "id % 3 AS stream_id")
+    table = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "stream_id long, model string")
+    small = ev.look_up(events, table, ["stream_id"])
+    monkeypatch.setattr(ev, "BROADCAST_ROWS", 2)
+    large = ev.look_up(events, table, ["stream_id"])
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert small.count() == 167 + 2 * 167
