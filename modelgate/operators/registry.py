@@ -164,28 +164,35 @@ def merge_stage_rows(state: DataFrame | None, increment: DataFrame) -> DataFrame
 
 
 class RegistryStateTable:
-    """A current-state registry table kept as Parquet snapshots under ``path``.
+    """A current-state registry table kept as numbered Parquet snapshots under ``path``.
 
-    Each merge reads the newest snapshot, merges the increment with
-    ``merge_stage_rows`` and writes the next snapshot, so a failed merge
-    leaves the previous state readable and lineage stays one merge deep.
+    Each merge reads the newest complete snapshot, merges the increment with
+    ``merge_stage_rows`` and writes the next one, so a failed merge leaves the
+    previous state readable and lineage stays one merge deep. Any process can
+    open the table again; only one at a time may merge.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.generation = 0
 
-    def _snapshot(self, generation: int) -> str:
-        return f"{self.path}/state-{generation:06d}"
+    def _newest(self, spark, marker: str = "") -> int:
+        """The highest snapshot number whose folder holds ``marker``; 0 if there is none."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/state-*{marker}")
+        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = [f.getPath().toString() for f in files.globStatus(pattern) or []]
+        return max((int(p.removesuffix(marker).rsplit("-", 1)[1]) for p in found), default=0)
+
+    def _snapshot(self, number: int) -> str:
+        return f"{self.path}/state-{number:06d}"
 
     def read(self, spark) -> DataFrame:
-        if self.generation == 0:
+        newest = self._newest(spark, "/_SUCCESS")
+        if not newest:
             return spark.createDataFrame([], "model_name string, version bigint, stage string, "
                                              "seq bigint, model_path string, changed_at timestamp")
-        return spark.read.parquet(self._snapshot(self.generation))
+        return spark.read.parquet(self._snapshot(newest))
 
     def merge(self, spark, increment: DataFrame) -> None:
-        state = self.read(spark) if self.generation else None
-        merged = merge_stage_rows(state, increment)
-        merged.write.mode("errorifexists").parquet(self._snapshot(self.generation + 1))
-        self.generation += 1
+        merged = merge_stage_rows(self.read(spark), increment)
+        # A merge that broke off leaves a folder without a marker; its number is not used again.
+        merged.write.mode("errorifexists").parquet(self._snapshot(self._newest(spark) + 1))

@@ -152,7 +152,8 @@ def start_retraining(spark: SparkSession, root: str, registry, model_name: str =
     """
     decisions_path = f"{registry.path}/decisions"
     schema = "sample_id BIGINT, dataset STRING, file_name STRING, line_no BIGINT, label BIGINT, img STRING"
-    samples = stream_table(spark, root, "digit_samples", schema)
+    # A batch is only looked at for training rows, so all waiting files cost one retraining.
+    samples = stream_table(spark, root, "digit_samples", schema, files_per_trigger=None)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         done = _read_or_empty(spark, decisions_path, "batch_id bigint")

@@ -34,15 +34,19 @@ def _is_local_file(path: str) -> bool:
     return os.path.isfile(path)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema,
+                 files_per_trigger: int | None = 64) -> DataFrame:
     """Follow a table as a file stream; each new file in it is new input.
 
     A table kept as a folder of part files is followed directly. A table
     kept as a single file (a file stream cannot point at one file) is
     followed through its parent folder with a filter on its file name.
+    Without ``files_per_trigger`` all files that wait make one micro-batch.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

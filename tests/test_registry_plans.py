@@ -38,3 +38,26 @@ def test_registry_merge_ignores_replays_and_order(spark, data_dir):
     b = RegistryStateTable(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     b.merge(spark, log)
     assert sorted(a.read(spark).collect()) == sorted(b.read(spark).collect())
+
+
+def test_state_table_reopens_after_a_broken_merge(spark, tmp_path):
+    from modelgate.operators.registry import RegistryStateTable
+    row = "'m' AS model_name, {} AS version, 'GENERATED' AS stage, {} AS seq, 'p' AS model_path, TIMESTAMP'2024-01-01' AS changed_at"
+    step = lambda version, seq: spark.sql("SELECT " + row.format(f"{version}L", f"{seq}L"))
+    path = str(tmp_path / "state")
+    assert RegistryStateTable(path).read(spark).count() == 0
+    RegistryStateTable(path).merge(spark, step(1, 1))
+    (tmp_path / "state" / "state-000002").mkdir()
+    RegistryStateTable(path).merge(spark, step(2, 2))
+    assert sorted(r.version for r in RegistryStateTable(path).read(spark).collect()) == [1, 2]
+
+
+def test_all_waiting_files_make_one_batch(spark, tmp_path):
+    from modelgate.sources.tables import stream_table
+    spark.range(70).repartition(70).write.parquet(str(tmp_path / "rows.parquet"))
+    batches = []
+    rows = stream_table(spark, str(tmp_path), "rows", "id long", files_per_trigger=None)
+    query = (rows.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [70]
