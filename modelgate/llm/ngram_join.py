@@ -9,9 +9,11 @@ signature that both share. Each set emits the signatures of its own band and of
 the next one.
 
 Sets that share a signature meet in one group under the group's least set, and
-all pairs there are checked exactly on the whole texts. Equal sets are joined
-first and take part once. Groups with many n-grams are split into blocks, and
-each pair of blocks is a task of its own.
+are checked exactly on the whole texts. Equal sets are joined first and take
+part once. Groups with many sets or n-grams are split into blocks. Each block is
+first compared in itself and with a few sets of the group that every block gets,
+which connects most copies. Then only sets outside the group's largest component
+are compared with all others, each pair of blocks as a task of its own.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ from modelgate.llm.tables import written
 from modelgate.llm.text_arrays import Words, gram_hashes, gram_positions, mix, word_pieces
 
 BLOCK_GRAMS = 4_000_000
+BLOCK_SETS = 8_000
 BROADCAST_MEMBERS = 2_000_000   # about 60 MB
 _GRAM_BITS = 48      # of an n-gram's hash; the bits above number the texts of a piece
-_FEATURES = 4096     # n-grams compared at a time
 
 
 def gram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,44 +144,70 @@ def _batch_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarr
         yield rows, *gram_sets(words, n)
 
 
-def _linked(grams: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets are similar, as a matrix. Counts shared n-grams by products of 0/1 matrices."""
-    sizes = np.array([len(g) for g in grams])
-    values = np.concatenate(grams)
-    owner = np.repeat(np.arange(len(grams)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    new = np.concatenate([[True], values[1:] != values[:-1]])
-    feature = np.cumsum(new) - 1
-    shared = np.bincount(feature)[feature] > 1
-    if not shared.any():
-        return np.eye(len(grams), dtype=bool)
-    owner = owner[shared]
-    feature = np.cumsum(np.concatenate([[0], np.diff(feature[shared]) > 0]))
-    both = np.zeros((len(grams), len(grams)), np.float32)
-    for start in range(0, feature[-1] + 1, _FEATURES):
-        lo, hi = np.searchsorted(feature, [start, start + _FEATURES])
-        has = np.zeros((len(grams), min(_FEATURES, feature[-1] + 1 - start)), np.float32)
-        has[owner[lo:hi], feature[lo:hi] - start] = 1
-        both += has @ has.T
-    union = sizes[:, None] + sizes[None, :] - both
-    return 100 * both.astype(np.float64) >= percent * union.astype(np.float64)
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first member of each member's connected component."""
-    root = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        if root[start] < 0:
-            frontier = np.array([start])
-            while len(frontier):
-                root[frontier] = start
-                frontier = np.flatnonzero(linked[frontier].any(axis=0) & (root < 0))
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of all spans, one span after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def _roots(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The first member of each member's connected component; similar sets are connected.
+
+    ``values`` are the n-grams of all sets, one set after the other. With n-grams
+    in order of how many sets have them, two similar sets share one of their
+    rarest, as many as may differ and one more. So each set is counted only
+    against those it meets there that have no component yet, and memory grows
+    with the number of n-grams, not of pairs.
+    """
+    order = np.argsort(values)
+    values = values[order]
+    times = np.diff(np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])))
+    del values
+    # N-grams of a single set come first in it and are only counted.
+    order, times = order[np.repeat(times > 1, times)], times[times > 1]
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    del order
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    pairs = np.sort((owner.astype(np.int64) << 32) | np.repeat(rank, times))
+    owner, feature = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+    del pairs
+    common = np.bincount(owner, minlength=len(sizes))
+    first = np.concatenate([[0], np.cumsum(common)])
+    rare = np.maximum(common - (percent * sizes + 99) // 100 + 1, 0)
+    listed = np.arange(len(feature)) - first[owner] < rare[owner]
+    order = np.argsort(feature[listed], kind="stable")
+    sets_of = owner[listed][order]
+    sets_from = np.searchsorted(feature[listed][order], np.arange(len(times) + 1))
+
+    root = np.full(len(sizes), -1)
+    has = np.zeros(len(times), bool)
+    left = len(sizes)
+    for start in range(len(sizes)):
+        if root[start] >= 0:
+            continue
+        root[start] = start
+        left -= 1
+        waiting = [start]
+        while waiting and left:
+            at = waiting.pop()
+            own = feature[first[at]:first[at + 1]]
+            shared = own[:rare[at]]
+            near = sets_of[_spans(sets_from[shared], sets_from[shared + 1] - sets_from[shared])]
+            near = np.unique(near[root[near] < 0])
+            if len(near):
+                has[own] = True
+                found = has[feature[_spans(first[near], common[near])]]
+                has[own] = False
+                both = np.add.reduceat(found, np.cumsum(common[near]) - common[near], dtype=np.int64)
+                near = near[100 * both >= percent * (sizes[at] + sizes[near] - both)]
+                root[near] = start
+                left -= len(near)
+                waiting.extend(near.tolist())
     return root
 
 
-def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 n: int = 5, percent: int = 80, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80,
+                 block_grams: int = BLOCK_GRAMS, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
     Returns, for each row of ``documents``, its id, ``n_shingles`` (the size of
@@ -250,43 +278,64 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                 own.append(set_keys(values, first))
             # Another text under a repeated id is not the one that was sent for.
             right = np.flatnonzero(np.concatenate(own) == keys)
-            keys, grams = keys[right], [grams[i] for i in right]
-            root = _roots(_linked(grams, percent))
+            if not len(right):
+                continue
+            keys, sizes = keys[right], np.array([len(grams[i]) for i in right])
+            values = np.concatenate([grams[i] for i in right])
+            del group, grams
+            root = _roots(values, sizes, percent)
             moved = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[root[moved]]), pa.array(keys[moved])], ["a", "b"])
 
-    def links(pairs, name):
-        """Compare the texts of all sets ``(lead, key, id, size)`` that have the same lead."""
-        blocks = pairs.groupBy("lead").agg(F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
-        placed = (pairs.join(blocks, "lead")
-                  .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .select("id", "key", "lead", F.least("block", "other").alias("low"),
-                          F.greatest("block", "other").alias("high")))
+    def links(placed, name):
+        """Compare the texts of all sets ``(id, key, lead, low, high)`` that have the same place."""
         places = written(placed.groupBy("id", "key").agg(F.collect_list(F.struct(*place)).alias("places")),
                          f"places_{name}")
         # A few million places fit every task; beyond that the texts are shuffled to meet them.
-        if pairs.count() <= BROADCAST_MEMBERS:
+        if (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_MEMBERS:
             places = F.broadcast(places)
         texts = (docs.join(places, "id")
                  .select("key", "text", F.explode("places").alias("p")).select("key", "text", "p.*"))
         return written(texts.repartition(*place).sortWithinPartitions(*place)
                        .mapInArrow(compare, "a long, b long"), f"links_{name}")
 
-    # Each set first goes to its least lead only, where most copies of a text meet. Groups whose
-    # sets are connected by then can add nothing; all others are compared whole.
+    def blocks(grams, sets):
+        return F.ceil(F.greatest(grams / block_grams, sets / block_sets)).cast("int")
+
+    # Each set first goes to its least lead only, where most copies of a text meet, and there to
+    # one block. Four sets of the group go to all its blocks and connect what is alike in them.
+    spread = F.xxhash64("key")
     least_lead = members.groupBy("key").agg(F.min("lead").alias("lead"))
-    together = Window.partitionBy("lead")
-    first = (members.join(least_lead, ["key", "lead"]).withColumn("sets", F.count("*").over(together))
-             .filter("sets > 1").drop("sets"))
-    edges = links(written(first, "first_members"), "first")
+    first = written(members.join(least_lead, ["key", "lead"]), "first_members")
+    groups = (first.groupBy("lead")
+              .agg(F.count("*").alias("sets"), blocks(F.sum("size"), F.count("*")).alias("blocks"),
+                   F.array(F.min("key"), F.max("key"), F.min_by("key", spread), F.max_by("key", spread)).alias("everywhere"))
+              .filter("sets > 1"))
+    block = F.when(F.expr("array_contains(everywhere, key)"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(spread, F.col("blocks")).cast("int")))
+    placed = first.join(groups, "lead").select("id", "key", "lead", F.explode(block).alias("low"))
+    edges = links(placed.withColumn("high", F.col("low")), "first")
+
+    # Groups whose sets are connected by then can add nothing. In all others, the sets outside the
+    # largest component are compared with every set; blocks from ``inner`` on hold those.
     joined = components(edges).withColumnRenamed("node", "key")
-    rest = (members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
-            .withColumn("least", F.min("component").over(together))
-            .withColumn("most", F.max("component").over(together))
-            .filter("least < most").select(members.columns))
-    reached = components(edges.union(links(written(rest, "other_members"), "other")))
+    rest = written(members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")),
+                   "other_members")
+    groups = (rest.groupBy("lead", "component").agg(F.count("*").alias("sets"), F.sum("size").alias("grams"))
+              .groupBy("lead").agg(F.max(F.struct("sets", "grams", "component")).alias("main"),
+                                   F.sum("sets").alias("sets"), F.sum("grams").alias("grams"))
+              .filter("sets > main.sets")
+              .select("lead", F.col("main.component").alias("main"), blocks(F.col("main.grams"), F.col("main.sets")).alias("inner"),
+                      blocks(F.col("grams") - F.col("main.grams"), F.col("sets") - F.col("main.sets")).alias("outer")))
+    last = F.col("inner") + F.col("outer") - 1
+    placed = (rest.join(groups, "lead").withColumn("is_main", F.col("component") == F.col("main"))
+              .withColumn("block", F.when(F.col("is_main"), F.pmod(spread, F.col("inner")))
+                          .otherwise(F.col("inner") + F.pmod(spread, F.col("outer"))).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.when(F.col("is_main"), F.col("inner")).otherwise(0), last)))
+              .filter("block <> other")
+              .select("id", "key", "lead", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    reached = components(edges.union(links(placed, "other")))
     classes = (distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "id", F.coalesce("component", "key").alias("component")))
     least = classes.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -5,7 +5,9 @@ All texts, pages and vectors here are made up for the tests.
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,20 @@ def test_similar_sets_match_brute_force(documents, empty):
 def test_similar_sets_in_many_blocks_are_the_same(documents):
     whole, cut = (sorted(ngram_join.similar_sets(documents, block_grams=n).collect()) for n in (10 ** 6, 200))
     assert whole == cut
+    assert whole == sorted(ngram_join.similar_sets(documents, block_sets=2).collect())
+
+
+def test_many_short_near_copies_are_compared_in_little_memory():
+    pick = np.random.default_rng(1)
+    template = np.arange(50, dtype=np.uint64)
+    sets = [np.concatenate([template, pick.integers(100, 1 << 60, 6, np.uint64)]) for _ in range(20_000)]
+    sets += [pick.integers(1 << 61, 1 << 62, 56, np.uint64) for _ in range(5)]
+    tracemalloc.start()
+    root = ngram_join._roots(np.concatenate(sets), np.full(len(sets), 56), 80)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert root.tolist() == [0] * 20_000 + list(range(20_000, 20_005))
+    assert most < 300e6
 
 
 def test_remove_repeats_matches_brute_force(documents, empty):
