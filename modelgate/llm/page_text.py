@@ -1,7 +1,7 @@
 """Main text of web pages by paths that the pages of a host agree on.
 
-Every page names the container that holds most of its running text, as a path
-of tags and classes without digits. The pages of a host vote, and each page is
+Every page names the container that holds its article with all nested parts, as
+a path of tags and classes without digits. The pages of a host vote, and each page is
 then extracted from the containers at the winning path. A page whose own best
 container is elsewhere still follows its host; one that has no such container
 uses its own.
@@ -95,16 +95,46 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
 
 def best_path(page: str) -> tuple[str | None, int]:
-    """The container with most text of its own, and how much that is."""
+    """The container of the page's article, and how much text it holds with all below it.
+
+    That is the outermost ``article``, else ``main``, with at least half of the
+    text. On pages without one it is the container at the top of the page that
+    holds nearly all text, or the whole page if text also stands beside it
+    directly. So titles and introductions outside the longest part are kept.
+    """
     amount: dict[str, int] = {}
+    direct = set()
     for path, text in blocks(page):
-        amount[path] = amount.get(path, 0) + len(text)
+        direct.add(path)
+        steps = path.split("/")
+        for depth in range(1, len(steps) + 1):
+            above = "/".join(steps[:depth])
+            amount[above] = amount.get(above, 0) + len(text)
     if not amount:
         return None, 0
-    path = max(amount, key=lambda p: (amount[p], p))
+    for tag in ("article", "main"):
+        outermost = [p for p in amount if _tag(p) == tag and all(_tag(q) != tag for q in _above(p))]
+        path = max(outermost, key=lambda p: (amount[p], p), default=None)
+        if path is not None and 2 * amount[path] >= amount[""]:
+            return path, amount[path]
+    top = max((p for p in amount if _tag(p) == "body"), key=lambda p: (amount[p], p), default="")
+    inside = [p for p in amount if p and p.rpartition("/")[0] == top]
+    path = max(inside, key=lambda p: (amount[p], p), default=top)
+    if direct & {"", top} or 10 * amount[path] < 9 * amount[""]:
+        path = top if amount[top] == amount[""] else ""
     return path, amount[path]
 
 
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
+def _above(path: str) -> Iterator[str]:
+    while path:
+        path = path.rpartition("/")[0]
+        yield path
+
+
 def text_at(page: str, path: str | None) -> str:
     """All blocks in the containers at ``path`` and below; of the page's best one if there are none."""
     found = list(blocks(page))

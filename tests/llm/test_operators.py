@@ -196,6 +196,15 @@ def test_page_text(spark):
         1: "Head\n\nOne & two lines here bold\n\nNext", 2: "", 3: "plain", 4: ""}
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div class=post"])
+def test_page_text_keeps_title_and_introduction_around_nested_sections(outer):
+    page = (f"<body><nav>menu</nav><{outer}><div class=top><h1>Head</h1></div><p>Intro</p>"
+            f"<section><p>{'long ' * 99}</p></section><section><div><p>{'more ' * 99}</p></div></section></{outer.split()[0]}>"
+            "<footer>end</footer></body>")
+    text = page_text.text_at(page, page_text.best_path(page)[0])
+    assert text.split("\n\n") == ["Head", "Intro", ("long " * 99).strip(), ("more " * 99).strip()]
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     pick = random.Random(1)
     speak = lambda sounds, n: " ".join("".join(pick.choices(sounds, k=3)) for _ in range(n))
