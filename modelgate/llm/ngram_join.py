@@ -219,6 +219,24 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     Sets are known by 64-bit fingerprints: about one false match is to be
     expected among six billion different sets.
     """
+    sets, distinct, reached = connected_sets(documents, id_col, text_col, n, percent, block_grams, block_sets)
+    classes = (distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
+               .select("key", "id", F.coalesce("component", "key").alias("component")))
+    least = classes.groupBy("component").agg(F.min("id").alias("component_id"))
+    classes = classes.join(least, "component").select("key", "component_id")
+    return (sets.withColumn("key", F.when(F.col("size") > 0, F.col("key")))
+            .join(classes, "key", "left")
+            .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+                    F.coalesce("component_id", "id").alias("component_id")))
+
+
+def connected_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80,
+                   block_grams: int = BLOCK_GRAMS, block_sets: int = BLOCK_SETS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The links of ``similar_sets`` by fingerprint.
+
+    Returns the set of each row ``(id, size, key)``, the distinct sets ``(key, id,
+    size)`` and the component of each set that is similar to another ``(node, component)``.
+    """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
 
@@ -336,11 +354,4 @@ def similar_sets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
               .filter("block <> other")
               .select("id", "key", "lead", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     reached = components(edges.union(links(placed, "other")))
-    classes = (distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
-               .select("key", "id", F.coalesce("component", "key").alias("component")))
-    least = classes.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = classes.join(least, "component").select("key", "component_id")
-    return (sets.withColumn("key", F.when(F.col("size") > 0, F.col("key")))
-            .join(classes, "key", "left")
-            .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+    return sets, distinct, reached

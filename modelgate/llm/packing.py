@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelgate.llm.grouped import sorted_groups
-from modelgate.llm.text_arrays import gram_hashes, gram_positions, word_pieces
+from modelgate.llm.ngram_join import connected_sets, gram_sets, set_keys
+from modelgate.llm.text_arrays import word_pieces
 
 SHARD_DOCUMENTS = 20_000
 _LOOK = 64
@@ -87,8 +88,8 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, id_col: str = "do
     texts have no row. Repeated rows are packed separately, a null source counts as
     a source, and other columns are ignored.
 
-    Copies are known by the smallest hash among a text's ``n``-word sequences, which
-    near copies mostly share. The bitmaps have 64 bits, so unrelated documents are
+    Copies are texts that links of similar sets of ``n``-word sequences connect, as in
+    ``ngram_join.similar_sets``. The bitmaps have 64 bits, so unrelated documents are
     kept apart now and then, but conflicting ones never meet. Documents are packed in
     shards of about ``shard_documents`` chosen by id.
     """
@@ -100,17 +101,10 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, id_col: str = "do
     def measure(batches):
         for batch in batches:
             for rows, words in word_pieces(batch["text"]):
-                hashes, counts = words.hashes(fold_case=True), words.counts
-                position, text = gram_positions(words.first, n)
-                cluster = np.zeros(len(counts), np.uint64)
-                for i in np.flatnonzero((counts > 0) & (counts < n)):
-                    cluster[i] = hashes[words.first[i]:words.first[i + 1]].sum()
-                if len(position):
-                    starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
-                    cluster[text[starts]] = np.minimum.reduceat(gram_hashes(hashes, n)[position], starts)
+                counts, cluster = words.counts, set_keys(*gram_sets(words, n))
                 own = batch.slice(rows.start, rows.stop - rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [own["id"], own["source"], pa.array(counts.astype(np.int64)), pa.array(cluster.view(np.int64))],
+                    [own["id"], own["source"], pa.array(counts.astype(np.int64)), pa.array(cluster)],
                     ["id", "source", "size", "cluster"])
 
     def pack(batches):
@@ -131,7 +125,10 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, id_col: str = "do
                 pa.array(sequence), pa.array(np.concatenate([offset, np.zeros(len(whole), np.int64)]))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "n_words", "sequence", "offset"])
 
+    _, _, copies = connected_sets(documents, id_col, text_col, n)
     sized = (docs.mapInArrow(measure, f"id {id_type}, source long, size long, cluster long").filter("size > 0")
+             .join(copies.withColumnRenamed("node", "cluster"), "cluster", "left")
+             .select("id", "source", "size", F.coalesce("component", "cluster").alias("cluster"))
              .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))))
     return (sized.repartition("shard").sortWithinPartitions("shard", "id", "size", "cluster")
             .mapInArrow(pack, f"id {id_type}, first_word long, n_words long, sequence long, offset long")

@@ -141,6 +141,19 @@ def test_packing_places_every_word_once_without_conflict(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_keeps_near_copies_of_other_sources_apart(spark):
+    pick = random.Random(2)
+    rows = []
+    for i in range(40):
+        text = [str(pick.random()) for _ in range(60)]
+        rows.append((2 * i, " ".join(text), "a"))
+        text[30] = "changed"
+        rows.append((2 * i + 1, " ".join(text), "b"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = {r.doc_id: r.sequence for r in packing.pack_documents(table, capacity=130).collect()}
+    assert len(placed) == 80 and all(placed[2 * i] != placed[2 * i + 1] for i in range(40))
+
+
 def vector_rows():
     pick = random.Random(3)
     same = [pick.gauss(0, 1) for _ in range(16)]
