@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelgate.llm import (
     binary_search, language_id, line_quality, ngram_join, packing, page_text, source_mixing, substring_dedup, url_filter,
-    vector_search)
+    vector_search, whitening)
 from modelgate.sources.tables import read_table
 
 
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     kept = substring_dedup.remove_repeats(read_table(spark, root, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 main components of every embedding, each with unit variance."""
+    white = whitening.whiten(read_table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
