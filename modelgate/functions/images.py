@@ -103,3 +103,11 @@ def pack_cells(cells) -> Column:
     """
     return F.concat_ws(" ", *[_col(c).cast("bigint").cast("string") for c in cells])
 
+
+def pack_text_cells(cells) -> Column:
+    """Join the non-null text cells with single spaces, in order.
+
+    Whole numbers print without a fraction (``255.0`` packs as ``255``), other text stays as it is.
+    """
+    whole = F.transform(_col(cells), lambda c: F.regexp_replace(c, r"^([+-]?[0-9]+)\.0*\z", "$1"))
+    return F.array_join(whole, " ")

@@ -55,19 +55,22 @@ def stage_transitions(decisions: DataFrame, current: DataFrame, last_seq: DataFr
 
 def format_score(score) -> F.Column:
     s = F.col(score) if isinstance(score, str) else score
-    return (F.when(s.isNull(), "None").when(F.isnan(s), "nan")
-            .otherwise(s.cast("string")))
+    return F.when(s.isNull() | F.isnan(s), "nan").otherwise(s.cast("string"))
 
 
 def validation_report(decisions: DataFrame) -> DataFrame:
-    """Two report rows per non-bootstrap decision: the deployed score, then the candidate's."""
+    """Two report rows per non-bootstrap decision: the deployed score, then the candidate's.
+
+    ``deployed_version`` and ``candidate_version`` name the comparison in both rows. A
+    missing score stays null and reads ``nan`` in the line.
+    """
     rows = F.array(
         F.struct(F.lit("deployed").alias("role"), F.col("deployed_version").alias("version"),
                  F.col("deployed_score").alias("score")),
         F.struct(F.lit("generated").alias("role"), F.col("version").alias("version"),
                  F.col("candidate_score").alias("score")))
     out = (decisions.filter(F.col("decision") != "bootstrap")
-           .select("model_name", F.inline(rows)))
-    return out.select("model_name", "role", "version", "score",
+           .select("model_name", "deployed_version", F.col("version").alias("candidate_version"), F.inline(rows)))
+    return out.select("model_name", "deployed_version", "candidate_version", "role", "version", "score",
                       F.concat(F.col("role"), F.lit(" model version: "), F.col("version").cast("string"),
                                F.lit(" scores: "), format_score("score")).alias("line"))

@@ -26,7 +26,7 @@ STAGE_LOG_SCHEMA = ("log_id bigint, model_name string, version bigint, seq bigin
 MODEL_STORE_SCHEMA = ("model_path string, model_name string, version bigint, classes array<bigint>, "
                       "n_features int, weights array<float>, intercepts array<float>, c_param double, "
                       "saved_at timestamp")
-REPORT_SCHEMA = ("model_name string, role string, version bigint, score double, line string, "
+REPORT_SCHEMA = ("model_name string, deployed_version bigint, candidate_version bigint, role string, version bigint, score double, line string, "
                  "evaluation string, decided_at timestamp")
 VALIDATION_LINES_SCHEMA = "artifact string, line_no bigint, written_at timestamp, line string"
 
@@ -118,10 +118,14 @@ class ModelRegistry:
             .parquet(f"{self.path}/validation_lines")
 
     def append_report(self, rows: DataFrame, evaluation: str) -> None:
-        """Append validation report rows; rows already reported for the same comparison are skipped."""
+        """Append validation report rows, both lines of a comparison in one write.
+
+        A comparison is one candidate against one deployed version under one evaluation.
+        One that is in the report already is not appended again.
+        """
         stamp = dt.datetime.now(dt.timezone.utc)
-        out = rows.select("model_name", "role", "version", "score", "line",
-                          F.lit(evaluation).alias("evaluation"), F.lit(stamp).cast("timestamp").alias("decided_at"))
-        seen = self.report().select("model_name", "role", "version", "line")
-        out.join(seen, ["model_name", "role", "version", "line"], "left_anti") \
-            .coalesce(1).write.mode("append").parquet(f"{self.path}/validation_report")
+        comparison = ["model_name", "deployed_version", "candidate_version", "evaluation"]
+        out = rows.select(*comparison[:3], "role", "version", "score", "line", F.lit(evaluation).alias("evaluation"),
+                          F.lit(stamp).cast("timestamp").alias("decided_at"))
+        out.join(self.report().select(*comparison), comparison, "left_anti") \
+            .select(*self.report().columns).coalesce(1).write.mode("append").parquet(f"{self.path}/validation_report")

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells
+from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells, pack_text_cells
 from ..operators import gate
 from ..operators.metrics import stratified_folds as assign_folds
 from ..session import run_dir
 from ..sources.archives import chunk_labels, split_of
-from ..sources.csv_files import wide_cells, write_csv
+from ..sources.csv_files import EXACT_READ, scan_wide_lines, wide_cells, write_csv
 from ..sources.tables import read_table
 from .samples import labelled_rows, parsed_samples, sql_parse
 
@@ -89,6 +89,23 @@ FROM wide_rows
 """
 
 
+def convert_wide_files(spark: SparkSession, path: str | list[str], out_path: str | None = None) -> DataFrame:
+    """Turn headerless wide CSV files into packed ``label,img`` CSV files; returns what these hold.
+
+    A line's label is its first field and ``img`` joins its non-empty pixels, so missing
+    pixels are dropped and later ones shift left. The packed files have a header and go to
+    ``out_path``, or to a fresh folder in the shared work folder; any labelled-file reader
+    takes them. Their rows come back as ``label`` (BIGINT) and ``img``, an empty text for a
+    line without pixels.
+    """
+    out = out_path or run_dir(spark, "packed_files")
+    lines = scan_wide_lines(spark, path)
+    label = F.nullif(pack_text_cells(F.array("label")), F.lit(""))
+    write_csv(lines.select(label.alias("label"), pack_text_cells("cells").alias("img")), out)
+    packed = spark.read.options(**EXACT_READ).option("header", "true").schema("label string, img string").csv(out)
+    return packed.select(F.col("label").cast("bigint").alias("label"), F.coalesce("img", F.lit("")).alias("img"))
+
+
 def load_wide_files(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows as a text label and 64 text cells, missing cells null."""
     return wide_cells(read_table(spark, root, "wide_rows"), "c0", PIXELS, keep=["row_id"])

@@ -303,21 +303,21 @@ def validation_report_rows(spark: SparkSession, root: str, registry_path: str |
     """The two report lines of every non-bootstrap holdout decision, appended to a report table.
 
     The report table lives in the registry at ``registry_path`` (or a fresh
-    one); lines already there are not appended again.
+    one); comparisons already there are not appended again.
     """
     registry = ModelRegistry(spark, registry_path or run_dir(spark, "registry"))
     rows = gate.validation_report(holdout_decisions(spark, root)).persist()
     registry.append_report(rows, "holdout")
-    return rows
+    return rows.select("model_name", "role", "version", "score", "line")
 
 
 VALIDATION_REPORT_ROWS_SQL = _HOLDOUT_DECISIONS_SQL + """
 SELECT model_name, 'deployed' AS role, deployed_version AS version, deployed_score AS score,
-       'deployed model version: ' || deployed_version || ' scores: ' || deployed_score AS line
+       'deployed model version: ' || deployed_version || ' scores: ' || coalesce(deployed_score, 'nan') AS line
 FROM decisions WHERE decision <> 'bootstrap'
 UNION ALL
 SELECT model_name, 'generated', version, candidate_score,
-       'generated model version: ' || version || ' scores: ' || candidate_score
+       'generated model version: ' || version || ' scores: ' || coalesce(candidate_score, 'nan')
 FROM decisions WHERE decision <> 'bootstrap'
 """
 

@@ -35,7 +35,8 @@ def scan_labelled_csv(spark: SparkSession, path: str | Sequence[str], label: str
     """Read headed CSV files and bind ``label``, ``features`` and ``keep`` by name.
 
     A file's header is its line that holds all these names; other columns may
-    stand anywhere between them. Returns ``*keep, label (BIGINT), img``.
+    stand anywhere between them. A file without such a line fails the query with its
+    name. Returns ``*keep, label (BIGINT), img``.
     """
     names = [*keep, label, features]
     paths = [path] if isinstance(path, str) else list(path)
@@ -49,7 +50,9 @@ def scan_labelled_csv(spark: SparkSession, path: str | Sequence[str], label: str
     width = layout.agg(F.max("_width")).first()[0] or len(names)
     schema = ", ".join(f"_c{i} string" for i in range(width))
     raw = spark.read.options(**EXACT_READ).option("mode", mode).schema(schema).csv(paths)
-    data = raw.select(F.input_file_name().alias("_file"), F.array(*raw.columns).alias("_cells")).join(layout, "_file")
+    data = raw.select(F.input_file_name().alias("_file"), F.array(*raw.columns).alias("_cells")).join(layout, "_file", "left")
+    problem = F.concat(F.lit(f"no header line with {', '.join(names)} in "), "_file")
+    data = data.filter(F.when(F.col("_width").isNull(), F.raise_error(problem).cast("boolean")).otherwise(True))
     out = data.select(*[F.element_at("_cells", F.col(f"_p{i}")).alias(n) for i, n in enumerate(names)])
     is_header = F.array(*[F.col(n).eqNullSafe(F.lit(n)) for n in names])
     return (out.filter(F.exists(is_header, lambda same: ~same))
@@ -69,6 +72,17 @@ def scan_wide_csv(spark: SparkSession, path: str, width: int | None = None) -> D
     return spark.read.options(**EXACT_READ).schema(schema).csv(path)
 
 
+def scan_wide_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headerless wide CSV of numbers as ``label`` (text, null if empty) and ``cells`` (text, nulls kept).
+
+    Every line keeps all its cells, however many the lines before it had, and a line without
+    any value is still a row. No column count is needed and the files are read once.
+    """
+    fields = F.transform(F.split("value", ",", -1), lambda c: F.nullif(F.trim(F.replace(c, F.lit('"'), F.lit(""))), F.lit("")))
+    rows = spark.read.text([path] if isinstance(path, str) else list(path)).select(fields.alias("_f"))
+    return rows.select(F.col("_f")[0].alias("label"), F.slice("_f", 2, F.greatest(F.size("_f") - 1, F.lit(0))).alias("cells"))
+
+
 def wide_cells(df: DataFrame, label: str, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``label`` as text and the pixel cells as ``array<string>`` of base-10 text, nulls kept."""
     as_text = lambda c: F.when(F.col(c).isNotNull(), F.col(c).cast("bigint").cast("string"))

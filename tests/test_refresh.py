@@ -79,3 +79,23 @@ def test_retraining_stream_skips_replayed_batches(spark, sf001):
     q = streams.start_retraining(spark, sf001, registry, every=None)
     q.awaitTermination()
     assert spark.read.parquet(f"{path}/decisions").count() == 1
+
+
+def test_every_comparison_leaves_both_report_rows(spark, tmp_path):
+    from modelgate.operators import gate
+    from modelgate.operators.registry_store import ModelRegistry
+    from modelgate.plans.quality import validation_comparisons
+    registry = ModelRegistry(spark, str(tmp_path))
+    schema = "model_name string, version long, deployed_version long, deployed_score double, candidate_score double, decision string"
+    # Two candidates in a row lose against version 1; the second one has no stored model.
+    for candidate, score in ((2, 0.1), (3, None)):
+        decisions = spark.createDataFrame([("m", candidate, 1, 0.9, score, "reject")], schema)
+        for _ in range(2):
+            registry.append_report(gate.validation_report(decisions), "holdout")
+    report = sorted((r.candidate_version, r.role, r.version, r.score) for r in registry.report().collect())
+    assert report == [(2, "deployed", 1, 0.9), (2, "generated", 2, 0.1), (3, "deployed", 1, 0.9), (3, "generated", 3, None)]
+    lines = (registry.report().withColumn("artifact", F.lit("a"))
+             .withColumn("line_no", F.col("candidate_version") * 2 + (F.col("role") == "generated").cast("int")))
+    read, skipped = validation_comparisons(lines)
+    found = {r.generated_version: (r.deployed_score, str(r.generated_score)) for r in read.collect()}
+    assert found == {2: (0.9, "0.1"), 3: (0.9, "nan")} and skipped.count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from modelgate.functions.csv_codec import ONE_FIELD, decode_label_img, decode_valid_events
 from modelgate.functions.images import image_issue, is_valid_image
 from modelgate.operators.training import train_classifier
-from modelgate.plans import refresh, scoring
+from modelgate.plans import quality, refresh, scoring
 from modelgate.sources import archives
 from modelgate.sources.csv_files import scan_labelled_csv, scan_wide_csv
 from modelgate.streaming.jobs import print_stream
@@ -45,6 +45,27 @@ def test_wide_files_keep_the_longest_row(spark, tmp_path):
     assert sorted(rows) == [("1", "2", "3", None), ("4", "5", "6", "7")]
 
 
+def test_a_labelled_file_without_the_header_fails_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"label,img\n1,{IMAGE}\n")
+    (tmp_path / "other.csv").write_text(f"digit,img\n3,{IMAGE}\n")
+    for count in (lambda df: df.collect(), lambda df: df.count()):
+        with pytest.raises(Exception, match="no header line with label, img in .*other.csv"):
+            count(scan_labelled_csv(spark, str(tmp_path)))
+
+
+def test_wide_files_become_packed_files_line_by_line(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('7,1,2\n3,1,,255,4,5\n,9\n,,\n\n2,"8",\n255.0,0.0,17.0\n7,1,2\n')
+    packed = quality.convert_wide_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    rows = sorted(((r.label, r.img) for r in packed.collect()), key=repr)
+    assert rows == sorted([(7, "1 2"), (3, "1 255 4 5"), (None, "9"), (None, ""), (None, ""), (2, "8"), (255, "0 17"), (7, "1 2")],
+                          key=repr)
+    files = list((tmp_path / "out").glob("*.csv"))
+    assert files and all(f.read_text().split("\n")[0] == "label,img" for f in files)
+    again = scan_labelled_csv(spark, str(tmp_path / "out")).select("label", F.coalesce("img", F.lit(""))).collect()
+    assert sorted(map(tuple, again), key=repr) == rows
+
+
 def test_float_archives_keep_their_values(spark, tmp_path):
     np.savez(tmp_path / "a.npz", x_train=np.full((1, 2, 2), 0.25), y_train=np.array([3]))
     rows = archives.expand_chunks(archives.read_npz_archives(spark, str(tmp_path))).collect()
