@@ -276,7 +276,7 @@ def _once(scored: DataFrame) -> DataFrame:
             .agg(F.min("prediction").alias("prediction")))
 
 
-def _stream_models(spark: SparkSession, root: str) -> DataFrame:
+def stream_models(spark: SparkSession, root: str) -> DataFrame:
     """Per camera stream: its model and that model's deployed version."""
     deployed = reg.deployed_versions(read_table(spark, root, "stage_log")).select(
         "model_name", F.col("version").alias("model_version"))
@@ -284,7 +284,7 @@ def _stream_models(spark: SparkSession, root: str) -> DataFrame:
             .select("stream_id", "model_name").join(deployed, "model_name"))
 
 
-def _deployed_models(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
+def deployed_models(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
     """Stored arrays of the ``(model_name, model_version)`` pairs in ``versions``."""
     models = read_table(spark, root, "model_store").withColumnRenamed("version", "model_version")
     return models.join(versions.select("model_name", "model_version").distinct(),
@@ -297,9 +297,9 @@ def scored_camera_events(spark: SparkSession, root: str) -> DataFrame:
     Each event is tagged with its stream's model version from the stream
     catalog and scored with ``predict_by_key``; only results are shuffled.
     """
-    per_stream = _stream_models(spark, root)
+    per_stream = stream_models(spark, root)
     events = ev.look_up(decoded_camera_events(spark, root), per_stream, ["stream_id"])
-    return _once(predict_by_key(events, _deployed_models(spark, root, per_stream), ("model_name", "model_version")))
+    return _once(predict_by_key(events, deployed_models(spark, root, per_stream), ("model_name", "model_version")))
 
 
 def macro_precision_by_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +356,7 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
     matched = (ev.look_up(ev_days, days, ["model_name", "day"])
                .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end")))
                .select("event_id", "model_name", "model_version", "features"))
-    scored = predict_by_key(matched, _deployed_models(spark, root, active), ("model_name", "model_version"))
+    scored = predict_by_key(matched, deployed_models(spark, root, active), ("model_name", "model_version"))
     return _once(scored).select("event_id", "model_version", "prediction")
 
 
@@ -429,7 +429,7 @@ r AS (SELECT *, CASE WHEN regexp_matches(decoded, '[,"\\r\\n]|^ | $')
 SELECT event_id, payload, decoded, reencoded FROM r WHERE reencoded <> payload
 """
 
-_SQL_SCORED = f"""
+SQL_SCORED = f"""
 WITH {SQL_CURRENT}, {_SQL_DECODED},
 sm AS (SELECT s.stream_id, s.model_name, d.version AS model_version
        FROM streams s JOIN deployed d USING (model_name)),
@@ -438,14 +438,14 @@ scored AS (SELECT ok.*, sm.model_name, sm.model_version, {sql_predict('ok.x')} A
            JOIN model_store m ON m.model_name = sm.model_name AND m.version = sm.model_version)
 """
 
-MACRO_PRECISION_BY_STREAM_SQL = _SQL_SCORED + f"""
+MACRO_PRECISION_BY_STREAM_SQL = SQL_SCORED + f"""
 , p AS (SELECT stream_id, CAST(label AS DOUBLE) AS label, CAST(prediction AS DOUBLE) AS prediction
         FROM scored WHERE label IS NOT NULL),
 {_sql_macro('p', 'stream_id')}
 SELECT stream_id, n AS n_events, accuracy, macro_precision FROM r
 """
 
-PREDICTION_DISTRIBUTION_HOURLY_SQL = _SQL_SCORED + """
+PREDICTION_DISTRIBUTION_HOURLY_SQL = SQL_SCORED + """
 SELECT stream_id, date_trunc('hour', written_at) AS hour, prediction, count(*) AS n_events
 FROM scored GROUP BY ALL
 """

@@ -15,7 +15,7 @@ from ..operators.registry_store import ModelRegistry
 from ..session import run_dir
 from ..sources.tables import read_table, stream_table
 from ..streaming import jobs
-from .events import DEMO_SCOPE, DEMO_STREAM
+from .events import DEMO_SCOPE, DEMO_STREAM, SQL_SCORED, deployed_models, stream_models
 from .refresh import decide_and_record, open_registry, train_and_register_model
 from .samples import DEMO_MODEL, deployed_model
 
@@ -136,6 +136,37 @@ def score_stream_with_deployed(spark: SparkSession, root: str, registry_path: st
         "event_id", "stream_id", "model_name", "model_version", "prediction")
 
 
+def publish_predictions_to_followers(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Predictions of the deployed models, as another job receives them that follows the output stream.
+
+    ``base`` holds the output stream, both jobs' checkpoints and what the follower received.
+    A later run with the same folder publishes and receives only what is new.
+    """
+    base = base or run_dir(spark, "publish")
+    per_stream = stream_models(spark, root)
+    jobs.publish_predictions(_follow(spark, root, "image_events"), per_stream, deployed_models(spark, root, per_stream),
+                             f"{base}/predictions", f"{base}/checkpoints/scorer")
+    published = jobs.open_stream(spark, f"{base}/predictions", "event_id bigint, value string")
+    jobs.write_stream(published, f"{base}/received", f"{base}/checkpoints/follower", "follower")
+    return jobs.read_stream_table(spark, f"{base}/received")
+
+
+PUBLISH_PREDICTIONS_TO_FOLLOWERS_SQL = SQL_SCORED + """
+SELECT event_id, CAST(CAST(prediction AS FLOAT) AS VARCHAR) AS value FROM scored
+"""
+
+
+def relay_files_to_console(spark: SparkSession, files: str, schema: str) -> DataFrame:
+    """Lines that the console shows when CSV files go through two streams, once all rows have arrived.
+
+    The three jobs run side by side; the last one starts first.
+    """
+    base = run_dir(spark, "console_chain")
+    chain = jobs.console_chain(spark, files, schema, base, f"{base}/lines")
+    jobs.drain_chain({job: chain[job]() for job in ("print", "relay", "ingest")})
+    return jobs.read_stream_table(spark, f"{base}/lines")
+
+
 DECISIONS_SCHEMA = ("batch_id bigint, model_name string, version bigint, deployed_version bigint, "
                     "deployed_score double, candidate_score double, decision string")
 

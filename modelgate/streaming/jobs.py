@@ -7,8 +7,8 @@ checkpoint folder, which holds the group's position. (A deployment with a
 message broker swaps the file source and sink for ``format("kafka")``; the
 transformations stay the same.)
 
-Outputs that a replayed micro-batch could write twice go through
-``foreachBatch`` into a folder per batch id, written with overwrite, so a
+Outputs that other jobs follow are written by the file sink itself. Other outputs
+that a replayed micro-batch could write twice go through ``foreachBatch`` into a folder per batch id, written with overwrite, so a
 restart after a failure replaces the batch instead of adding to it.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
+from ..functions.csv_codec import ONE_FIELD, decode_label_img, decode_valid_events, encode_label_img
 from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..functions.timeparts import utc_hour
@@ -51,6 +51,12 @@ def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def create_stream(spark: SparkSession, path: str) -> None:
+    """Make an empty stream folder, so that followers can start before the first event; keeps an existing one."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def open_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """Follow a stream folder from its first committed file."""
     return spark.readStream.schema(schema).parquet(path)
@@ -67,7 +73,7 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, group: str | None =
 
 
 def ingest_files(spark: SparkSession, csv_dir: str, schema: str, out: str, checkpoint: str,
-                 keep: Sequence[str] = (), once: bool = True) -> StreamingQuery:
+                 keep: Sequence[str] = (), once: bool = True, every: str | None = None) -> StreamingQuery:
     """Publish every row of headerless ``label,img`` CSV files as one CSV event.
 
     The files are read with the declared schema and fail the query on a
@@ -77,7 +83,7 @@ def ingest_files(spark: SparkSession, csv_dir: str, schema: str, out: str, check
     """
     rows = scan_csv_files(spark, csv_dir, schema)
     events = rows.select(*keep, encode_label_img("label", "img").alias("value"))
-    return write_stream(events, out, checkpoint, once=once)
+    return write_stream(events, out, checkpoint, once=once, every=every)
 
 
 def relay_stream(events: DataFrame, out: str, checkpoint: str, group: str,
@@ -94,23 +100,54 @@ def relay_stream(events: DataFrame, out: str, checkpoint: str, group: str,
 
 
 def print_stream(events: DataFrame, checkpoint: str, lines_out: str | None = None,
-                 group: str = "printer", once: bool = True) -> StreamingQuery:
+                 group: str = "printer", once: bool = True, every: str | None = None) -> StreamingQuery:
     """Print each arriving payload as one full line.
 
     Without ``lines_out`` every line goes to standard output, a partition at a time; with
     it, the printed lines are kept as a table instead, which is how the
-    output is checked.
+    output is checked. Lines name their stream if the events do.
     """
-    lines = events.select("stream_id", F.col("payload").alias("line"))
+    lines = events.select(*[c for c in events.columns if c == "stream_id"], F.col("payload").alias("line"))
     if lines_out is not None:
-        return write_stream(lines, lines_out, checkpoint, group, once=once)
+        return write_stream(lines, lines_out, checkpoint, group, once=once, every=every)
 
     def print_lines(batch: DataFrame, batch_id: int) -> None:
         for row in batch.select("line").toLocalIterator():
             print(row.line)
 
     writer = lines.writeStream.foreachBatch(print_lines).option("checkpointLocation", checkpoint).queryName(group)
-    return _finish(_trigger(writer, once, None).start(), once)
+    return _finish(_trigger(writer, once, every).start(), once)
+
+
+def console_chain(spark: SparkSession, files: str, schema: str, base: str, lines_out: str | None = None,
+                  every: str = "0 seconds") -> dict[str, Callable[[], StreamingQuery]]:
+    """Three jobs from CSV files to the console, as functions that start each one.
+
+    ``ingest`` publishes every row of the headerless ``label,img`` files to an input stream,
+    ``relay`` copies that to an output stream as reader group ``group1``, and ``print`` shows
+    every event there as ``group2``. They share nothing but the two streams below ``base``,
+    so they may start in any order, run side by side, and stop and start again on their own:
+    each continues from its checkpoint. ``lines_out`` keeps the printed lines as a table.
+    """
+    value = "value string"
+    for stream in ("input", "output"):
+        create_stream(spark, f"{base}/{stream}")
+    return {
+        "ingest": lambda: ingest_files(spark, files, schema, f"{base}/input", f"{base}/checkpoints/ingest",
+                                       once=False, every=every),
+        "relay": lambda: write_stream(open_stream(spark, f"{base}/input", value), f"{base}/output",
+                                      f"{base}/checkpoints/relay", "group1", once=False, every=every),
+        "print": lambda: print_stream(open_stream(spark, f"{base}/output", value).withColumnRenamed("value", "payload"),
+                                      f"{base}/checkpoints/print", lines_out, "group2", once=False, every=every),
+    }
+
+
+def drain_chain(running: dict[str, StreamingQuery]) -> None:
+    """Wait until all rows present in the files have passed every job of a ``console_chain``, then stop the jobs."""
+    for job in ("ingest", "relay", "print"):
+        running[job].processAllAvailable()
+    for query in running.values():
+        query.stop()
 
 
 def dedupe_stream(events: DataFrame, out: str, checkpoint: str, key: str = "event_id",
@@ -229,3 +266,32 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
 
     writer = deduped.writeStream.foreachBatch(build_and_write).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, once, every).start(), once)
+
+
+def publish_predictions(events: DataFrame, stream_models: DataFrame, models: DataFrame, out: str, checkpoint: str,
+                        watermark: tuple[str, str] | None = None, width: int = IMAGE_WIDTH) -> StreamingQuery:
+    """Append one prediction per event to the output stream ``out``, which other jobs can follow.
+
+    ``stream_models`` names the model of each stream (``stream_id, model_name, model_version``)
+    and ``models`` holds the stored ones. Events that don't decode or have no stored model
+    are left out. The published rows are ``event_id`` and ``value``, a CSV event of one field
+    (``7.0``).
+
+    The whole job is one streaming plan that ends in Spark's file sink. A batch that stops
+    halfway leaves files that no follower sees, and one that is repeated after its commit
+    is skipped, so followers get every prediction once. Ids of scored events stay in the state
+    store, which catches repeated deliveries in later batches (those within ``watermark``,
+    if given). Images never leave the tasks that read them.
+
+    A run takes what has arrived and ends. Call it again, for example every minute, to go
+    on from the checkpoint with the versions deployed then.
+    """
+    if watermark:
+        events = events.withWatermark(*watermark)
+    kept = ["event_id", *([watermark[0]] if watermark else [])]
+    valid = decode_valid_events(events.select(*kept, "stream_id", "payload"), width=width).drop("payload", "label")
+    tagged = look_up(valid, stream_models, ["stream_id"]).select(*kept, "model_name", "model_version", "features")
+    scored = predict_by_key(tagged, models, ("model_name", "model_version"))
+    values = scored.select(*kept, F.col("prediction").cast("float").cast("string").alias("value"))
+    once = values.dropDuplicatesWithinWatermark(["event_id"]) if watermark else values.dropDuplicates(["event_id"])
+    return write_stream(once.select("event_id", "value"), out, checkpoint)
