@@ -28,6 +28,8 @@ MODEL_STORE_SCHEMA = ("model_path string, model_name string, version bigint, cla
                       "saved_at timestamp")
 REPORT_SCHEMA = ("model_name string, deployed_version bigint, candidate_version bigint, role string, version bigint, score double, line string, "
                  "evaluation string, decided_at timestamp")
+RUNS_SCHEMA = "run_id string, model_name string, version bigint"
+RETRAINED_SCHEMA = "run_id string, model_name string, version bigint, n_rows bigint, classes array<bigint>, model_path string"
 VALIDATION_LINES_SCHEMA = "artifact string, line_no bigint, written_at timestamp, line string"
 
 
@@ -79,6 +81,14 @@ class ModelRegistry:
             return appended
         return self.base_model_store.select(*cols).unionByName(appended)
 
+    def appended_models(self) -> DataFrame:
+        """The models that were stored in this registry, without those of its base."""
+        return self._appended("model_store", MODEL_STORE_SCHEMA)
+
+    def retrained(self, run_id: str) -> DataFrame:
+        """What a run fitted: ``model_name, version, n_rows, classes, model_path``; no rows until all is stored."""
+        return self._appended("retrained", RETRAINED_SCHEMA).filter(F.col("run_id") == run_id).drop("run_id")
+
     def report(self) -> DataFrame:
         return self._appended("validation_report", REPORT_SCHEMA)
 
@@ -102,14 +112,56 @@ class ModelRegistry:
 
     def append_model(self, model: LinearModel, model_name: str, version: int, model_path: str,
                      c_param: float, saved_at: dt.datetime) -> None:
-        row = [(model_path, model_name, int(version), [int(c) for c in model.classes], model.n_features,
-                [float(w) for w in model.weights.reshape(-1)], [float(b) for b in model.intercepts],
-                float(c_param), saved_at)]
-        self.spark.createDataFrame(row, MODEL_STORE_SCHEMA).write.mode("append").parquet(
-            f"{self.path}/model_store")
+        self.append_models([(model, model_name, version, model_path)], c_param, saved_at)
+
+    def append_models(self, models: list[tuple[LinearModel, str, int, str]], c_param: float,
+                      saved_at: dt.datetime) -> None:
+        """Store ``(model, model_name, version, model_path)`` entries in one write."""
+        rows = [(path, name, int(version), [int(c) for c in model.classes], model.n_features,
+                 [float(w) for w in model.weights.reshape(-1)], [float(b) for b in model.intercepts], float(c_param), saved_at)
+                for model, name, version, path in models]
+        self.spark.createDataFrame(rows, MODEL_STORE_SCHEMA).write.mode("append").parquet(f"{self.path}/model_store")
+
+    def claim_versions(self, run_id: str, model_names: list[str]) -> dict[str, int]:
+        """The version that run ``run_id`` registers of each model: the next free one.
+
+        The claim is kept, so a run that is repeated after a stop gets the versions it had.
+        """
+        claimed = self._appended("runs", RUNS_SCHEMA)
+        held = {r["model_name"]: r["version"] for r in claimed.filter(F.col("run_id") == run_id).collect()}
+        new = sorted(set(model_names) - set(held))
+        if new:
+            names = self.spark.createDataFrame([(n,) for n in new], "model_name string")
+            taken = self.stage_log().select("model_name", "version").unionByName(claimed.select("model_name", "version"))
+            last = {r["model_name"]: r["version"] for r in taken.join(F.broadcast(names), "model_name")
+                    .groupBy("model_name").agg(F.max("version").alias("version")).collect()}
+            held |= {n: int(last.get(n) or 0) + 1 for n in new}
+            self.spark.createDataFrame([(run_id, n, held[n]) for n in new], RUNS_SCHEMA).coalesce(1) \
+                .write.mode("append").parquet(f"{self.path}/runs")
+        return {n: held[n] for n in model_names}
+
+    def append_retrained(self, run_id: str, rows: list[tuple]) -> None:
+        self.spark.createDataFrame([(run_id, *r) for r in rows], RETRAINED_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/retrained")
+
+    def register_generated(self, versions: DataFrame, changed_at: dt.datetime) -> None:
+        """Log ``model_name, version, model_path`` rows as GENERATED in one write; those logged before are skipped."""
+        log = self.stage_log()
+        last = log.groupBy("model_name").agg(F.max("seq").alias("last_seq"))
+        new = versions.join(log.select("model_name", "version").distinct(), ["model_name", "version"], "left_anti")
+        self.append_stage_rows(new.join(last, "model_name", "left").select(
+            "model_name", "version", (F.coalesce("last_seq", F.lit(0)) + 1).alias("seq"), F.lit("GENERATED").alias("stage"),
+            "model_path"), changed_at)
 
     def append_validation_lines(self, artifact: str, lines: list[str]) -> None:
-        """Append ``lines`` to ``artifact`` in the validation log, numbering on from its last line."""
+        """Append ``lines`` to ``artifact`` in the validation log, numbering on from its last line.
+
+        Lines that this registry appended there before are not appended again.
+        """
+        before = self._appended("validation_lines", VALIDATION_LINES_SCHEMA).filter(
+            (F.col("artifact") == artifact) & F.col("line").isin(lines))
+        if before.select("line").distinct().count() == len(set(lines)):
+            return
         last = (self.validation_lines().filter(F.col("artifact") == artifact)
                 .agg(F.max("line_no")).first()[0] or 0)
         stamp = dt.datetime.now(dt.timezone.utc)

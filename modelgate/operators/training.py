@@ -13,12 +13,14 @@ stored with the model, and predictions map back to labels.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import Interaction, OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +83,65 @@ def train_classifier(df: DataFrame, label: str = "label", features: str = "featu
             data.unpersist()
 
 
+# Models fitted together. Optimiser and tasks hold a weight per model, feature and class: 5 MB
+# for 1,000 models of 10 classes and 64 pixels. More models take more fits.
+MODELS_PER_FIT = 1000
+# Value of the feature that carries a model's intercept. Its weight is so small that the
+# penalty on it vanishes.
+_INTERCEPT_UNIT = 1e6
+# Sparse rows of a joint fit cost more a pass than dense ones of a single model.
+_ROWS_PER_JOINT_PARTITION = 20_000
+
+
+def train_by_key(df: DataFrame, key: str = "model_name", label: str = "label", features: str = "features",
+                 C: float = 0.01, max_iter: int = 1000, tol: float = 1e-7) -> Iterator[tuple[LinearModel, int]]:
+    """Fit a model per ``key`` with the objective of ``train_classifier``, all in the same passes.
+
+    Yields each model (named by its key) with its number of rows, by key. Keys with fewer than two
+    labels are skipped. All ``features`` have one length.
+
+    Each key has its own block of features in one sparse MLlib fit, so the sum of losses and
+    penalties falls apart into one objective per key. Every optimiser step is one job for all keys,
+    and rows are spread over the cluster however many of them one key has.
+    """
+    data = df.select(F.col(key).cast("string").alias("key"), F.col(label).cast("bigint").alias("label"),
+                     F.col(features).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = {}
+        for r in data.groupBy("key", "label").count().collect():
+            rows.setdefault(r["key"], {})[r["label"]] = r["count"]
+        keys = sorted(k for k, labels in rows.items() if k is not None and len(labels) > 1)
+        for start in range(0, len(keys), MODELS_PER_FIT):
+            group = keys[start:start + MODELS_PER_FIT]
+            yield from _fit_together(data, group, [rows[k] for k in group], C, max_iter, tol)
+    finally:
+        data.unpersist()
+
+
+def _fit_together(data: DataFrame, keys: list, rows: list[dict], C: float, max_iter: int, tol: float):
+    n = sum(sum(labels.values()) for labels in rows)
+    classes = sorted({c for labels in rows for c in labels})
+    width = data.select(F.size("features")).first()[0] + 1
+    place = data.sparkSession.createDataFrame([(k, float(i)) for i, k in enumerate(keys)], "key string, place double")
+    numeric = {"ml_attr": {"attrs": {"numeric": [{"idx": i} for i in range(width)]}, "num_attrs": width}}
+    vectors = data.join(F.broadcast(place), "key").select(
+        "place", (F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1).cast("double").alias("label_idx"),
+        array_to_vector(F.concat("features", F.array(F.lit(_INTERCEPT_UNIT)))).alias("vec", metadata=numeric))
+    block = OneHotEncoder(inputCol="place", outputCol="block", dropLast=False).fit(place)
+    blocks = Interaction(inputCols=["block", "vec"], outputCol="blocks").transform(block.transform(vectors))
+    lr = LogisticRegression(featuresCol="blocks", labelCol="label_idx", family="multinomial", elasticNetParam=1.0,
+                            regParam=1.0 / (C * n), standardization=False, maxIter=max_iter, tol=tol)
+    parts = math.ceil(n / _ROWS_PER_JOINT_PARTITION)
+    fit = lr.fit(blocks.select("label_idx", "blocks").repartition(parts))
+    if fit.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"training did not converge within {max_iter} iterations")
+    weights = fit.coefficientMatrix.toArray().reshape(len(classes), len(keys), width)
+    for i, (k, labels) in enumerate(zip(keys, rows)):
+        own = [c for c, name in enumerate(classes) if name in labels]
+        intercepts = fit.interceptVector.toArray()[own] + weights[own, i, -1] * _INTERCEPT_UNIT
+        yield LinearModel(tuple(sorted(labels)), weights[own, i, :-1], intercepts, model_name=k), sum(labels.values())
+
+
 def accuracy(df: DataFrame, model: LinearModel, label: str = "label", features: str = "features") -> float:
     """Share of rows whose prediction equals the label."""
     row = (df.select((fixed_model_prediction(features, model) == F.col(label)).cast("double").alias("ok"))

@@ -16,17 +16,21 @@ stage changes of the decision in one write. Two validations exist:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.csv_codec import decode_valid_events
 from ..functions.images import image_issue
+from ..functions.linear import LinearModel
+from ..operators import events as ev
 from ..operators import gate
 from ..operators import registry as reg
 from ..operators.metrics import macro_precision, stratified_folds
 from ..operators.models import confusion_by_model, model_versions
 from ..operators.registry_store import ModelRegistry
-from ..operators.training import accuracy, cross_validate as fit_folds, train_classifier
+from ..operators.training import accuracy, cross_validate as fit_folds, train_by_key, train_classifier
 from ..sources.tables import read_table
 from .samples import DEMO_MODEL, labelled_rows, parsed_samples
 from .scoring import holdout_decisions, open_registry
@@ -53,34 +57,35 @@ def _now() -> dt.datetime:
 
 
 def train_and_register_model(spark: SparkSession, root: str, registry: ModelRegistry,
-                             model_name: str = DEMO_MODEL, C: float = 0.01) -> dict:
+                             model_name: str = DEMO_MODEL, C: float = 0.01, run_id: str | None = None) -> dict:
     """Fit on the valid training samples, save, and register the next version as GENERATED.
 
     Training rows with a null label or an invalid image go to the
-    registry's quarantine folder with their reason.
+    registry's quarantine folder with their reason. A repeated ``run_id`` keeps its version and
+    skips the steps that were done before it stopped.
     """
-    samples = parsed_samples(spark, root).filter(F.col("dataset") == "train")
-    bad = (samples.withColumn("reason", image_issue("label", "img")).filter(F.col("reason") != "ok")
-           .select("sample_id", "file_name", "line_no", "label", "img", "reason"))
-    bad.write.mode("append").parquet(f"{registry.path}/quarantine/training_rows")
+    run_id = run_id or uuid.uuid4().hex
+    version = registry.claim_versions(run_id, [model_name])[model_name]
     train = labelled_rows(spark, root, "train")
-    fit = train_classifier(train, C=C)
-    last = (registry.stage_log().filter(F.col("model_name") == model_name)
-            .agg(F.max("version")).first()[0])
-    version = int(last or 0) + 1
-    saved_at = _now()
-    model_path = f"{registry.path}/models/{model_name}/{version:06d}-{saved_at:%Y%m%d%H%M%S}"
-    fit.mllib_model.write().save(model_path)
-    registry.append_model(fit.model, model_name, version, model_path, C, saved_at)
-    last_seq = (registry.stage_log().filter(F.col("model_name") == model_name)
-                .agg(F.max("seq")).first()[0] or 0)
-    registry.append_stage_rows(spark.createDataFrame(
-        [(model_name, version, int(last_seq) + 1, reg.GENERATED, model_path)],
-        "model_name string, version bigint, seq bigint, stage string, model_path string"), saved_at)
-    test_accuracy = accuracy(labelled_rows(spark, root, "test"), fit.model)
+    own = (F.col("model_name") == model_name) & (F.col("version") == version)
+    if registry.model_store().filter(own).isEmpty():
+        samples = parsed_samples(spark, root).filter(F.col("dataset") == "train")
+        bad = (samples.withColumn("reason", image_issue("label", "img")).filter(F.col("reason") != "ok")
+               .select("sample_id", "file_name", "line_no", "label", "img", "reason"))
+        bad.write.mode("append").parquet(f"{registry.path}/quarantine/training_rows")
+        fit = train_classifier(train, C=C)
+        saved_at = _now()
+        model_path = f"{registry.path}/models/{model_name}/{version:06d}-{saved_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        fit.mllib_model.write().save(model_path)
+        registry.append_model(fit.model, model_name, version, model_path, C, saved_at)
+        model, n_rows = fit.model, fit.n_rows
+    else:
+        model, n_rows = LinearModel.from_row(registry.model_store().filter(own).first()), train.count()
+    registry.register_generated(registry.model_store().filter(own).select("model_name", "version", "model_path"), _now())
+    model_path = registry.model_store().filter(own).first()["model_path"]
+    test_accuracy = accuracy(labelled_rows(spark, root, "test"), model)
     return {"model_name": model_name, "version": version, "model_path": model_path,
-            "n_rows": fit.n_rows, "classes": list(fit.model.classes), "test_accuracy": test_accuracy,
-            "model": fit.model}
+            "n_rows": n_rows, "classes": list(model.classes), "test_accuracy": test_accuracy, "model": model}
 
 
 def train_and_register(spark: SparkSession, root: str, model_name: str = DEMO_MODEL,
@@ -106,8 +111,12 @@ def _score_refit(spark, root, c_params: dict, fold: int = 0) -> dict:
 
 def decide_and_record(spark: SparkSession, root: str, registry: ModelRegistry, model_name: str,
                       candidate: int, evaluation: str = "holdout", margin: float = 0.5) -> dict:
-    """Validate ``candidate`` against the deployed version, append the report and stage rows."""
-    log = registry.stage_log()
+    """Validate ``candidate`` against the deployed version, append the report and stage rows.
+
+    The deployed version is the one at the candidate's registration, so a decision that was
+    recorded before a stop comes out the same and is not recorded twice.
+    """
+    log = registry.log_at_registration()
     store = registry.model_store()
     deployed = (model_versions(log.filter(F.col("model_name") == model_name), reg.DEPLOYED)
                 .first())
@@ -158,14 +167,58 @@ def record_decisions(registry: ModelRegistry, decisions: DataFrame, evaluation:
 
 def refresh_model(spark: SparkSession, root: str, model_name: str = DEMO_MODEL, C: float = 0.01,
                   margin: float = 0.5, evaluation: str = "holdout",
-                  registry_path: str | None = None) -> DataFrame:
-    """Train, register, validate and promote one model; one decision row."""
+                  registry_path: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Train, register, validate and promote one model; one decision row.
+
+    After a stop, call it again with the same ``registry_path`` and ``run_id``: the run goes on
+    with the version it had.
+    """
     registry = open_registry(spark, root, registry_path)
-    trained = train_and_register_model(spark, root, registry, model_name, C)
+    trained = train_and_register_model(spark, root, registry, model_name, C, run_id)
     d = decide_and_record(spark, root, registry, model_name, trained["version"], evaluation, margin)
     return spark.createDataFrame([tuple(d[c] for c in gate.DECISION_COLUMNS)], DECISION_SCHEMA)
 
 
+def labelled_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct camera events with a whole-number label, of streams with a model: ``model_name, label, features``."""
+    streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()).select("stream_id", "model_name")
+    events = ev.distinct_events(read_table(spark, root, "image_events"), ["event_id", "stream_id", "payload"])
+    labelled = decode_valid_events(events).filter(F.col("label") == F.floor("label")).drop("payload")
+    return (ev.look_up(labelled, streams, ["stream_id"])
+            .select("model_name", F.col("label").cast("bigint").alias("label"), "features"))
+
+
+def retrain_models_from_streams(spark: SparkSession, root: str, C: float = 0.01, margin: float = 0.5,
+                                registry_path: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Retrain every model on the labelled events of its own streams, then judge each new version.
+
+    All models are fitted in the same passes, registered in one write and compared with
+    their deployed versions in one pass over the test rows. Returns a row per fitted model:
+    ``model_name, version, n_rows, classes, deployed_version, deployed_score, candidate_score,
+    decision``. A repeated ``run_id`` keeps its versions and does only what is left.
+    """
+    registry = open_registry(spark, root, registry_path)
+    run_id = run_id or uuid.uuid4().hex
+    if registry.retrained(run_id).isEmpty():
+        fitted = list(train_by_key(labelled_events(spark, root), C=C))
+        versions = registry.claim_versions(run_id, [m.model_name for m, _ in fitted])
+        # Models fitted together are rows of one table; the path names table and row.
+        models = [(m, m.model_name, versions[m.model_name], f"{registry.path}/model_store#{m.model_name}/{versions[m.model_name]}")
+                  for m, _ in fitted]
+        held = {(r["model_name"], r["version"]) for r in
+                registry.appended_models().select("model_name", "version").toLocalIterator()}
+        registry.append_models([m for m in models if m[1:3] not in held], C, _now())
+        registry.append_retrained(run_id, [(name, version, n, [int(c) for c in m.classes], path)
+                                           for (m, name, version, path), (_, n) in zip(models, fitted)])
+    fitted = registry.retrained(run_id)
+    registry.register_generated(fitted.select("model_name", "version", "model_path"), _now())
+    decisions = holdout_decisions(spark, root, margin, registry).join(
+        fitted.select("model_name", "version"), ["model_name", "version"], "left_semi").persist()
+    record_decisions(registry, decisions, "holdout")
+    return (fitted.drop("model_path").join(decisions, ["model_name", "version"])
+            .select("model_name", "version", "n_rows", "classes", *gate.DECISION_COLUMNS[2:]))
+
+
 def validate_and_promote_holdout(spark: SparkSession, root: str, margin: float = 0.5,
                                  registry_path: str | None = None) -> DataFrame:
     """Gate every model's newest candidate on the stored weights, and record the outcomes."""

@@ -192,7 +192,8 @@ def start_retraining(spark: SparkSession, root: str, registry, model_name: str =
             return
         if not batch.filter(F.col("dataset") == "train").limit(1).count():
             return
-        trained = train_and_register_model(spark, root, registry, model_name, C)
+        # A batch that runs again after a stop goes on with the version it had.
+        trained = train_and_register_model(spark, root, registry, model_name, C, f"batch-{batch_id}-{model_name}")
         d = decide_and_record(spark, root, registry, model_name, trained["version"], "holdout")
         spark.createDataFrame([(batch_id, d["model_name"], d["version"], d["deployed_version"],
                                 d["deployed_score"], d["candidate_score"], d["decision"])],
