@@ -20,7 +20,7 @@ from ..session import run_dir
 from ..sources.tables import read_table
 from .registry import CAMERA_SCHEMA, RELAY_SCHEMA
 from .samples import DEMO_MODEL, SQL_CURRENT, VALID_IMAGE_RE, sql_parse, sql_predict
-from .scoring import _sql_macro
+from .scoring import sql_macro
 
 DEMO_SCOPE, DEMO_STREAM = "demo-scope", "input-stream"
 
@@ -393,7 +393,7 @@ def _sql_unquote(x: str) -> str:
 _TWO = TWO_FIELDS.replace("'", "''").replace("*+", "*")
 _FIRST = f"^({FIELD})".replace("'", "''").replace("*+", "*")
 
-_SQL_DECODED = f"""
+SQL_DECODED = f"""
 raw AS (SELECT DISTINCT * FROM image_events),
 f AS (SELECT *, regexp_full_match(payload, '{_TWO}') AS two,
              regexp_extract(payload, '{_FIRST}', 1) AS f1,
@@ -413,7 +413,7 @@ ok AS (SELECT event_id, stream_id, written_at,
 """
 
 PAYLOAD_QUARANTINE_SQL = f"""
-WITH {_SQL_DECODED}
+WITH {SQL_DECODED}
 SELECT event_id, stream_id, reason, payload FROM d WHERE reason IS NOT NULL
 """
 
@@ -430,7 +430,7 @@ SELECT event_id, payload, decoded, reencoded FROM r WHERE reencoded <> payload
 """
 
 SQL_SCORED = f"""
-WITH {SQL_CURRENT}, {_SQL_DECODED},
+WITH {SQL_CURRENT}, {SQL_DECODED},
 sm AS (SELECT s.stream_id, s.model_name, d.version AS model_version
        FROM streams s JOIN deployed d USING (model_name)),
 scored AS (SELECT ok.*, sm.model_name, sm.model_version, {sql_predict('ok.x')} AS prediction
@@ -441,7 +441,7 @@ scored AS (SELECT ok.*, sm.model_name, sm.model_version, {sql_predict('ok.x')} A
 MACRO_PRECISION_BY_STREAM_SQL = SQL_SCORED + f"""
 , p AS (SELECT stream_id, CAST(label AS DOUBLE) AS label, CAST(prediction AS DOUBLE) AS prediction
         FROM scored WHERE label IS NOT NULL),
-{_sql_macro('p', 'stream_id')}
+{sql_macro('p', 'stream_id')}
 SELECT stream_id, n AS n_events, accuracy, macro_precision FROM r
 """
 
@@ -451,7 +451,7 @@ FROM scored GROUP BY ALL
 """
 
 SHADOW_SCORING_AGREEMENT_SQL = f"""
-WITH {SQL_CURRENT}, {_SQL_DECODED},
+WITH {SQL_CURRENT}, {SQL_DECODED},
 md AS (SELECT s.* FROM model_store s JOIN deployed d USING (model_name, version)
        WHERE model_name = '{DEMO_MODEL}'),
 mg AS (SELECT s.* FROM model_store s JOIN generated g USING (model_name, version)
@@ -464,7 +464,7 @@ SELECT hour, count(*) AS n_events, count(*) FILTER (WHERE a = b) AS n_agree FROM
 """
 
 SCORE_EVENTS_AS_OF_DEPLOYMENT_SQL = f"""
-WITH {_SQL_DECODED},
+WITH {SQL_DECODED},
 log AS (SELECT DISTINCT * FROM stage_log),
 iv AS (SELECT d.model_name, d.version, d.changed_at AS t0,
               (SELECT arg_min(o.changed_at, o.seq) FROM log o
@@ -507,7 +507,7 @@ def scoring_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 SCORING_COVERAGE_DAILY_SQL = f"""
-WITH {SQL_CURRENT}, {_SQL_DECODED},
+WITH {SQL_CURRENT}, {SQL_DECODED},
 sc AS (SELECT DISTINCT s.stream_id FROM streams s JOIN deployed d USING (model_name)
        JOIN model_store m ON m.model_name = d.model_name AND m.version = d.version)
 SELECT d.stream_id, CAST(d.written_at AS DATE) AS day, count(*) AS n_events,

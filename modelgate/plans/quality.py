@@ -8,7 +8,7 @@ validation log is parsed back into comparisons for auditing the gate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.images import DECIMAL, IMAGE_WIDTH, image_issue, pack_cells, pack_text_cells
@@ -297,7 +297,7 @@ def parse_validation_log(spark: SparkSession, root: str, skipped_path: str | Non
                               "generated_version", "generated_score")
 
 
-_COMPARISONS_SQL = f"""
+SQL_COMPARISONS = f"""
 p AS (SELECT artifact, line_no, regexp_extract(line, '{LINE_RE}', 1) AS role,
              CAST(regexp_extract(line, '{LINE_RE}', 2) AS BIGINT) AS version,
              CAST(regexp_extract(line, '{LINE_RE}', 3) AS DOUBLE) AS score
@@ -309,21 +309,24 @@ c AS (SELECT d.artifact, d.line_no, d.version AS deployed_version, d.score AS de
 """
 
 PARSE_VALIDATION_LOG_SQL = f"""
-WITH {_COMPARISONS_SQL}
+WITH {SQL_COMPARISONS}
 SELECT * FROM c
 """
 
 
+def comparison_model() -> Column:
+    """Name of the model that a comparison's ``artifact`` belongs to."""
+    return F.concat(F.regexp_extract("artifact", r"^/srv/projects/([^/]+)/validate_result$", 1), F.lit(".logistic-regression"))
+
+
 def gate_replay_audit(spark: SparkSession, root: str, margin: float = 0.5) -> DataFrame:
     """Recompute each logged comparison's decision and check the stage log recorded the same."""
     comparisons, _ = validation_comparisons(read_table(spark, root, "validation_lines"))
-    model = F.concat(F.regexp_extract("artifact", r"^/srv/projects/([^/]+)/validate_result$", 1),
-                     F.lit(".logistic-regression"))
     deployed_rows = (read_table(spark, root, "stage_log").filter(F.col("stage") == "DEPLOYED")
                      .select("model_name", F.col("version").alias("generated_version"),
                              F.lit(True).alias("_deployed")).distinct())
     expected = gate.gate_decision(F.lit(0), "deployed_score", "generated_score", margin)
-    out = (comparisons.withColumn("model_name", model)
+    out = (comparisons.withColumn("model_name", comparison_model())
            .join(deployed_rows, ["model_name", "generated_version"], "left")
            .withColumn("expected", expected)
            .withColumn("recorded", F.when(F.col("_deployed").isNotNull(), "promote").otherwise("reject")))
@@ -332,7 +335,7 @@ def gate_replay_audit(spark: SparkSession, root: str, margin: float = 0.5) -> Da
 
 
 GATE_REPLAY_AUDIT_SQL = f"""
-WITH {_COMPARISONS_SQL},
+WITH {SQL_COMPARISONS},
 x AS (SELECT c.*, regexp_extract(artifact, '^/srv/projects/([^/]+)/validate_result$', 1)
                   || '.logistic-regression' AS model_name,
              CASE WHEN generated_score >= deployed_score - CAST(0.5 AS DOUBLE)

@@ -187,7 +187,7 @@ def evaluate_deployed_on_archives(spark: SparkSession, root: str) -> DataFrame:
     return metrics.select("file_name", F.col("n_rows").alias("n_images"), "accuracy", "macro_precision")
 
 
-def _sql_macro(pred_cte: str, by: str) -> str:
+def sql_macro(pred_cte: str, by: str) -> str:
     """DuckDB CTEs ending in ``r(by, n, accuracy, macro_precision)`` over (by, label, prediction)."""
     return f"""
 cls AS (SELECT {by}, label AS c FROM {pred_cte} UNION SELECT {by}, prediction FROM {pred_cte}),
@@ -204,7 +204,7 @@ r AS (SELECT {by}, count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE
 EVALUATE_DEPLOYED_ON_ARCHIVES_SQL = f"""
 WITH {SQL_CURRENT}, {SQL_DEMO_MODEL}, {_ARCHIVE_SQL},
 p AS (SELECT file_name, label, {sql_predict('a.x')} AS prediction FROM a, m WHERE array_key = 'x_test'),
-{_sql_macro('p', 'file_name')}
+{sql_macro('p', 'file_name')}
 SELECT file_name, n AS n_images, accuracy, macro_precision FROM r
 """
 
@@ -222,7 +222,7 @@ WITH s AS (SELECT label, {sql_parse('img')} AS x FROM digit_samples
            WHERE dataset = 'test' AND label IS NOT NULL),
 p AS (SELECT m.model_name || '#' || m.version AS key, label, {sql_predict('s.x')} AS prediction
       FROM s, model_store m WHERE s.x IS NOT NULL),
-{_sql_macro('p', 'key')}
+{sql_macro('p', 'key')}
 SELECT m.model_name, m.version, r.macro_precision, r.accuracy, r.n AS n_rows
 FROM model_store m JOIN r ON r.key = m.model_name || '#' || m.version
 """
@@ -278,7 +278,7 @@ p AS (SELECT m.model_name || '#' || m.version AS key, label, {sql_predict('s.x')
         AND m.model_name || '#' || m.version IN (
               SELECT g.model_name || '#' || g.version FROM generated g JOIN deployed USING (model_name)
               UNION SELECT model_name || '#' || version FROM deployed)),
-{_sql_macro('p', 'key')},
+{sql_macro('p', 'key')},
 dec AS (
   SELECT g.model_name, g.version, d.version AS deployed_version,
          CASE WHEN d.version IS NOT NULL THEN (SELECT macro_precision FROM r

@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "streams", "image_events", "text_events", "reader_offsets", "digit_samples",
+    "streams", "image_events", "publish_log", "text_events", "reader_offsets", "digit_samples",
     "wide_rows", "array_chunks", "stage_log", "model_store", "validation_lines",
 )
 
