@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,79 +22,150 @@ from modelgate.llm.url_filter import url_part
 
 BROADCAST_HOSTS = 200_000   # about 20 MB of host paths
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<(?:/?[a-z][^<]*)?\Z", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# Elements, and words in class, id or role, that mark what is not the article.
+# Attributes as HTML reads them: a quote only opens a value right after "=". Elsewhere it is plain text.
+_ATTRIBUTES = r"""((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)"""
+_TOKEN = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<![^>]*>|<\?[^>]*>|<(/?)([a-z][a-z0-9:-]*){_ATTRIBUTES}(?:>|\Z)", re.I | re.S)
+_VALUE = re.compile(r"""(?:^|[\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Elements that are left out with all they hold, without ending a block.
+_SKIPPED = {"script", "style", "title", "textarea", "iframe", "noscript", "template", "svg", "select", "button"}
+_CODE = {"script", "style"}     # these run to the end of the page if nothing closes them
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+# Words in a class, id or role that mark what is not the article, whatever stands beside them.
 _ASIDE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu",
-    "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share",
-    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+    "ad", "ads", "advert", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "complementary", "consent",
+    "contentinfo", "cookie", "cookies", "disqus", "footer", "nav", "navbar", "navigation", "newsletter", "popup",
+    "sidebar", "signup", "sponsored", "subscribe", "widget"}
+# Words that also name subjects of articles: they count only beside words for parts of a page.
+_ASIDE_SUBJECTS = {
+    "banner", "comment", "comments", "header", "menu", "notice", "promo", "promotion", "related", "search", "share",
+    "sharing", "social", "sponsor"}
+_PART_WORDS = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "icons", "inner", "item", "items", "left", "links",
+    "list", "outer", "page", "panel", "post", "posts", "reader", "right", "section", "site", "thread", "top", "user", "wrap",
+    "wrapper"}
+# Words that say how the container is laid out ("no-sidebar"), not what it is.
+_LAYOUT_WORDS = {"has", "hide", "no", "not", "with", "without"}
+_NEVER_ASIDE = {"body", "main", "article"}
 _CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"} | _ASIDE_TAGS
 _BLOCKS = _CONTAINERS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
-    "h3", "h4", "h5", "h6", "hgroup", "hr", "html", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot",
+    "h3", "h4", "h5", "h6", "head", "hgroup", "hr", "html", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot",
     "th", "thead", "tr", "ul"}
 _SPACE = re.compile(r"\s+")
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in _ASIDE_TAGS:
-        return True
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+def _names_aside(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    if words & _LAYOUT_WORDS:
+        return False
+    return bool(words & _ASIDE_WORDS or words & _ASIDE_SUBJECTS and words <= _ASIDE_SUBJECTS | _PART_WORDS)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """Text blocks of a page in order, each with the path of containers around it.
+class Page:
+    """Text blocks of a page in order, and the containers around them.
+
+    ``paths`` holds the parent and the last step of each path of containers; equal paths are
+    one entry, so a page takes memory in proportion to its length however deep it is nested.
+    ``blocks`` holds the path and text of each block.
 
     Menus, headers, footers, forms, adverts, comments and the like are left out
-    with all they contain, as are scripts and styles. White space, also from line
-    breaks and inline tags, never ends a block; unclosed tags do no harm.
+    with all they contain, unless one holds the main heading and most of the text. White space,
+    also from line breaks and inline tags, never ends a block; unclosed tags do no harm.
     """
-    path: list[tuple[str, str, bool]] = [("", "", False)]   # tag, path down to it, inside an aside
-    text: list[str] = []
-    at = 0
-
-    def block():
-        joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
-        text.clear()
-        if joined:
-            yield path[-1][1], joined
-
-    for token in _TOKEN.finditer(page):
-        if not path[-1][2]:
+
+    def __init__(self, page: str):
+        self.paths: list[tuple[int, str]] = [(-1, "")]
+        self._ids: dict[tuple[int, str], int] = {}
+        self._asides: list[list] = [[0, 0, False]]      # parent, text inside, whether it holds the main heading
+        found = self._read(page)
+        total = sum(len(text) for *_, text in found)
+        for aside, _, text in found:
+            self._asides[aside][1] += len(text)
+        for parent, amount, heading in reversed(self._asides[1:]):
+            self._asides[parent][1] += amount
+            self._asides[parent][2] |= heading
+        left_out = [False]
+        for parent, amount, heading in self._asides[1:]:
+            left_out.append(left_out[parent] or not (heading and 2 * amount >= total))
+        self.blocks = [(path, text) for aside, path, text in found if not left_out[aside]]
+
+    def _path(self, parent: int, tag: str, classes: str) -> int:
+        step = re.sub(r"\d+|/", "", ".".join([tag, *sorted(classes.split())]))
+        if (parent, step) not in self._ids:
+            self._ids[parent, step] = len(self.paths)
+            self.paths.append((parent, step))
+        return self._ids[parent, step]
+
+    def _read(self, page: str) -> list[tuple[int, int, str]]:
+        """All blocks with the aside and the path they are in."""
+        found, text, at = [], [], 0
+        around: list[tuple[str, int, int]] = [("", 0, 0)]       # tag, path, aside
+        open_tags: Counter[str] = Counter()
+        unclosed = set()
+
+        def end_block():
+            joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
+            text.clear()
+            if joined:
+                found.append((around[-1][2], around[-1][1], joined))
+
+        while token := _TOKEN.search(page, at):
             text.append(page[at:token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
-        if tag == "br":
-            text.append(" ")
-        if tag not in _BLOCKS:
-            continue
-        yield from block()
-        if tag not in _CONTAINERS:
-            continue
-        if token[2]:
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth][0] == tag:
-                    del path[depth:]
-                    break
-        elif not token[4].endswith("/"):
-            classes = "".join(_CLASS.findall(token[4])[0]) if "class" in token[4].lower() else ""
-            step = re.sub(r"\d+", "", ".".join([tag, *sorted(classes.lower().split())]))
-            path.append((tag, f"{path[-1][1]}/{step}", path[-1][2] or _is_aside(tag, token[4])))
-    if not path[-1][2]:
+            at = token.end()
+            closes, tag = token[1], (token[2] or "").lower()
+            if tag in _SKIPPED and not closes and tag not in unclosed:
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in _CODE:
+                    at = len(page)
+                else:
+                    unclosed.add(tag)       # nothing closes it from here on, so its content is text
+            elif tag == "br":
+                text.append(" ")
+            elif tag in _BLOCKS:
+                end_block()
+                if tag in ("h1", "main"):
+                    self._asides[around[-1][2]][2] = True
+                if tag in _CONTAINERS and closes and open_tags[tag]:
+                    while (last := around.pop())[0] != tag:
+                        open_tags[last[0]] -= 1
+                    open_tags[tag] -= 1
+                elif tag in _CONTAINERS and not closes:
+                    if tag == "td" and around[-1][0] == "td":       # its end tag may be left out
+                        around.pop()
+                        open_tags[tag] -= 1
+                    names = {m[0].lower(): (m[1] or m[2] or m[3]).lower() for m in _VALUE.findall(token[3])}
+                    _, path, aside = around[-1]
+                    if tag in _ASIDE_TAGS or tag not in _NEVER_ASIDE and any(
+                            map(_names_aside, " ".join(names.values()).split())):
+                        self._asides.append([aside, 0, False])
+                        aside = len(self._asides) - 1
+                    around.append((tag, self._path(path, tag, names.get("class", "")), aside))
+                    open_tags[tag] += 1
         text.append(page[at:])
-    yield from block()
-
-
-def best_path(page: str) -> tuple[str | None, int]:
+        end_block()
+        return found
+
+    def steps(self, path: int) -> list[str]:
+        """Steps of a path from the top of the page down."""
+        found = []
+        while path:
+            path, step = self.paths[path]
+            found.append(step)
+        return found[::-1]
+
+    def text_below(self, path: str) -> list[str]:
+        """Blocks in the containers at ``path`` and below."""
+        wanted = path.split("/")[1:]
+        reached = [0]           # steps of the wanted path that lead to each path, or -1 beside it
+        for parent, step in self.paths[1:]:
+            depth = reached[parent]
+            reached.append(depth if depth == len(wanted) else depth + 1 if depth >= 0 and step == wanted[depth] else -1)
+        return [text for own, text in self.blocks if reached[own] == len(wanted)]
+
+
+def best_path(page: Page) -> tuple[str | None, int]:
     """The container of the page's article, and how much text it holds with all below it.
 
     That is the outermost ``article``, else ``main``, with at least half of the
@@ -102,45 +173,35 @@ def best_path(page: str) -> tuple[str | None, int]:
     holds nearly all text, or the whole page if text also stands beside it
     directly. So titles and introductions outside the longest part are kept.
     """
-    amount: dict[str, int] = {}
-    direct = set()
-    for path, text in blocks(page):
-        direct.add(path)
-        steps = path.split("/")
-        for depth in range(1, len(steps) + 1):
-            above = "/".join(steps[:depth])
-            amount[above] = amount.get(above, 0) + len(text)
-    if not amount:
+    if not page.blocks:
         return None, 0
+    amount = [0] * len(page.paths)
+    for path, text in page.blocks:
+        amount[path] += len(text)
+    direct = {path for path, _ in page.blocks}
+    for path in range(len(page.paths) - 1, 0, -1):      # a path comes after its parent
+        amount[page.paths[path][0]] += amount[path]
+    tags = [step.partition(".")[0] for _, step in page.paths]
+    largest = lambda paths, otherwise: max(paths, key=lambda p: (amount[p], -p), default=otherwise)
+    named = lambda path: ("".join(f"/{step}" for step in page.steps(path)), amount[path])
     for tag in ("article", "main"):
-        outermost = [p for p in amount if _tag(p) == tag and all(_tag(q) != tag for q in _above(p))]
-        path = max(outermost, key=lambda p: (amount[p], p), default=None)
-        if path is not None and 2 * amount[path] >= amount[""]:
-            return path, amount[path]
-    top = max((p for p in amount if _tag(p) == "body"), key=lambda p: (amount[p], p), default="")
-    inside = [p for p in amount if p and p.rpartition("/")[0] == top]
-    path = max(inside, key=lambda p: (amount[p], p), default=top)
-    if direct & {"", top} or 10 * amount[path] < 9 * amount[""]:
-        path = top if amount[top] == amount[""] else ""
-    return path, amount[path]
-
-
-def _tag(path: str) -> str:
-    return path.rpartition("/")[2].partition(".")[0]
-
-
-def _above(path: str) -> Iterator[str]:
-    while path:
-        path = path.rpartition("/")[0]
-        yield path
-
-
-def text_at(page: str, path: str | None) -> str:
+        inside = [False] * len(tags)
+        for path, (parent, _) in enumerate(page.paths[1:], 1):
+            inside[path] = inside[parent] or tags[parent] == tag
+        path = largest((p for p, t in enumerate(tags) if t == tag and not inside[p]), None)
+        if path is not None and 2 * amount[path] >= amount[0]:
+            return named(path)
+    top = largest((p for p, t in enumerate(tags) if t == "body"), 0)
+    path = largest((p for p, (parent, _) in enumerate(page.paths) if parent == top), top)
+    if direct & {0, top} or 10 * amount[path] < 9 * amount[0]:
+        path = top if amount[top] == amount[0] else 0
+    return named(path)
+
+
+def text_at(page: Page, path: str | None) -> str:
     """All blocks in the containers at ``path`` and below; of the page's best one if there are none."""
-    found = list(blocks(page))
-    below = lambda p: [text for own, text in found if own == p or own.startswith(f"{p}/")]
-    chosen = below(path) if path is not None else []
-    return "\n\n".join(chosen or below(best_path(page)[0] or ""))
+    chosen = page.text_below(path) if path is not None else []
+    return "\n\n".join(chosen or page.text_below(best_path(page)[0] or ""))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -155,7 +216,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def vote(batches):
         for batch in batches:
-            best = [best_path(page or "") for page in batch["html"].to_pylist()]
+            best = [best_path(Page(page or "")) for page in batch["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["host"], pa.array([p for p, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())],
                 ["host", "path", "amount"])
@@ -170,7 +231,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def extract(batches):
         for batch in batches:
-            texts = [text_at(page or "", path)
+            texts = [text_at(Page(page or ""), path)
                      for page, path in zip(batch["html"].to_pylist(), batch["path"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())],
                                              ["id", "url", "text"])

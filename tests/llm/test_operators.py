@@ -199,6 +199,53 @@ def test_url_rules_and_odd_urls(spark):
     assert url_filter.judge_urls(table.limit(0), rules).count() == 0
 
 
+def main_text(html):
+    page = page_text.Page(html)
+    return page_text.text_at(page, page_text.best_path(page)[0])
+
+
+ARTICLE = "<h1>Head</h1><p>It is a long story.</p><p>And it ends.</p>"
+ARTICLE_TEXT = "Head\n\nIt is a long story.\n\nAnd it ends."
+
+
+@pytest.mark.parametrize("page", [
+    f'<html><head><title>T</title></head><body class="home no-sidebar"><nav>menu</nav><article>{ARTICLE}</article></body></html>',
+    f'<body><nav>menu</nav><div class="content with-sidebar">{ARTICLE}</div><div class="left-sidebar">else</div></body>',
+    f"<html><head><meta charset=utf-8><title>T</title><body><article>{ARTICLE}</article>",
+    f"<body><p title=it's>Lead</p><article>{ARTICLE}</article><footer>don't</footer>".replace("<p title=it's>Lead</p>", "<b title=it's></b>"),
+    f'<body><form action="?a>b"><div>{ARTICLE}</div><nav>menu</nav></form>',
+    f"<body><main>{ARTICLE}</main><section id=comments class='comment-list'><article>{'Nonsense! ' * 30}</article></section>",
+    f"<article>{ARTICLE.replace('long', '<button>x</button><script>if (a < b) c = 1</script>long')}</article><script>never closed",
+    f"<!--> <!-- <article> --><article>{ARTICLE}<button></article>",
+], ids=["layout class of body", "layout class of content", "no end of head", "apostrophe in a value", "form around the page",
+        "long comments", "elements inside a paragraph", "odd comments and an open button"])
+def test_main_text_of_untidy_pages(page):
+    assert main_text(page) == ARTICLE_TEXT
+
+
+def test_a_section_about_an_aside_word_stays():
+    page = f'<article>{ARTICLE}<section id="share-prices"><p>They fell.</p></section><div class="share-buttons">Tell all</div></article>'
+    assert main_text(page) == ARTICLE_TEXT + "\n\nThey fell."
+
+
+def test_deeply_nested_pages_take_memory_in_proportion():
+    most = []
+    for depth in (4_000, 40_000):
+        tracemalloc.start()
+        assert main_text("<div class=a>" * depth + "deep" + "</div>" * depth + "</p></div>" * depth) == "deep"
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert most[1] < 15 * most[0] and most[1] < 100 * len("<div class=a>") * 40_000
+
+
+def test_page_texts_of_odd_tables(spark, empty):
+    rows = [(1, "http://a/1", f"<article>{ARTICLE}</article>", "x", 1)] * 2 + [(None, None, None, "y", 2)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, path string, id int")
+    found = sorted(map(tuple, page_text.extract_pages(table).collect()), key=repr)
+    assert found == [(1, "http://a/1", ARTICLE_TEXT)] * 2 + [(None, None, "")]
+    assert page_text.extract_pages(table.limit(0)).count() == 0
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><div class='ad-box'>buy</div><article><h1>Head</h1>"
             "<p>One &amp; two<br>lines  here <b>bold</b><p>Next<script>x('</p>')</script></article>"
@@ -214,7 +261,7 @@ def test_page_text_keeps_title_and_introduction_around_nested_sections(outer):
     page = (f"<body><nav>menu</nav><{outer}><div class=top><h1>Head</h1></div><p>Intro</p>"
             f"<section><p>{'long ' * 99}</p></section><section><div><p>{'more ' * 99}</p></div></section></{outer.split()[0]}>"
             "<footer>end</footer></body>")
-    text = page_text.text_at(page, page_text.best_path(page)[0])
+    text = main_text(page)
     assert text.split("\n\n") == ["Head", "Intro", ("long " * 99).strip(), ("more " * 99).strip()]
 
 
