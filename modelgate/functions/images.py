@@ -91,8 +91,12 @@ def select_label_features(df, label: str = "label", features: str = "img", keep=
 
 
 def pack_array(values) -> Column:
-    """Join an array of numbers with single spaces; null elements are dropped."""
-    return F.array_join(F.transform(_col(values), lambda v: v.cast("bigint").cast("string")), " ")
+    """Join an array of numbers with single spaces; null elements are dropped.
+
+    Whole numbers print without a fraction, others keep theirs.
+    """
+    whole = lambda v: F.when(v == F.floor(v), v.cast("bigint").cast("string")).otherwise(v.cast("string"))
+    return F.array_join(F.transform(_col(values), whole), " ")
 
 
 def pack_cells(cells) -> Column:

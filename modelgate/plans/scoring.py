@@ -14,14 +14,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.images import IMAGE_WIDTH, image_body_pattern, parse_image
+from ..functions.images import IMAGE_WIDTH, image_body_pattern, pack_array, parse_image
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..operators import gate, registry as reg
 from ..operators.metrics import confusion_counts, macro_precision, per_class_metrics
 from ..operators.models import confusion_by_model, model_versions
 from ..operators.registry_store import ModelRegistry
 from ..session import run_dir
-from ..sources.archives import chunk_status, expand_chunks
+from ..sources.archives import chunk_status, expand_chunks, read_npz_archives
+from ..sources.csv_files import EXACT_READ, EXACT_TEXT
 from ..sources.tables import read_table
 from .samples import (SQL_CURRENT, SQL_DEMO_MODEL, deployed_model, labelled_rows,
                       parsed_samples, sql_parse, sql_predict)
@@ -470,3 +471,19 @@ SELECT a.chunk_id, CAST(a.pos AS INT) AS pos, replace(a.array_key, 'x_', '') AS
        CAST(a.label AS INT) AS label, list_transform(a.x, lambda v: CAST(v AS INT)) AS pixels
 FROM a
 """
+
+
+def convert_archive_files(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Turn ``.npz`` archives into packed ``label,img`` CSV files; returns what these hold, by ``array_key``.
+
+    The files of each array key lie in a folder of their own below ``out_path`` (or a fresh
+    folder in the shared work folder), beside a table ``rejected`` that names every array
+    left out and why.
+    """
+    out = out_path or run_dir(spark, "packed_archives")
+    rows = read_npz_archives(spark, path)
+    rows.filter("problem is not null").select("file_name", "array_key", "problem").write.parquet(f"{out}/rejected")
+    images = expand_chunks(rows.filter("problem is null")).select("array_key", "label", pack_array("pixels").alias("img"))
+    images.write.options(**EXACT_TEXT).option("header", "true").partitionBy("array_key").csv(f"{out}/packed")
+    packed = spark.read.options(**EXACT_READ).option("header", "true").schema("label bigint, img string, array_key string")
+    return packed.csv(f"{out}/packed").select("array_key", "label", "img")

@@ -1,5 +1,8 @@
 """Inputs that must neither be lost nor stop a job."""
 
+import tracemalloc
+import zipfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +75,37 @@ def test_float_archives_keep_their_values(spark, tmp_path):
     assert [(r.label, r.pixels) for r in rows] == [(3, [0.25] * 4)]
 
 
+def test_large_archives_are_read_in_pieces(tmp_path):
+    # Made up for the test: 60,000 images that pack to a small file.
+    n = 60_000
+    with open(tmp_path / "a.npz", "wb") as f:
+        np.savez_compressed(f, x_train=np.tile(np.arange(784, dtype=np.uint8).reshape(1, 28, 28), (n, 1, 1)), y_train=np.arange(n) % 10)
+    tracemalloc.start()
+    rows = images = 0
+    with zipfile.ZipFile(tmp_path / "a.npz") as archive:
+        for row in archives._array_rows(archive, "x_train", 1000):
+            assert row["first"] == images and row["labels"][3] == 3 and len(row["images"]) == 784_000
+            rows, images = rows + 1, images + row["n_images"]
+    assert (rows, images) == (60, n) and tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
+def test_archive_files_become_packed_files(spark, tmp_path):
+    x = np.arange(5 * 4).reshape(5, 2, 2).astype(np.uint8)
+    np.savez(tmp_path / "good.npz", x_train=x, y_train=np.arange(5), x_test=x[:2], y_test=np.array([7, 8, 9]))
+    np.savez(tmp_path / "flat.npz", x_test=x.ravel(), y_test=np.arange(5))
+    packed = scoring.convert_archive_files(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, packed)) == [("x_train", i, " ".join(map(str, range(4 * i, 4 * i + 4)))) for i in range(5)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
+    assert sorted((r.file_name.rpartition("/")[2], r.array_key, r.problem) for r in rejected) == [
+        ("flat.npz", "x_test", "flat_images"), ("good.npz", "x_test", "long_labels")]
+    (tmp_path / "float").mkdir()
+    np.savez(tmp_path / "float" / "a.npz", x_train=np.array([[[0.25, 3.0]]]), y_train=np.array([1]))
+    assert [r.img for r in scoring.convert_archive_files(spark, str(tmp_path / "float"), str(tmp_path / "out2")).collect()] == ["0.25 3"]
+    again = archives.read_npz_archives(spark, str(tmp_path), "good.npz", images_per_row=2).filter("problem is null")
+    assert sorted((r["first"], r.n_images) for r in again.collect()) == [(0, 2), (2, 2), (4, 1)]
+
+
 def test_unfinished_training_fails(spark):
     df = spark.createDataFrame([(i % 2, [float(i), float(i % 3)]) for i in range(40)],
                                "label long, features array<double>")
