@@ -57,8 +57,14 @@ def learn_languages(documents: DataFrame, text_col: str = "text", lang_col: str
     """
     known = documents.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     known = known.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = written(known.select("id", "lang").withColumn("place", F.row_number().over(order))
+    # Ids are counted by range of their hash, so that only the ranges that fill the sample are sorted.
+    ids = known.select("id", "lang", F.xxhash64("id").alias("hash")).withColumn("range", F.shiftright("hash", 52))
+    upwards = Window.partitionBy("lang").orderBy("range")
+    ranges = (ids.groupBy("lang", "range").agg(F.count("*").alias("n"))
+              .withColumn("before", F.sum("n").over(upwards) - F.col("n")).filter(F.col("before") < sample)
+              .groupBy("lang").agg(F.max("range").alias("last")))
+    order = Window.partitionBy("lang").orderBy("hash", "id")
+    chosen = written(ids.join(F.broadcast(ranges), "lang").filter("range <= last").withColumn("place", F.row_number().over(order))
                      .filter(F.col("place") <= sample).select("id", "lang"), "training_ids")
     languages = [r.lang for r in chosen.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     place_of = {lang: i for i, lang in enumerate(languages)}
@@ -91,7 +97,7 @@ def learn_languages(documents: DataFrame, text_col: str = "text", lang_col: str
 
 def identify(documents: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
              lang_col: str = "lang") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every document.
+    """Add ``lang_pred``, ``score`` and ``known`` (both 0 to 1) to every document.
 
     Only rows that meet ``learn_from`` and have a language are learned from. The
     score is the language's part of all languages' shares of the text's n-grams. A
@@ -118,15 +124,15 @@ def identify(documents: DataFrame, learn_from: Column, id_col: str = "doc_id", t
             share = np.maximum(hits / np.maximum(total, 1)[:, None] - every, 0) / (1 - every)
             best = share.argmax(axis=1)
             score = share[np.arange(len(best)), best] / np.maximum(share.sum(axis=1), 1e-12)
+            known = share[np.arange(len(best)), best]
             names = pa.array(languages, pa.string()).take(pa.array(best))
-            made = [pc.if_else(batch["has_letter"], names, UNKNOWN), pc.if_else(batch["has_letter"], pa.array(score), 0.0)]
-            kept = batch["row"]
-            yield pa.RecordBatch.from_arrays([kept, *made], ["row", "lang_pred", "score"])
+            made = [pc.if_else(batch["has_letter"], names, UNKNOWN), *(pc.if_else(batch["has_letter"], pa.array(x), 0.0) for x in (score, known))]
+            yield pa.RecordBatch.from_arrays([batch["row"], *made], ["row", "lang_pred", "score", "known"])
 
     has_letter = F.coalesce(F.rlike(F.col(text_col), F.lit(r"\p{L}")), F.lit(False))
     if not languages:
-        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "known": F.lit(0.0)})
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score", "known")]).alias("row"),
                             F.col(text_col).alias("text"), has_letter.alias("has_letter"))
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("known", "double")
+    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score", "known")
