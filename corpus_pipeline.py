@@ -16,10 +16,19 @@ from modelgate.llm.tables import written
 from modelgate.sources.tables import read_table
 
 
+# Of a text's n-grams that its language has to contain. Texts of a language that was learned
+# have over half, those of others about 0.4 at most and random letters under 0.2.
+LEAST_KNOWN = 0.45
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without a letter go."""
-    known = language_id.identify(docs, F.lit(True))
-    return known.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    """Keep documents in a language that the corpus names; random letters and texts without a letter go."""
+    used = ["doc_id", "text", "lang"]
+    # Other columns travel as one, so that none clashes with the names that identification adds.
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("others")
+    known = language_id.identify(docs.select(*used, others), F.lit(True))
+    kept = known.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("known") >= LEAST_KNOWN))
+    return kept.select(*[c if c in used else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
