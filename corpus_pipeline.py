@@ -22,7 +22,11 @@ LEAST_KNOWN = 0.45
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus names; random letters and texts without a letter go."""
+    """Keep documents in a language that the corpus names.
+
+    Random letters and texts without a letter go, and so do the few texts that mix several
+    languages so evenly that none of them accounts for ``LEAST_KNOWN`` of the text.
+    """
     used = ["doc_id", "text", "lang"]
     # Other columns travel as one, so that none clashes with the names that identification adds.
     others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("others")
