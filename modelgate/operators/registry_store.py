@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.linear import LinearModel
@@ -30,6 +30,8 @@ REPORT_SCHEMA = ("model_name string, deployed_version bigint, candidate_version
                  "evaluation string, decided_at timestamp")
 RUNS_SCHEMA = "run_id string, model_name string, version bigint"
 RETRAINED_SCHEMA = "run_id string, model_name string, version bigint, n_rows bigint, classes array<bigint>, model_path string"
+RESUMED_SCHEMA = ("model_name string, version bigint, stopped_after string, deployed_version bigint, deployed_score double, "
+                  "candidate_score double, decision string, outcome string, deployed_after bigint")
 VALIDATION_LINES_SCHEMA = "artifact string, line_no bigint, written_at timestamp, line string"
 
 
@@ -89,6 +91,10 @@ class ModelRegistry:
         """What a run fitted: ``model_name, version, n_rows, classes, model_path``; no rows until all is stored."""
         return self._appended("retrained", RETRAINED_SCHEMA).filter(F.col("run_id") == run_id).drop("run_id")
 
+    def resumed(self) -> DataFrame:
+        """Refreshes that stopped and were taken up again, with what was decided about each."""
+        return self._appended("resumed", RESUMED_SCHEMA)
+
     def report(self) -> DataFrame:
         return self._appended("validation_report", REPORT_SCHEMA)
 
@@ -169,6 +175,28 @@ class ModelRegistry:
         self.spark.createDataFrame(rows, VALIDATION_LINES_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.path}/validation_lines")
 
+    def append_comparison_lines(self, rows: DataFrame) -> None:
+        """Append report rows to the log of their ``artifact``, numbering on from its last line, in one write.
+
+        Both lines of a comparison stand together. One whose candidate line was appended here before is skipped.
+        """
+        keys = ["artifact", "candidate_version"]
+        pairs = rows.groupBy(*keys).agg(F.max_by("line", F.col("role") == "deployed").alias("first"),
+                                        F.max_by("line", F.col("role") == "generated").alias("second"))
+        before = self._appended("validation_lines", VALIDATION_LINES_SCHEMA).select("artifact", F.col("line").alias("second"))
+        last = self.validation_lines().groupBy("artifact").agg(F.max("line_no").alias("last"))
+        # An artifact gets a comparison or two at a time.
+        nth = F.row_number().over(Window.partitionBy("artifact").orderBy("candidate_version"))
+        new = (pairs.join(before, ["artifact", "second"], "left_anti").withColumn("_nth", nth).join(last, "artifact", "left")
+               .select("artifact", (F.coalesce("last", F.lit(0)) + 2 * F.col("_nth") - 1).alias("_at"),
+                       F.posexplode(F.array("first", "second")).alias("_i", "line")))
+        new.select("artifact", (F.col("_at") + F.col("_i")).cast("bigint").alias("line_no"),
+                   F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("written_at"), "line") \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}/validation_lines")
+
+    def append_resumed(self, rows: DataFrame) -> None:
+        rows.select(self.resumed().columns).coalesce(1).write.mode("append").parquet(f"{self.path}/resumed")
+
     def append_report(self, rows: DataFrame, evaluation: str) -> None:
         """Append validation report rows, both lines of a comparison in one write.
 

@@ -157,16 +157,19 @@ def evaluate(df: DataFrame, model: LinearModel, label: str = "label", features:
 
 
 def cross_validate(folded: DataFrame, C: float = 0.01, folds=None, label: str = "label",
-                   features: str = "features", max_iter: int = 200, parallelism: int = 5) -> list[dict]:
+                   features: str = "features", max_iter: int = 200, parallelism: int = 5,
+                   persist: bool = True) -> list[dict]:
     """Refit on all other folds and score each held-out fold.
 
     ``folded`` carries a ``fold`` column (see ``stratified_folds``). Only the
     folds in ``folds`` are fitted (all by default); ``regParam`` follows each
     fit's own row count. Up to ``parallelism`` folds are fitted at once, as
-    concurrent Spark jobs sharing the cluster.
+    concurrent Spark jobs sharing the cluster. Pass ``persist=False`` when
+    ``folded`` is cached.
     """
     data = folded.select("fold", F.col(label).alias("label"), F.col(features).alias("features"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if folds is None:
             folds = sorted(r["fold"] for r in data.select("fold").distinct().collect())
@@ -181,4 +184,5 @@ def cross_validate(folded: DataFrame, C: float = 0.01, folds=None, label: str =
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
             return list(pool.map(one, folds))
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,26 @@ def train_and_register(spark: SparkSession, root: str, model_name: str = DEMO_MO
         "test_accuracy double")
 
 
+def tune_and_register(spark: SparkSession, root: str, model_name: str = DEMO_MODEL, c_params=(0.001, 0.01, 0.1), k: int = 5,
+                      registry_path: str | None = None) -> DataFrame:
+    """Choose C by cross-validation on the training samples, then register a model fitted with it.
+
+    Returns ``c_param, mean_precision, chosen``: the mean over folds of the macro precision, and
+    whether it is the highest (ties: the smaller C). Test samples have no part in the choice.
+    """
+    rows = (stratified_folds(labelled_rows(spark, root, "train"), "label", "sample_id", k)
+            .select("fold", "label", "features").persist())
+    try:
+        means = {float(c): fmean(r["macro_precision"] for r in fit_folds(rows, C=c, max_iter=1000, persist=False))
+                 for c in sorted(c_params)}
+    finally:
+        rows.unpersist()
+    chosen = max(means, key=means.get)
+    train_and_register_model(spark, root, open_registry(spark, root, registry_path), model_name, chosen)
+    return spark.createDataFrame([(c, mean, c == chosen) for c, mean in means.items()],
+                                 "c_param double, mean_precision double, chosen boolean")
+
+
 def _score_refit(spark, root, c_params: dict, fold: int = 0) -> dict:
     """Macro precision on test fold ``fold`` after refitting each distinct C on the other folds."""
     rows = stratified_folds(labelled_rows(spark, root, "test"), "label", "sample_id", 5)

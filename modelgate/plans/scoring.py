@@ -237,15 +237,18 @@ def open_registry(spark: SparkSession, root: str, path: str | None = None) -> Mo
 
 
 def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5,
-                      registry: ModelRegistry | None = None) -> DataFrame:
+                      registry: ModelRegistry | None = None, only: DataFrame | None = None) -> DataFrame:
     """Gate decisions of every model with a candidate, scored on the test samples.
 
     Only the candidate and deployed versions are evaluated, in one pass over
-    the test rows. With ``registry``, versions registered there count too.
+    the test rows. With ``registry``, versions registered there count too. ``only``
+    (``model_name, version``) leaves out other candidates.
     """
     registry = registry or open_registry(spark, root)
     log, store = registry.log_at_registration(), registry.model_store()
     candidates = model_versions(log, reg.GENERATED)
+    if only is not None:
+        candidates = candidates.join(only, ["model_name", "version"], "left_semi")
     deployed = model_versions(log, reg.DEPLOYED).withColumnRenamed("version", "deployed_version")
     pairs = candidates.join(deployed, "model_name", "left")
     needed = (pairs.select("model_name", "version")
@@ -271,7 +274,7 @@ def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5,
                       .alias("decision"))
 
 
-_HOLDOUT_DECISIONS_SQL = f"""
+SQL_HOLDOUT_DECISIONS = f"""
 WITH {SQL_CURRENT},
 s AS (SELECT label, {sql_parse('img')} AS x FROM digit_samples WHERE dataset = 'test' AND label IS NOT NULL),
 p AS (SELECT m.model_name || '#' || m.version AS key, label, {sql_predict('s.x')} AS prediction
@@ -295,7 +298,7 @@ decisions AS (
   FROM dec)
 """
 
-VALIDATE_AND_PROMOTE_HOLDOUT_SQL = _HOLDOUT_DECISIONS_SQL + """
+VALIDATE_AND_PROMOTE_HOLDOUT_SQL = SQL_HOLDOUT_DECISIONS + """
 SELECT model_name, version, deployed_version, deployed_score, candidate_score, decision FROM decisions
 """
 
@@ -312,7 +315,7 @@ def validation_report_rows(spark: SparkSession, root: str, registry_path: str |
     return rows.select("model_name", "role", "version", "score", "line")
 
 
-VALIDATION_REPORT_ROWS_SQL = _HOLDOUT_DECISIONS_SQL + """
+VALIDATION_REPORT_ROWS_SQL = SQL_HOLDOUT_DECISIONS + """
 SELECT model_name, 'deployed' AS role, deployed_version AS version, deployed_score AS score,
        'deployed model version: ' || deployed_version || ' scores: ' || coalesce(deployed_score, 'nan') AS line
 FROM decisions WHERE decision <> 'bootstrap'
@@ -341,7 +344,7 @@ def stage_transitions_from_decisions(spark: SparkSession, root: str,
     return rows
 
 
-STAGE_TRANSITIONS_FROM_DECISIONS_SQL = _HOLDOUT_DECISIONS_SQL + """
+STAGE_TRANSITIONS_FROM_DECISIONS_SQL = SQL_HOLDOUT_DECISIONS + """
 , steps AS (
   SELECT model_name, version, 1 AS i, 'VALIDATED' AS stage FROM decisions WHERE decision = 'bootstrap'
   UNION ALL SELECT model_name, version, 2, 'DEPLOYED' FROM decisions WHERE decision = 'bootstrap'

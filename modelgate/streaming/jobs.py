@@ -295,3 +295,28 @@ def publish_predictions(events: DataFrame, stream_models: DataFrame, models: Dat
     values = scored.select(*kept, F.col("prediction").cast("float").cast("string").alias("value"))
     once = values.dropDuplicatesWithinWatermark(["event_id"]) if watermark else values.dropDuplicates(["event_id"])
     return write_stream(once.select("event_id", "value"), out, checkpoint)
+
+
+def publish_once(spark: SparkSession, rows: DataFrame, base: str, last_publish_id: int) -> None:
+    """Append ``rows`` (``event_id``, ``prediction`` and others) to an output stream, and log each publication.
+
+    ``base/queue`` holds what was ever asked for, ``base/predictions`` the stream (``publish_id, event_id, value``) and
+    ``base/publish_log`` a row per publication. A row is queued only if its event is not, and
+    both streams go on from their checkpoints, so a run that is repeated, or stopped anywhere, publishes and logs
+    nothing twice. Publication ids are higher than ``last_publish_id`` and any given here before.
+    """
+    schema = f"publish_id bigint, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema.fields)}"
+    create_stream(spark, f"{base}/queue")
+    queued = spark.read.schema(schema).parquet(f"{base}/queue")
+    last = max(last_publish_id, queued.agg(F.max("publish_id")).first()[0] or 0)
+    new = rows.join(queued.select("event_id"), "event_id", "left_anti").persist()
+    # Event ids are unique here, so their distance from the least one tells publications apart.
+    least = new.agg(F.min("event_id")).first()[0]
+    if least is not None:
+        new.select((F.col("event_id") - least + last + 1).alias("publish_id"), *rows.columns).write.mode("append").parquet(f"{base}/queue")
+    new.unpersist()
+    values = open_stream(spark, f"{base}/queue", schema).select("publish_id", "event_id", F.col("prediction").cast("string").alias("value"))
+    write_stream(values, f"{base}/predictions", f"{base}/checkpoints/predictions")
+    published = open_stream(spark, f"{base}/predictions", "publish_id bigint, event_id bigint, value string")
+    write_stream(published.select("publish_id", "event_id", F.current_timestamp().alias("published_at")),
+                 f"{base}/publish_log", f"{base}/checkpoints/publish_log")

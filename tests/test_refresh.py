@@ -99,3 +99,18 @@ def test_every_comparison_leaves_both_report_rows(spark, tmp_path):
     read, skipped = validation_comparisons(lines)
     found = {r.generated_version: (r.deployed_score, str(r.generated_score)) for r in read.collect()}
     assert found == {2: (0.9, "0.1"), 3: (0.9, "nan")} and skipped.count() == 0
+
+
+def test_tuning_registers_the_best_c(spark, sf001, tmp_path):
+    model = "demo.logistic-regression"
+    registry = refresh.open_registry(spark, sf001, f"{tmp_path}")
+    last = registry.stage_log().filter(F.col("model_name") == model).agg(F.max("version")).first()[0]
+    # The least C zeroes every weight.
+    rows = refresh.tune_and_register(spark, sf001, model, c_params=(0.01, 1e-6), registry_path=f"{tmp_path}").collect()
+    scores = {r.c_param: r.mean_precision for r in rows}
+    assert set(scores) == {0.01, 1e-6} and scores[0.01] > 0.8 > scores[1e-6]
+    assert [r.c_param for r in rows if r.chosen] == [0.01]
+    stored = registry.appended_models().collect()
+    assert [(r.version, r.c_param) for r in stored] == [(last + 1, 0.01)]
+    newest = reg.current_stages(registry.stage_log()).filter((F.col("model_name") == model) & (F.col("version") == last + 1)).first()
+    assert newest.stage == "GENERATED" and newest.model_path == stored[0].model_path
