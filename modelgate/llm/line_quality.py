@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from modelgate.llm.text_arrays import word_pieces
 
 SAMPLE = 4000        # labelled documents to learn from
 SEGMENT = 64         # lines of a training chain; longer documents make several
+SAMPLE_LINES = 256   # lines to learn from in each of them
 _STEPS, _RATE, _PENALTY = 100, 0.1, 1e-3
 # Kinds of bytes whose share in a line matters, as a square root to bring out rare ones.
 _KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"-()", b"!?", b"|\\/_=+~^<>[]{}", b"#$%&*@")
@@ -70,11 +72,13 @@ def with_neighbours(features: np.ndarray, chain: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LineModel:
-    """Weights of a good line, scores of (bad, good) pairs in a row, and the document scale."""
+    """Weights of a good line, scores of (bad, good) pairs in a row, the document scale, and the
+    quality of texts without words."""
 
     weights: np.ndarray
     pairs: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
+    wordless: float = 0.5
 
 
 def _softsum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -153,11 +157,21 @@ def fit(owner: np.ndarray, length: np.ndarray, features: np.ndarray, labels: np.
     return LineModel(model.weights, model.pairs, (float(a), float(b)))
 
 
+def spread_segments(owner: np.ndarray, most: int = SAMPLE_LINES) -> np.ndarray:
+    """Which lines, sorted by ``owner``, to keep so that each owner has at most ``most``: whole segments, evenly spread."""
+    segment = (np.arange(len(owner)) - np.searchsorted(owner, owner)) // SEGMENT
+    held = segment[np.searchsorted(owner, owner, "right") - 1] + 1
+    wanted = np.minimum(held, most // SEGMENT)
+    return segment * wanted // held != (segment - 1) * wanted // held
+
+
 def learn(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", sample: int = SAMPLE) -> LineModel | None:
     """Fit the model to at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    The driver receives line features of the sample only. None without labels.
+    The driver receives features of at most ``SAMPLE_LINES`` lines of each. Texts without words have
+    no line to judge, so they get the share of good ones among them, drawn towards the share of all
+    texts where few are labelled. None without labelled texts that have words.
     """
     chosen = written(labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
                      .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -167,6 +181,12 @@ def learn(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     def describe(batches):
         for batch in batches:
             owner, length, features = line_features(batch["text"])
+            kept = spread_segments(owner)
+            # A text without words is one line of length 0.
+            wordless = np.setdiff1d(np.arange(batch.num_rows), owner)
+            owner = np.concatenate([owner[kept], wordless])
+            length = np.concatenate([length[kept], np.zeros(len(wordless), np.int64)])
+            features = np.concatenate([features[kept], np.zeros((len(wordless), _FEATURES))])
             ids, labels = (batch[c].to_numpy() for c in ("id", "label"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[owner]), pa.array(labels[owner]), pa.array(length),
@@ -175,21 +195,27 @@ def learn(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     id_type = texts.schema["id"].dataType.simpleString()
     lines = texts.mapInArrow(describe, f"id {id_type}, label int, length long, features array<double>").toArrow()
+    none = lines.filter(pc.equal(lines["length"], 0))["label"].to_numpy()
+    lines = lines.filter(pc.greater(lines["length"], 0))
     if not lines.num_rows:
         return None
     ids = lines["id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     _, first, owner = np.unique(ids[order], return_index=True, return_inverse=True)
     features = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    return fit(owner, lines["length"].to_numpy()[order], features[order], lines["label"].to_numpy()[order][first])
+    labels = lines["label"].to_numpy()[order][first]
+    model = fit(owner, lines["length"].to_numpy()[order], features[order], labels)
+    overall = (labels.sum() + none.sum()) / (len(labels) + len(none))
+    model.wordless = float((none.sum() + overall) / (len(none) + 1))
+    return model
 
 
 def score_documents(documents: DataFrame, model: LineModel | None, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Quality of every document from 0 to 1: ``doc_id, score``.
 
-    Null texts and texts without words have no good line and score 0. Without a
-    model every document scores 0.5. Repeated rows keep a row each.
+    Null texts and texts without words score what the model learned of such texts. Without
+    a model every document scores 0.5. Repeated rows keep a row each.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if model is None:
@@ -201,7 +227,7 @@ def score_documents(documents: DataFrame, model: LineModel | None, id_col: str =
             good, _ = chances(model, with_neighbours(features, owner), owner)
             odds = _log_odds(document_means(good, length, owner, batch.num_rows))
             scores = 1 / (1 + np.exp(-(model.scale[0] * odds + model.scale[1])))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.nan_to_num(scores, nan=0.0))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.nan_to_num(scores, nan=model.wordless))], ["id", "score"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_col)

@@ -3,6 +3,7 @@
 All texts, pages and vectors here are made up for the tests.
 """
 
+import itertools
 import random
 import re
 import tracemalloc
@@ -279,4 +280,38 @@ def test_languages_and_quality_on_held_out_rows(spark):
     docs = spark.createDataFrame(texts + [(900, None), (901, "")], "doc_id long, text string")
     labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) as quality")
     scores = {r.doc_id: r.score for r in line_quality.document_quality(docs, labels, F.col("doc_id") < 100).collect()}
-    assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(200)) and scores[900] == scores[901] == 0
+    assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(200)) and scores[900] == scores[901] == 0.5
+
+
+def test_quality_of_texts_without_words_is_learned(spark):
+    texts = [(i, "word after word.\n" * (1 + i % 3) if i % 2 else "### $$$ %%%") for i in range(60)]
+    texts += [(i, [None, "", " \n "][i % 3]) for i in range(100, 112)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for good in (0, 1):
+        labels = docs.selectExpr("doc_id", f"if(doc_id < 100, cast(doc_id % 2 as int), {good}) as quality")
+        scores = {r.doc_id: r.score for r in line_quality.document_quality(docs, labels, F.col("doc_id") < 110).collect()}
+        assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(60))
+        assert all(abs(scores[i] - good) < 0.1 for i in range(100, 112))
+
+
+def test_lines_to_learn_from_are_bounded_and_spread():
+    owner = np.repeat([0, 2, 3], [10, 100_000, 256])
+    kept = line_quality.spread_segments(owner, 256)
+    assert [int(kept[owner == i].sum()) for i in (0, 2, 3)] == [10, 256, 256]
+    assert np.flatnonzero(kept[owner == 2])[-1] > 70_000
+
+
+def test_line_marginals_equal_those_of_all_labellings():
+    pick = np.random.default_rng(3)
+    x, chain = pick.normal(size=(7, 2)), np.array([0, 0, 0, 0, 1, 2, 2])
+    model = line_quality.LineModel(pick.normal(size=2), pick.normal(size=(2, 2)))
+    good, pairs = line_quality.chances(model, x, chain)
+    want, want_pairs, total = np.zeros(7), np.zeros((2, 2)), 0.0
+    for labels in itertools.product((0, 1), repeat=7):
+        inner = [(a, b) for i, (a, b) in enumerate(zip(labels, labels[1:])) if chain[i] == chain[i + 1]]
+        weight = np.exp(np.array(labels) @ (x @ model.weights) + sum(model.pairs[p] for p in inner))
+        total += weight
+        want += weight * np.array(labels)
+        for p in inner:
+            want_pairs[p] += weight
+    assert np.allclose(good, want / total) and np.allclose(pairs, want_pairs / total)
