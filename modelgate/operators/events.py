@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_in_shares
+
 # Width of a position block in bytes. Events are at least a few bytes long,
 # so a block holds a bounded number of events however hot its segment is.
 BLOCK_BYTES = 1 << 20
 
 # Rows of a look-up table that are sent to every task (ids, names and times: under 20 MB).
 BROADCAST_ROWS = 100_000
-# Shares that the events of one key are split into when the table is larger than that.
-KEY_SHARES = 64
 
 
 def distinct_events(events: DataFrame, columns=None) -> DataFrame:
@@ -49,14 +49,12 @@ def look_up(events: DataFrame, table: DataFrame, keys) -> DataFrame:
 
     A table of up to ``BROADCAST_ROWS`` rows goes to every task and the events
     stay where they are. For a larger one the events are shuffled, those of
-    each key in ``KEY_SHARES`` shares, so that a hot stream is never one task.
+    each key in several shares, so that a hot stream is never one task.
     """
     keys = list(keys)
     if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         return events.join(F.broadcast(table), keys)
-    shares = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(KEY_SHARES - 1))))
-    return (events.withColumn("_share", F.pmod(F.xxhash64("event_id"), F.lit(KEY_SHARES)).cast("int"))
-            .join(shares, [*keys, "_share"]).drop("_share"))
+    return join_in_shares(events, table, keys)
 
 
 def current_checkpoints(offsets: DataFrame, groups=None) -> DataFrame:

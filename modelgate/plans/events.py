@@ -326,8 +326,10 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
     days so the event lookup is an equi-join on ``(model_name, day)`` plus a
     range check, and every event meets only the spans of its own day.
     """
-    log = read_table(spark, root, "stage_log")
-    intervals = reg.deployment_intervals(log)
+    streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()) \
+        .select("stream_id", "model_name")
+    # Most models may have no stream: their deployments meet no event.
+    intervals = reg.deployment_intervals(read_table(spark, root, "stage_log")).join(streams, "model_name", "left_semi")
     events = decoded_camera_events(spark, root)
     # Open deployments end a day after the last event; one column of the raw table suffices.
     last_seen = read_table(spark, root, "image_events").agg(F.max("written_at")).first()[0]
@@ -350,8 +352,6 @@ def score_events_as_of_deployment(spark: SparkSession, root: str) -> DataFrame:
     active = (cover.groupBy("model_name", "idx").agg(F.max("version").alias("model_version"))
               .join(spans, ["model_name", "idx"]))
     days = active.withColumn("day", F.explode(F.sequence(utc_date("t"), utc_date("t_end"))))
-    streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()) \
-        .select("stream_id", "model_name")
     ev_days = ev.look_up(events, streams, ["stream_id"]).withColumn("day", utc_date("written_at"))
     matched = (ev.look_up(ev_days, days, ["model_name", "day"])
                .filter((F.col("written_at") >= F.col("t")) & (F.col("written_at") < F.col("t_end")))

@@ -70,3 +70,13 @@ def test_look_up_splits_the_events_of_a_key_beyond_the_broadcast_bound(spark, mo
     large = ev.look_up(events, table, ["stream_id"])
     assert sorted(small.collect()) == sorted(large.collect())
     assert small.count() == 167 + 2 * 167
+
+
+def test_a_large_look_up_table_is_not_collected_for_a_broadcast(spark, monkeypatch):
+    from modelgate.operators import events as ev
+    events = spark.range(9).selectExpr("id AS event_id", "id % 3 AS stream_id")
+    table = spark.range(3).selectExpr("id AS stream_id", "id * 10 AS value")
+    monkeypatch.setattr(ev, "BROADCAST_ROWS", 2)
+    found = ev.look_up(events, table, ["stream_id"])
+    assert sorted((r.event_id, r.value) for r in found.collect()) == [(i, i % 3 * 10) for i in range(9)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().toString()
