@@ -7,7 +7,8 @@ Scoring uses three plans, picked by how many models a query needs:
 * one model per row (the model bound to each stream): the needed models are
   counted, and when few enough they are broadcast and each Arrow batch is
   scored with one matrix product per model it holds; a larger set is joined
-  to the rows on ``(model_name, version)`` and scored by array expressions;
+  to the rows on ``(model_name, version)`` and each Arrow batch is scored with
+  the arrays beside its rows;
 * every model against every row (evaluating all stored versions): each task
   multiplies its rows by the weight matrices in NumPy and emits only
   per-class counts, so the product of models and rows is never materialised.
@@ -19,11 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.linear import LinearModel, row_model_prediction
+from ..functions.linear import LinearModel
+from .joins import join_in_shares
 from .registry import DEPLOYED, current_stages, versions_in_stage
 
 MODEL_COLUMNS = ("model_name", "version", "classes", "n_features", "weights", "intercepts")
@@ -54,12 +58,9 @@ def load_stored_model(stage_log: DataFrame, model_store: DataFrame, model_name:
     return LinearModel.from_row(rows[0])
 
 
-def predict_with_attached(df: DataFrame, features: str = "features",
-                          out: str = "prediction") -> DataFrame:
-    """Score rows that carry their model's arrays (``classes``, ``weights``, ``intercepts``, ``n_features``)."""
-    return (df.withColumn(out, row_model_prediction(features, "classes", "weights",
-                                                    "intercepts", "n_features"))
-              .drop("classes", "weights", "intercepts", "n_features"))
+def _matrix(table, column: str, *shape: int) -> np.ndarray:
+    """A list column whose lists have one length, as an array of ``shape`` per row."""
+    return pc.list_flatten(table[column]).to_numpy().reshape(len(table), *shape)
 
 
 def _confusion_counts(models: list[LinearModel], label_col: str, features_col: str):
@@ -153,6 +154,22 @@ def _score_by_key(table, keys, features, out):
     return run
 
 
+def _score_attached(kept, features, out):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            pred = np.zeros(len(table), dtype=np.int64)
+            n_classes = pc.list_value_length(table["classes"]).to_numpy()
+            for k in np.unique(n_classes):
+                at = np.flatnonzero(n_classes == k)
+                rows = table.take(pa.array(at))
+                x = _matrix(rows, features, -1, 1).astype(np.float64)
+                scores = (_matrix(rows, "weights", k, x.shape[1]).astype(np.float64) @ x)[:, :, 0] + _matrix(rows, "intercepts", k)
+                pred[at] = _matrix(rows, "classes", k)[np.arange(len(at)), scores.argmax(axis=1)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(pred)], names=[*kept, out])
+    return run
+
+
 def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "version"),
                    features: str = "features", out: str = "prediction") -> DataFrame:
     """Score each row with the model named by its ``keys`` columns; rows without a model drop.
@@ -164,20 +181,21 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
     streamed to the driver until ``MAX_BROADCAST_MODELS`` is passed; within
     the bound the weights are broadcast and every Arrow batch is scored with
     one matrix product per model it contains. Larger model sets are joined
-    to the rows and scored with array expressions in the JVM.
+    to the rows, which are scored a batch at a time as well.
     """
     keys = list(keys)
+    kept = [f for f in df.schema.fields if f.name != features]
+    schema = T.StructType(kept + [T.StructField(out, T.LongType())])
     arrays = models.select(*keys, "classes", "n_features", "weights", "intercepts")
     table = {}
     for r in arrays.toLocalIterator():
         if len(table) == MAX_BROADCAST_MODELS:
             # More models than the bound: join the rows to their model instead.
-            return predict_with_attached(df.join(arrays, keys), features, out).drop(features)
+            attached = join_in_shares(df, arrays.drop("n_features").dropDuplicates(keys), keys)
+            return attached.mapInArrow(_score_attached([f.name for f in kept], features, out), schema)
         classes = np.asarray(r["classes"], dtype=np.int64)
         w = np.asarray(r["weights"], dtype=np.float64).reshape(len(classes), int(r["n_features"]))
         table[tuple(r[k] for k in keys)] = (classes, w, np.asarray(r["intercepts"], dtype=np.float64))
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(table)
-    kept = [f for f in df.schema.fields if f.name != features]
-    schema = T.StructType(kept + [T.StructField(out, T.LongType())])
     return df.mapInPandas(_score_by_key(shared, keys, features, out), schema)

@@ -100,9 +100,11 @@ def promotion_effect_live(spark: SparkSession, root: str) -> DataFrame:
     changes = promotions(read_table(spark, root, "stage_log")).persist()
     last_seen = F.lit(read_table(spark, root, "image_events").agg(F.max("written_at")).first()[0]).cast("timestamp")
     until = F.least(F.coalesce("deployed_to", last_seen), last_seen)
-    days = (changes.filter(F.col("deployed_from") <= until)
-            .withColumn("day", F.explode(F.sequence(utc_date("deployed_from"), utc_date(until)))))
     streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()).select("stream_id", "model_name")
+    # Most models may have no stream: their promotions meet no event.
+    live = changes.join(streams, "model_name", "left_semi")
+    days = (live.filter(F.col("deployed_from") <= until)
+            .withColumn("day", F.explode(F.sequence(utc_date("deployed_from"), utc_date(until)))))
     events = decoded_camera_events(spark, root).filter(F.col("label").isNotNull())
     events = ev.look_up(events, streams, ["stream_id"]).withColumn("day", utc_date("written_at"))
     inside = (F.col("written_at") >= F.col("deployed_from")) & (
@@ -112,11 +114,12 @@ def promotion_effect_live(spark: SparkSession, root: str) -> DataFrame:
     sides = F.array(F.struct(F.lit("new").alias("side"), F.col("version").alias("model_version")),
                     F.struct(F.lit("old").alias("side"), F.col("replaced_version").alias("model_version")))
     found = met.select("event_id", "model_name", "seq", F.col("label").cast("double").alias("label"), "features", F.inline(sides))
-    versions = changes.select("model_name", F.explode(F.array("version", "replaced_version")).alias("model_version"))
+    versions = live.select("model_name", F.explode(F.array("version", "replaced_version")).alias("model_version"))
     scored = predict_by_key(found, deployed_models(spark, root, versions), ("model_name", "model_version"))
     keys = ["model_name", "seq", "side"]
     once = scored.groupBy(*keys, "event_id", "label").agg(F.min("prediction").cast("double").alias("prediction"))
-    precision = macro_precision(confusion_counts(once, by=keys), by=keys)
+    # Read once for each side; kept so that events are scored once.
+    precision = macro_precision(confusion_counts(once, by=keys), by=keys).persist()
     counts = met.select("model_name", "seq", "event_id").distinct().groupBy("model_name", "seq").agg(F.count(F.lit(1)).alias("n"))
     side = lambda name: precision.filter(F.col("side") == name).select(
         "model_name", "seq", F.col("macro_precision").alias(f"{name}_precision"))

@@ -206,6 +206,18 @@ def test_predict_by_key_paths_agree(spark, monkeypatch, limit):
     assert got == want
 
 
+def test_a_large_set_of_models_is_not_collected_for_a_broadcast(spark, monkeypatch):
+    store = spark.createDataFrame([("m", i, [0, 1], 1, [float(-i), 1.0], [0.5, 0.0]) for i in range(4)],
+                                  "model_name string, version long, classes array<bigint>, n_features int, "
+                                  "weights array<float>, intercepts array<float>")
+    rows = spark.createDataFrame([(i, "m", i, [0.25]) for i in range(5)],
+                                 "id long, model_name string, version long, features array<double>")
+    monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", 3)
+    scored = model_ops.predict_by_key(rows, store)
+    assert {r.id: r.prediction for r in scored.collect()} == {0: 0, 1: 0, 2: 1, 3: 1}
+    assert "BroadcastHashJoin" not in scored._jdf.queryExecution().toString()
+
+
 def test_confusion_by_model_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     ms = [_random_model(rng) for _ in range(3)]
