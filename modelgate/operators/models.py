@@ -9,13 +9,15 @@ Scoring uses three plans, picked by how many models a query needs:
   scored with one matrix product per model it holds; a larger set is joined
   to the rows on ``(model_name, version)`` and each Arrow batch is scored with
   the arrays beside its rows;
-* every model against every row (evaluating all stored versions): each task
-  multiplies its rows by the weight matrices in NumPy and emits only
-  per-class counts, so the product of models and rows is never materialised.
+* every model against every row (evaluating all stored versions): models and
+  rows are cut into blocks, each pair of blocks is multiplied in NumPy by one
+  task and emits only per-class counts, so the product of models and rows is
+  never materialised and no model passes through the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +34,10 @@ from .registry import DEPLOYED, current_stages, versions_in_stage
 
 MODEL_COLUMNS = ("model_name", "version", "classes", "n_features", "weights", "intercepts")
 
-# Models evaluated together in one pass over the rows. Each weighs
-# n_classes * n_features * 8 bytes on the executors (5 KB for 10 x 64), so a
-# pass ships at most a few MB; more models take more passes.
-MODELS_PER_PASS = 500
+# Models and rows that one task multiplies at a time. A block weighs 5 MB of
+# weights (10 classes x 64 features) and 10 MB of features.
+MODELS_PER_BLOCK = 1000
+ROWS_PER_BLOCK = 20_000
 
 
 def model_versions(stage_log: DataFrame, stage: str) -> DataFrame:
@@ -63,38 +65,38 @@ def _matrix(table, column: str, *shape: int) -> np.ndarray:
     return pc.list_flatten(table[column]).to_numpy().reshape(len(table), *shape)
 
 
-def _confusion_counts(models: list[LinearModel], label_col: str, features_col: str):
-    weights = [m.weights for m in models]
-    intercepts = [m.intercepts for m in models]
-    classes = [np.asarray(m.classes, dtype=np.int64) for m in models]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[features_col].to_numpy()).astype(np.float64)
-            y = pdf[label_col].to_numpy(dtype=np.int64)
-            out = []
-            for idx, (w, b, cls) in enumerate(zip(weights, intercepts, classes)):
-                pred = cls[np.argmax(x @ w.T + b, axis=1)]
-                pairs, counts = np.unique(np.stack([y, pred], axis=1), axis=0, return_counts=True)
-                out.append(pd.DataFrame({"model_idx": idx, "label": pairs[:, 0],
-                                         "prediction": pairs[:, 1], "n_rows": counts}))
-            yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
-def _model_chunks(models: DataFrame) -> Iterator[list[LinearModel]]:
-    """Stream model rows to the driver a pass at a time, never the whole table at once."""
-    chunk: list[LinearModel] = []
-    for row in models.select("model_path", *MODEL_COLUMNS).toLocalIterator():
-        chunk.append(LinearModel.from_row(row))
-        if len(chunk) == MODELS_PER_PASS:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
+_CONFUSION_SCHEMA = "model_name string, version bigint, label bigint, prediction bigint, n_rows bigint"
+# Models and rows of one matrix product: its scores (4 MB for 10 classes) stay in the processor's cache.
+_TILE_MODELS, _TILE_ROWS = 50, 1000
+
+
+def _block_confusions(models: pa.Table, rows: pa.Table) -> pa.Table:
+    """Count the ``(label, prediction)`` pairs of every model over every row of two blocks."""
+    models, rows = models.combine_chunks(), rows.combine_chunks()
+    found = []
+    if len(models) and len(rows):
+        labels, y = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        x = _matrix(rows, "features", -1)
+        n_classes = pc.list_value_length(models["classes"]).to_numpy()
+        for k in np.unique(n_classes):
+            alike = models.filter(pa.array(n_classes == k))
+            for start in range(0, len(alike), _TILE_MODELS):
+                tile = alike.slice(start, _TILE_MODELS)
+                m = len(tile)
+                w = _matrix(tile, "weights", k, x.shape[1]).astype(np.float64).reshape(m * k, -1).T
+                b = _matrix(tile, "intercepts", k).astype(np.float64).reshape(-1)
+                counts = np.zeros(m * len(labels) * k, dtype=np.int64)
+                for at in range(0, len(x), _TILE_ROWS):
+                    # Place of each row's pair among the counts of each model.
+                    pair = (x[at:at + _TILE_ROWS] @ w + b).reshape(-1, m, k).argmax(axis=2)
+                    pair += np.arange(m) * len(labels) * k + y[at:at + _TILE_ROWS, None] * k
+                    counts += np.bincount(pair.ravel(), minlength=len(counts))
+                model, label, cls = np.nonzero(counts.reshape(m, len(labels), k))
+                found.append(pa.table({
+                    "model_name": tile["model_name"].take(pa.array(model)), "version": tile["version"].take(pa.array(model)),
+                    "label": labels[label], "prediction": _matrix(tile, "classes", k)[model, cls], "n_rows": counts[counts > 0]}))
+    schema = pa.schema([("model_name", pa.string()), *((c, pa.int64()) for c in ("version", "label", "prediction", "n_rows"))])
+    return pa.concat_tables([t.cast(schema) for t in found]) if found else schema.empty_table()
 
 
 def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
@@ -102,28 +104,24 @@ def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
     """Count ``(label, prediction)`` pairs of every model over every row.
 
     ``models`` has the model store columns. Returns ``model_name, version,
-    label, prediction, n_rows``. Rows are scanned once per pass of up to
-    ``MODELS_PER_PASS`` models; each task pre-aggregates its counts, so the
-    shuffle carries at most models x classes^2 rows per task.
+    label, prediction, n_rows``. Blocks of models meet blocks of rows, so a
+    task holds one of each, whatever the number of models and rows.
     """
-    schema = "model_idx int, label bigint, prediction bigint, n_rows bigint"
-    data = rows.select(F.col(label).cast("bigint").alias("label"), F.col(features).alias("features"))
-    parts = []
-    for chunk in _model_chunks(models):
-        keys = spark.createDataFrame(
-            [(i, m.model_name, m.version) for i, m in enumerate(chunk)],
-            "model_idx int, model_name string, version bigint")
-        counts = (data.mapInPandas(_confusion_counts(chunk, "label", "features"), schema)
-                  .groupBy("model_idx", "label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
-        parts.append(counts.join(F.broadcast(keys), "model_idx")
-                     .select("model_name", "version", "label", "prediction", "n_rows"))
-    if not parts:
-        return spark.createDataFrame([], "model_name string, version bigint, label bigint, "
-                                         "prediction bigint, n_rows bigint")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    weights = models.select("model_name", F.col("version").cast("bigint").alias("version"),
+                            F.col("classes").cast("array<bigint>").alias("classes"), "weights", "intercepts")
+    n_models, n_rows = weights.count(), rows.count()
+    if not n_models or not n_rows:
+        return spark.createDataFrame([], _CONFUSION_SCHEMA)
+    m, r = math.ceil(n_models / MODELS_PER_BLOCK), math.ceil(n_rows / ROWS_PER_BLOCK)
+    block = lambda df, n: F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = weights.withColumn("_m", block(weights, m)).withColumn("_r", every(r))
+    right = (rows.select(F.col(label).cast("bigint").alias("label"), F.col(features).cast("array<double>").alias("features"),
+                         block(rows, r).alias("_r")).withColumn("_m", every(m)))
+    # More partitions than pairs of blocks: few tasks get several pairs.
+    deal = lambda df: df.repartition(2 * m * r, "_m", "_r").groupBy("_m", "_r")
+    return (deal(left).cogroup(deal(right)).applyInArrow(_block_confusions, _CONFUSION_SCHEMA)
+            .groupBy("model_name", "version", "label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
 
 
 # Largest number of models shipped to every task for per-row scoring. Each is

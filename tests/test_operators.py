@@ -239,6 +239,24 @@ def test_confusion_by_model_matches_brute_force(spark):
     assert got == want
 
 
+def test_rows_are_read_once_for_any_number_of_models(spark, monkeypatch):
+    n = 501
+    store = spark.range(n).selectExpr("'m' AS model_name", "id AS version", "'p' AS model_path", "array(0L, 1L) AS classes",
+                                      "1 AS n_features", "array(0F, 1F) AS weights", "array(float(id), 0F) AS intercepts")
+    rows = spark.range(60).selectExpr("id", "id % 2 AS label", "array(double(id)) AS features")
+    monkeypatch.setattr(model_ops, "ROWS_PER_BLOCK", 25, raising=False)
+    monkeypatch.setattr(model_ops, "MODELS_PER_BLOCK", 200, raising=False)
+    counts = model_ops.confusion_by_model(spark, rows, store)
+    assert "Union" not in counts._jdf.queryExecution().toString()
+    got = {(r.version, r.label, r.prediction): r.n_rows for r in counts.collect()}
+    want = {}
+    for v in range(n):
+        for i in range(60):
+            key = (v, i % 2, int(i > v))
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+
+
 def test_single_pattern_keeps_exactly_the_decodable_events(spark, odd):
     from modelgate.functions.csv_codec import decode_valid_events, with_payload_issue
     from modelgate.sources.tables import read_table
