@@ -240,8 +240,8 @@ def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5,
                       registry: ModelRegistry | None = None, only: DataFrame | None = None) -> DataFrame:
     """Gate decisions of every model with a candidate, scored on the test samples.
 
-    Only the candidate and deployed versions are evaluated, in one pass over
-    the test rows. With ``registry``, versions registered there count too. ``only``
+    Only the candidate and deployed versions are evaluated, once each; their
+    scores are kept, since both sides of a comparison read them. With ``registry``, versions registered there count too. ``only``
     (``model_name, version``) leaves out other candidates.
     """
     registry = registry or open_registry(spark, root)
@@ -261,7 +261,7 @@ def holdout_decisions(spark: SparkSession, root: str, margin: float = 0.5,
     scores = macro_precision(
         confusion_by_model(spark, labelled_rows(spark, root, "test"),
                            store.join(needed, ["model_name", "version"], "left_semi")),
-        by=["model_name", "version"]).select("model_name", "version", "macro_precision")
+        by=["model_name", "version"]).select("model_name", "version", "macro_precision").persist()
     cand = scores.withColumnRenamed("macro_precision", "candidate_score")
     dep = scores.select("model_name", F.col("version").alias("deployed_version"),
                         F.col("macro_precision").alias("deployed_score"))
