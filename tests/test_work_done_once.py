@@ -26,6 +26,7 @@ def count_rows(monkeypatch, spark, module, name):
 
 @pytest.mark.parametrize("query, module, step", [
     (scoring.validation_report_rows, scoring, "confusion_by_model"),
+    (scoring.stage_transitions_from_decisions, scoring, "confusion_by_model"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_scored_once(spark, sf001, monkeypatch, query, module, step):
     counted = count_rows(monkeypatch, spark, module, step)
