@@ -208,7 +208,7 @@ def refit_vs_holdout_agreement(spark: SparkSession, root: str, margin: float = 0
     logged = comparisons.withColumn("model_name", comparison_model()).persist()
     versions = logged.select("model_name", F.explode(F.array("deployed_version", "generated_version")).alias("version")).distinct()
     store = read_table(spark, root, "model_store").join(versions, ["model_name", "version"], "left_semi")
-    scores = macro_precision(confusion_by_model(spark, labelled_rows(spark, root, "test"), store), by=["model_name", "version"])
+    scores = macro_precision(confusion_by_model(spark, labelled_rows(spark, root, "test"), store), by=["model_name", "version"]).persist()
     side = lambda name: scores.select("model_name", F.col("version").alias(f"{name}_version"),
                                       F.col("macro_precision").alias(f"{name}_holdout"))
     both = (logged.join(side("deployed"), ["model_name", "deployed_version"], "left")

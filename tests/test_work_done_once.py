@@ -2,7 +2,7 @@
 
 import pytest
 
-from modelgate.plans import scoring
+from modelgate.plans import monitoring, scoring
 
 
 def count_rows(monkeypatch, spark, module, name):
@@ -25,6 +25,7 @@ def count_rows(monkeypatch, spark, module, name):
 
 
 @pytest.mark.parametrize("query, module, step", [
+    (monitoring.refit_vs_holdout_agreement, monitoring, "confusion_by_model"),
     (scoring.validation_report_rows, scoring, "confusion_by_model"),
     (scoring.stage_transitions_from_decisions, scoring, "confusion_by_model"),
 ], ids=lambda x: getattr(x, "__name__", ""))
