@@ -173,7 +173,7 @@ def model_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """Per camera stream and day, how far predictions moved from those on the training samples."""
     keys = ["stream_id", "day", "model_name", "model_version"]
     daily = (scored_camera_events(spark, root).groupBy("stream_id", utc_date("written_at").alias("day"), "model_name",
-                                                       "model_version", "prediction").agg(F.count(F.lit(1)).alias("n")))
+                                                       "model_version", "prediction").agg(F.count(F.lit(1)).alias("n"))).persist()
     models = deployed_models(spark, root, stream_models(spark, root))
     # One pass over the training rows gives the baselines of all deployed versions.
     trained = confusion_by_model(spark, labelled_rows(spark, root, "train"), models.withColumnRenamed("model_version", "version"))
