@@ -42,7 +42,8 @@ def all_finite(img) -> Column:
     """
     c = _col(img)
     large = F.exists(F.split(c, " "), lambda t: F.abs(t.try_cast("double")) == float("inf"))
-    return ~(c.rlike(r"[eE]|[0-9]{300}") & F.coalesce(large, F.lit(False)))
+    may_be = c.contains("e") | c.contains("E") | ((F.length(c) >= 300) & c.rlike("[0-9]{300}"))
+    return ~(may_be & F.coalesce(large, F.lit(False)))
 
 
 def is_valid_image(img, width: int = IMAGE_WIDTH) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 KEY_SHARES = 8
 
 
-def join_in_shares(rows: DataFrame, table: DataFrame, keys) -> DataFrame:
+def join_in_shares(rows: DataFrame, table: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the rows of ``table`` with the same ``keys``; both are shuffled.
 
     ``table`` is repeated for every share. Spark estimates its size from the files it is made of,
@@ -17,4 +17,4 @@ def join_in_shares(rows: DataFrame, table: DataFrame, keys) -> DataFrame:
     """
     shares = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(KEY_SHARES - 1))))
     share = F.pmod(F.xxhash64(*rows.columns), F.lit(KEY_SHARES)).cast("int")
-    return rows.withColumn("_share", share).join(shares.hint("merge"), [*keys, "_share"]).drop("_share")
+    return rows.withColumn("_share", share).join(shares.hint("merge"), [*keys, "_share"], how).drop("_share")

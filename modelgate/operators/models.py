@@ -21,7 +21,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -125,30 +124,36 @@ def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
 
 
 # Largest number of models shipped to every task for per-row scoring. Each is
-# a few KB (10 x 64 weights), so this bounds the broadcast near 10 MB; beyond
-# it, rows are joined to their model's arrays instead.
-MAX_BROADCAST_MODELS = 2000
+# 2.6 KB (10 x 64 weights in single precision), so this bounds the broadcast near 50 MB;
+# beyond it, rows are joined to their model's arrays instead, which costs far more a row.
+MAX_BROADCAST_MODELS = 20_000
 
 
-def _score_by_key(table, keys, features, out):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _score_by_key(table, keys, kept, features, out, keep_unscored):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = table.value
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not len(batch):
                 continue
-            pred = np.zeros(len(pdf), dtype=np.int64)
-            found = np.zeros(len(pdf), dtype=bool)
-            for key, idx in pdf.groupby(list(keys), sort=False).indices.items():
-                model = models.get(key if isinstance(key, tuple) else (key,))
+            x = _matrix(pa.Table.from_batches([batch]), features, -1).astype(np.float64)
+            codes = np.zeros(len(batch), dtype=np.int64)
+            for k in keys:
+                column = pc.dictionary_encode(batch.column(k), null_encoding="encode")
+                codes = codes * len(column.dictionary) + column.indices.to_numpy()
+            # Rows of one model are neighbours in this order and make one matrix product.
+            order = np.argsort(codes, kind="stable")
+            starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+            pred = np.zeros(len(batch), dtype=np.int64)
+            found = np.zeros(len(batch), dtype=bool)
+            for at in np.split(order, starts[1:]):
+                model = models.get(tuple(batch.column(k)[int(at[0])].as_py() for k in keys))
                 if model is None:
                     continue
                 classes, w, b = model
-                x = np.stack(pdf[features].to_numpy()[idx]).astype(np.float64)
-                pred[idx] = classes[np.argmax(x @ w.T + b, axis=1)]
-                found[idx] = True
-            kept = pdf[found].drop(columns=features)
-            kept[out] = pred[found]
-            yield kept
+                pred[at] = classes[np.argmax(x[at] @ w.T + b, axis=1)]
+                found[at] = True
+            scored = pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(pred, mask=~found)], names=[*kept, out])
+            yield scored if keep_unscored or found.all() else scored.filter(pa.array(found))
     return run
 
 
@@ -157,43 +162,44 @@ def _score_attached(kept, features, out):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             pred = np.zeros(len(table), dtype=np.int64)
-            n_classes = pc.list_value_length(table["classes"]).to_numpy()
-            for k in np.unique(n_classes):
+            n_classes = pc.fill_null(pc.list_value_length(table["classes"]), 0).to_numpy()
+            for k in np.unique(n_classes[n_classes > 0]):
                 at = np.flatnonzero(n_classes == k)
                 rows = table.take(pa.array(at))
                 x = _matrix(rows, features, -1, 1).astype(np.float64)
                 scores = (_matrix(rows, "weights", k, x.shape[1]).astype(np.float64) @ x)[:, :, 0] + _matrix(rows, "intercepts", k)
                 pred[at] = _matrix(rows, "classes", k)[np.arange(len(at)), scores.argmax(axis=1)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(pred)], names=[*kept, out])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(pred, mask=n_classes == 0)], names=[*kept, out])
     return run
 
 
 def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "version"),
-                   features: str = "features", out: str = "prediction") -> DataFrame:
-    """Score each row with the model named by its ``keys`` columns; rows without a model drop.
+                   features: str = "features", out: str = "prediction", keep_unscored: bool = False) -> DataFrame:
+    """Score each row with the model named by its ``keys`` columns.
+
+    Rows without a model drop, or get a null prediction with ``keep_unscored``.
 
     Returns the columns of ``df`` with ``out`` in place of ``features``. All of
     them travel through Python, so pass only those that are needed.
 
-    ``models`` holds the model store columns keyed by ``keys``. Its rows are
-    streamed to the driver until ``MAX_BROADCAST_MODELS`` is passed; within
-    the bound the weights are broadcast and every Arrow batch is scored with
-    one matrix product per model it contains. Larger model sets are joined
-    to the rows, which are scored a batch at a time as well.
+    ``models`` holds the model store columns keyed by ``keys``. Up to
+    ``MAX_BROADCAST_MODELS`` are broadcast, rows stay where they are, and every
+    Arrow batch is scored with one matrix product per model it contains. Larger
+    model sets are joined to the rows, which are scored a batch at a time as well.
     """
     keys = list(keys)
     kept = [f for f in df.schema.fields if f.name != features]
+    names = [f.name for f in kept]
     schema = T.StructType(kept + [T.StructField(out, T.LongType())])
-    arrays = models.select(*keys, "classes", "n_features", "weights", "intercepts")
+    arrays = models.select(*keys, "classes", "weights", "intercepts")
+    held = arrays.limit(MAX_BROADCAST_MODELS + 1).toArrow()
+    if len(held) > MAX_BROADCAST_MODELS:
+        attached = join_in_shares(df, arrays.dropDuplicates(keys), keys, "left" if keep_unscored else "inner")
+        return attached.mapInArrow(_score_attached(names, features, out), schema)
     table = {}
-    for r in arrays.toLocalIterator():
-        if len(table) == MAX_BROADCAST_MODELS:
-            # More models than the bound: join the rows to their model instead.
-            attached = join_in_shares(df, arrays.drop("n_features").dropDuplicates(keys), keys)
-            return attached.mapInArrow(_score_attached([f.name for f in kept], features, out), schema)
-        classes = np.asarray(r["classes"], dtype=np.int64)
-        w = np.asarray(r["weights"], dtype=np.float64).reshape(len(classes), int(r["n_features"]))
-        table[tuple(r[k] for k in keys)] = (classes, w, np.asarray(r["intercepts"], dtype=np.float64))
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(table)
-    return df.mapInPandas(_score_by_key(shared, keys, features, out), schema)
+    columns = [held[c] for c in ("classes", "weights", "intercepts")]
+    for i, key in enumerate(zip(*(held[k].to_pylist() for k in keys))):
+        classes, w, b = (c[i].values.to_numpy(zero_copy_only=False).copy() for c in columns)
+        table[key] = (classes.astype(np.int64), w.reshape(len(classes), -1), b)
+    shared = df.sparkSession.sparkContext.broadcast(table)
+    return df.mapInArrow(_score_by_key(shared, keys, names, features, out, keep_unscored), schema)

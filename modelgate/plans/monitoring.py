@@ -115,12 +115,13 @@ def promotion_effect_live(spark: SparkSession, root: str) -> DataFrame:
                     F.struct(F.lit("old").alias("side"), F.col("replaced_version").alias("model_version")))
     found = met.select("event_id", "model_name", "seq", F.col("label").cast("double").alias("label"), "features", F.inline(sides))
     versions = live.select("model_name", F.explode(F.array("version", "replaced_version")).alias("model_version"))
-    scored = predict_by_key(found, deployed_models(spark, root, versions), ("model_name", "model_version"))
+    scored = predict_by_key(found, deployed_models(spark, root, versions), ("model_name", "model_version"), keep_unscored=True)
     keys = ["model_name", "seq", "side"]
     once = scored.groupBy(*keys, "event_id", "label").agg(F.min("prediction").cast("double").alias("prediction"))
-    # Read once for each side; kept so that events are scored once.
-    precision = macro_precision(confusion_counts(once, by=keys), by=keys).persist()
-    counts = met.select("model_name", "seq", "event_id").distinct().groupBy("model_name", "seq").agg(F.count(F.lit(1)).alias("n"))
+    # Read for the number of events and for each side; kept so that events are read and scored once.
+    confusions = confusion_counts(once, by=keys).persist()
+    counts = confusions.filter(F.col("side") == "new").groupBy("model_name", "seq").agg(F.sum("n_rows").alias("n"))
+    precision = macro_precision(confusions.filter(F.col("prediction").isNotNull()), by=keys)
     side = lambda name: precision.filter(F.col("side") == name).select(
         "model_name", "seq", F.col("macro_precision").alias(f"{name}_precision"))
     return (reduce(lambda a, b: a.join(b, ["model_name", "seq"], "left"), [changes, counts, side("new"), side("old")])

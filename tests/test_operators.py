@@ -286,3 +286,15 @@ def test_strict_parse_fails_the_query_on_a_bad_image(spark):
     with pytest.raises(Exception, match="invalid image"):
         spark.createDataFrame([(ok,), ("1  2",)], "img string").select(
             parse_image_strict("img").alias("f")).collect()
+
+
+@pytest.mark.parametrize("limit", [5, 1])
+def test_rows_without_a_model_can_be_kept(spark, monkeypatch, limit):
+    monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
+    models = spark.createDataFrame([("a", 1, [3, 5], 1, [1.0, -1.0], [0.0, 0.0]), ("b", 1, [7, 8, 9], 1, [0.0, 0.0, 1.0], [0.0, 0.0, 0.0])],
+                                   "model_name string, version long, classes array<long>, n_features int, weights array<float>, intercepts array<float>")
+    rows = spark.createDataFrame([(1, "a", 1, [2.0]), (2, "a", 1, [-2.0]), (3, "b", 1, [1.0]), (4, "b", 2, [1.0]), (5, None, 1, [1.0])],
+                                 "id long, model_name string, version long, features array<double>")
+    found = lambda **kw: {r.id: r.prediction for r in model_ops.predict_by_key(rows, models, **kw).collect()}
+    assert found() == {1: 3, 2: 5, 3: 9}
+    assert found(keep_unscored=True) == {1: 3, 2: 5, 3: 9, 4: None, 5: None}

@@ -27,6 +27,7 @@ def count_rows(monkeypatch, spark, module, name):
 @pytest.mark.parametrize("query, module, step", [
     (monitoring.refit_vs_holdout_agreement, monitoring, "confusion_by_model"),
     (monitoring.model_drift_psi, monitoring, "scored_camera_events"),
+    (monitoring.promotion_effect_live, monitoring, "decoded_camera_events"),
     (scoring.validation_report_rows, scoring, "confusion_by_model"),
     (scoring.stage_transitions_from_decisions, scoring, "confusion_by_model"),
 ], ids=lambda x: getattr(x, "__name__", ""))
