@@ -33,9 +33,10 @@ from .registry import DEPLOYED, current_stages, versions_in_stage
 
 MODEL_COLUMNS = ("model_name", "version", "classes", "n_features", "weights", "intercepts")
 
-# Models and rows that one task multiplies at a time. A block weighs 5 MB of
-# weights (10 classes x 64 features) and 10 MB of features.
-MODELS_PER_BLOCK = 1000
+# Models and rows that one task multiplies at a time. A block weighs 10 MB of
+# weights (10 classes x 64 features) and 10 MB of features. Every block of one side
+# is sent to every block of the other, so larger blocks mean less to shuffle.
+MODELS_PER_BLOCK = 4000
 ROWS_PER_BLOCK = 20_000
 
 
@@ -65,30 +66,56 @@ def _matrix(table, column: str, *shape: int) -> np.ndarray:
 
 
 _CONFUSION_SCHEMA = "model_name string, version bigint, label bigint, prediction bigint, n_rows bigint"
-# Models and rows of one matrix product: its scores (4 MB for 10 classes) stay in the processor's cache.
+# Models and rows of one matrix product: its scores (2 MB for 10 classes) stay in the processor's cache.
 _TILE_MODELS, _TILE_ROWS = 50, 1000
 
 
+def _best_classes(w: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Place of the highest score of each model (``w``: models, classes, features) for each column of ``x``.
+
+    Single precision is twice as fast and settles nearly all rows. Those whose two best scores are
+    closer than its rounding error are scored again in double precision. Ties go to the earlier class.
+    """
+    m, k, d = w.shape
+    # Rounding error of a score at most, from the lengths of both vectors.
+    with np.errstate(over="ignore"):
+        size = np.sqrt((w * w).sum(axis=2).max(initial=0) * (x * x).sum(axis=0).max(initial=0))
+    if not size < 1e30:
+        return (w @ x).argmax(axis=1)
+    slack = 2 * (d + 3) * 2.0 ** -23 * size + 1e-30
+    scores = (w.transpose(1, 0, 2).reshape(k * m, d).astype(np.float32) @ x.astype(np.float32)).reshape(k, m, -1)
+    best, second = scores[0].copy(), np.full(scores.shape[1:], -np.inf, dtype=np.float32)
+    place = np.zeros(best.shape, dtype=np.min_scalar_type(k))
+    for c in range(1, k):
+        np.maximum(place, (scores[c] > best).view(np.uint8) * place.dtype.type(c), out=place)
+        np.maximum(second, np.minimum(best, scores[c]), out=second)
+        np.maximum(best, scores[c], out=best)
+    close = best - second <= slack
+    for i in np.flatnonzero(close.any(axis=1)):
+        at = np.flatnonzero(close[i])
+        place[i, at] = (w[i] @ x[:, at]).argmax(axis=0)
+    return place
+
+
 def _block_confusions(models: pa.Table, rows: pa.Table) -> pa.Table:
     """Count the ``(label, prediction)`` pairs of every model over every row of two blocks."""
     models, rows = models.combine_chunks(), rows.combine_chunks()
     found = []
     if len(models) and len(rows):
         labels, y = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        x = _matrix(rows, "features", -1)
+        # A last feature of 1 carries the intercept.
+        x = np.vstack([_matrix(rows, "features", -1).T, np.ones(len(rows))])
         n_classes = pc.list_value_length(models["classes"]).to_numpy()
         for k in np.unique(n_classes):
             alike = models.filter(pa.array(n_classes == k))
             for start in range(0, len(alike), _TILE_MODELS):
                 tile = alike.slice(start, _TILE_MODELS)
                 m = len(tile)
-                w = _matrix(tile, "weights", k, x.shape[1]).astype(np.float64).reshape(m * k, -1).T
-                b = _matrix(tile, "intercepts", k).astype(np.float64).reshape(-1)
+                w = np.concatenate([_matrix(tile, "weights", k, len(x) - 1), _matrix(tile, "intercepts", k, 1)], axis=2).astype(np.float64)
                 counts = np.zeros(m * len(labels) * k, dtype=np.int64)
-                for at in range(0, len(x), _TILE_ROWS):
+                for at in range(0, len(rows), _TILE_ROWS):
                     # Place of each row's pair among the counts of each model.
-                    pair = (x[at:at + _TILE_ROWS] @ w + b).reshape(-1, m, k).argmax(axis=2)
-                    pair += np.arange(m) * len(labels) * k + y[at:at + _TILE_ROWS, None] * k
+                    pair = _best_classes(w, x[:, at:at + _TILE_ROWS]) + (np.arange(m)[:, None] * len(labels) + y[at:at + _TILE_ROWS]) * k
                     counts += np.bincount(pair.ravel(), minlength=len(counts))
                 model, label, cls = np.nonzero(counts.reshape(m, len(labels), k))
                 found.append(pa.table({
@@ -117,8 +144,9 @@ def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
     left = weights.withColumn("_m", block(weights, m)).withColumn("_r", every(r))
     right = (rows.select(F.col(label).cast("bigint").alias("label"), F.col(features).cast("array<double>").alias("features"),
                          block(rows, r).alias("_r")).withColumn("_m", every(m)))
-    # More partitions than pairs of blocks: few tasks get several pairs.
-    deal = lambda df: df.repartition(2 * m * r, "_m", "_r").groupBy("_m", "_r")
+    # More partitions than pairs of blocks: few tasks get several pairs. Few pairs need more room to spread evenly.
+    parts = m * r * (8 if m * r < 100 else 2)
+    deal = lambda df: df.repartition(parts, "_m", "_r").groupBy("_m", "_r")
     return (deal(left).cogroup(deal(right)).applyInArrow(_block_confusions, _CONFUSION_SCHEMA)
             .groupBy("model_name", "version", "label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
 

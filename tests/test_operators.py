@@ -288,6 +288,19 @@ def test_strict_parse_fails_the_query_on_a_bad_image(spark):
             parse_image_strict("img").alias("f")).collect()
 
 
+def test_close_scores_are_settled_in_double_precision():
+    pick = np.random.default_rng(3)
+    w = pick.normal(size=(6, 4, 9))
+    x = np.vstack([pick.integers(0, 17, size=(8, 500)), np.ones(500)]).astype(float)
+    w[0, 3] = w[0, 1]                   # equal scores: the earlier class
+    w[1, 2] = w[1, 0] + 1e-12           # less apart than single precision can tell
+    w[2] *= 1e-25
+    w[3] *= 1e25
+    w[4] = 0
+    assert (model_ops._best_classes(w, x) == (w @ x).argmax(axis=1)).all()
+    assert (model_ops._best_classes(w * 1e200, x) == (w * 1e200 @ x).argmax(axis=1)).all()
+
+
 @pytest.mark.parametrize("limit", [5, 1])
 def test_rows_without_a_model_can_be_kept(spark, monkeypatch, limit):
     monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
