@@ -15,12 +15,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import Interaction, OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,63 +84,123 @@ def train_classifier(df: DataFrame, label: str = "label", features: str = "featu
             data.unpersist()
 
 
-# Models fitted together. Optimiser and tasks hold a weight per model, feature and class: 5 MB
-# for 1,000 models of 10 classes and 64 pixels. More models take more fits.
-MODELS_PER_FIT = 1000
-# Value of the feature that carries a model's intercept. Its weight is so small that the
-# penalty on it vanishes.
-_INTERCEPT_UNIT = 1e6
-# Sparse rows of a joint fit cost more a pass than dense ones of a single model.
-_ROWS_PER_JOINT_PARTITION = 20_000
+# Largest number of rows that one task fits a model on: 128 MB of 64 pixels each.
+ROWS_PER_TASK = 250_000
+_FITTED_SCHEMA = "model_name string, n_rows bigint, classes array<bigint>, weights array<double>, intercepts array<double>"
 
 
 def train_by_key(df: DataFrame, key: str = "model_name", label: str = "label", features: str = "features",
                  C: float = 0.01, max_iter: int = 1000, tol: float = 1e-7) -> Iterator[tuple[LinearModel, int]]:
-    """Fit a model per ``key`` with the objective of ``train_classifier``, all in the same passes.
+    """Fit a model per ``key`` with the objective of ``train_classifier``.
 
     Yields each model (named by its key) with its number of rows, by key. Keys with fewer than two
     labels are skipped. All ``features`` have one length.
 
-    Each key has its own block of features in one sparse MLlib fit, so the sum of losses and
-    penalties falls apart into one objective per key. Every optimiser step is one job for all keys,
-    and rows are spread over the cluster however many of them one key has.
+    The rows of a key meet in one task, which fits its model, so many models take one job. A key with
+    more than ``ROWS_PER_TASK`` rows is fitted by MLlib, with its rows spread over the cluster.
     """
     data = df.select(F.col(key).cast("string").alias("key"), F.col(label).cast("bigint").alias("label"),
                      F.col(features).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = {}
-        for r in data.groupBy("key", "label").count().collect():
-            rows.setdefault(r["key"], {})[r["label"]] = r["count"]
-        keys = sorted(k for k, labels in rows.items() if k is not None and len(labels) > 1)
-        for start in range(0, len(keys), MODELS_PER_FIT):
-            group = keys[start:start + MODELS_PER_FIT]
-            yield from _fit_together(data, group, [rows[k] for k in group], C, max_iter, tol)
+        sizes = (data.filter(F.col("key").isNotNull()).groupBy("key")
+                 .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("n_labels")).filter(F.col("n_labels") > 1))
+        large = [r["key"] for r in sizes.filter(F.col("n") > ROWS_PER_TASK).select("key").collect()]
+        small = data.join(sizes.filter(F.col("n") <= ROWS_PER_TASK).select("key"), "key", "left_semi")
+        # A number of partitions of its own keeps the fits from being merged into few tasks.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fitted = small.repartition(parts, "key").groupBy("key").applyInArrow(_fit_group(C, max_iter, tol), _FITTED_SCHEMA).toArrow()
+        found = []
+        for r in (row for batch in fitted.to_batches(max_chunksize=1000) for row in batch.to_pylist()):
+            weights = np.array(r["weights"]).reshape(len(r["classes"]), -1)
+            found.append((LinearModel(tuple(r["classes"]), weights, np.array(r["intercepts"]), model_name=r["model_name"]), r["n_rows"]))
+
+        def spread(k):
+            fit = train_classifier(data.filter(F.col("key") == k), C=C, max_iter=max_iter, persist=False)
+            return replace(fit.model, model_name=k), fit.n_rows
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            found += pool.map(spread, large)
+        yield from sorted(found, key=lambda f: f[0].model_name)
     finally:
         data.unpersist()
 
 
-def _fit_together(data: DataFrame, keys: list, rows: list[dict], C: float, max_iter: int, tol: float):
-    n = sum(sum(labels.values()) for labels in rows)
-    classes = sorted({c for labels in rows for c in labels})
-    width = data.select(F.size("features")).first()[0] + 1
-    place = data.sparkSession.createDataFrame([(k, float(i)) for i, k in enumerate(keys)], "key string, place double")
-    numeric = {"ml_attr": {"attrs": {"numeric": [{"idx": i} for i in range(width)]}, "num_attrs": width}}
-    vectors = data.join(F.broadcast(place), "key").select(
-        "place", (F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1).cast("double").alias("label_idx"),
-        array_to_vector(F.concat("features", F.array(F.lit(_INTERCEPT_UNIT)))).alias("vec", metadata=numeric))
-    block = OneHotEncoder(inputCol="place", outputCol="block", dropLast=False).fit(place)
-    blocks = Interaction(inputCols=["block", "vec"], outputCol="blocks").transform(block.transform(vectors))
-    lr = LogisticRegression(featuresCol="blocks", labelCol="label_idx", family="multinomial", elasticNetParam=1.0,
-                            regParam=1.0 / (C * n), standardization=False, maxIter=max_iter, tol=tol)
-    parts = math.ceil(n / _ROWS_PER_JOINT_PARTITION)
-    fit = lr.fit(blocks.select("label_idx", "blocks").repartition(parts))
-    if fit.summary.totalIterations >= max_iter:
+def _fit_group(C: float, max_iter: int, tol: float):
+    def fit(rows: pa.Table) -> pa.Table:
+        classes, y = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        x = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
+        weights, intercepts = fit_l1(x, y, len(classes), C, max_iter, tol)
+        return pa.table({"model_name": rows["key"][:1].cast(pa.string()), "n_rows": [len(rows)], "classes": [classes],
+                         "weights": [weights.reshape(-1)], "intercepts": [intercepts]})
+    return fit
+
+
+def fit_l1(x: np.ndarray, y: np.ndarray, k: int, C: float, max_iter: int, tol: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and intercepts that minimise ``C * sum(log loss) + sum(|w|)``; ``y`` holds places among ``k`` classes.
+
+    OWL-QN, the method of MLlib, on centred features of unit spread; the penalty of a weight is
+    scaled with its feature, so the optimum is that of the raw features.
+    """
+    n, d = x.shape
+    mean, spread = x.mean(axis=0), x.std(axis=0)
+    spread[spread == 0] = 1
+    z = np.hstack([(x - mean) / spread, np.ones((n, 1))])
+    penalty = np.append(1 / (C * n * spread), 0)
+
+    def loss(w):
+        s = z @ w.T
+        s -= s.max(axis=1, keepdims=True)
+        p = np.exp(s)
+        total = p.sum(axis=1)
+        value = (np.log(total) - s[np.arange(n), y]).mean() + (penalty * np.abs(w)).sum()
+        p /= total[:, None]
+        p[np.arange(n), y] -= 1
+        return value, p.T @ z / n
+
+    w = np.zeros((k, d + 1))
+    w[:, -1] = np.log(np.bincount(y, minlength=k) / n)
+    value, grad = loss(w)
+    pairs, still = [], 0
+    for _ in range(max_iter):
+        # The steepest slope that the kink of |w| at 0 leaves.
+        slope = np.where(w != 0, grad + penalty * np.sign(w), np.sign(grad) * np.maximum(np.abs(grad) - penalty, 0))
+        step, kept = -slope, []
+        for s, g in reversed(pairs):
+            a = (s * step).sum() / (s * g).sum()
+            step = step - a * g
+            kept.append(a)
+        if pairs:
+            s, g = pairs[-1]
+            step = step * ((s * g).sum() / (g * g).sum())
+        for (s, g), a in zip(pairs, reversed(kept)):
+            step = step + s * (a - (g * step).sum() / (s * g).sum())
+        step = np.where(step * slope < 0, step, 0)
+        side = np.where(w != 0, np.sign(w), -np.sign(slope))
+        size = 1.0 if pairs else 1 / max(1.0, np.linalg.norm(slope))
+        while size > 1e-10:
+            # Weights stop at 0 rather than change their sign.
+            new = w + size * step
+            new = np.where((new * side < 0) & (penalty > 0), 0, new)
+            new_value, new_grad = loss(new)
+            if new_value <= value + 1e-4 * (slope * (new - w)).sum():
+                break
+            size /= 2
+        else:
+            if not pairs:
+                break
+            pairs = []
+            continue
+        s, g = new - w, new_grad - grad
+        if (s * g).sum() > 1e-12 * (g * g).sum():
+            pairs = [*pairs[-9:], (s, g)]
+        still = still + 1 if value - new_value <= tol * abs(new_value) else 0
+        w, value, grad = new, new_value, new_grad
+        if still == 3:
+            break
+    else:
         raise RuntimeError(f"training did not converge within {max_iter} iterations")
-    weights = fit.coefficientMatrix.toArray().reshape(len(classes), len(keys), width)
-    for i, (k, labels) in enumerate(zip(keys, rows)):
-        own = [c for c, name in enumerate(classes) if name in labels]
-        intercepts = fit.interceptVector.toArray()[own] + weights[own, i, -1] * _INTERCEPT_UNIT
-        yield LinearModel(tuple(sorted(labels)), weights[own, i, :-1], intercepts, model_name=k), sum(labels.values())
+    weights = w[:, :-1] / spread
+    return weights, w[:, -1] - weights @ mean
 
 
 def accuracy(df: DataFrame, model: LinearModel, label: str = "label", features: str = "features") -> float:

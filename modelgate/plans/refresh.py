@@ -213,7 +213,7 @@ def retrain_models_from_streams(spark: SparkSession, root: str, C: float = 0.01,
                                 registry_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Retrain every model on the labelled events of its own streams, then judge each new version.
 
-    All models are fitted in the same passes, registered in one write and compared with
+    All models are fitted in one job, registered in one write and compared with
     their deployed versions in one pass over the test rows. Returns a row per fitted model:
     ``model_name, version, n_rows, classes, deployed_version, deployed_score, candidate_score,
     decision``. A repeated ``run_id`` keeps its versions and does only what is left.
@@ -233,8 +233,7 @@ def retrain_models_from_streams(spark: SparkSession, root: str, C: float = 0.01,
                                            for (m, name, version, path), (_, n) in zip(models, fitted)])
     fitted = registry.retrained(run_id)
     registry.register_generated(fitted.select("model_name", "version", "model_path"), _now())
-    decisions = holdout_decisions(spark, root, margin, registry).join(
-        fitted.select("model_name", "version"), ["model_name", "version"], "left_semi").persist()
+    decisions = holdout_decisions(spark, root, margin, registry, fitted.select("model_name", "version")).persist()
     record_decisions(registry, decisions, "holdout")
     return (fitted.drop("model_path").join(decisions, ["model_name", "version"])
             .select("model_name", "version", "n_rows", "classes", *gate.DECISION_COLUMNS[2:]))

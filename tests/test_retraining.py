@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelgate.operators import registry as reg
+from modelgate.operators import registry as reg, training
 from modelgate.operators.registry_store import ModelRegistry
 from modelgate.operators.training import train_by_key, train_classifier
 from modelgate.plans import refresh
@@ -44,6 +44,18 @@ def test_models_fitted_together_reach_the_same_optimum_as_alone(spark):
         assert (model.predict_numpy(x) == alone.predict_numpy(x)).mean() > 0.98
 
 
+def test_a_key_with_many_rows_is_spread_and_reaches_the_same_optimum(spark, monkeypatch):
+    rows = keyed_rows(["a", "b"])
+    df = spark.createDataFrame(rows, "model_name string, label long, features array<double>")
+    in_tasks = {m.model_name: m for m, _ in train_by_key(df, C=0.1)}
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 50)
+    for model, n in train_by_key(df, C=0.1):
+        own = [(c, f) for k, c, f in rows if k == model.model_name]
+        x, y = np.array([f for _, f in own]), np.array([c for c, _ in own])
+        assert n == len(own)
+        assert objective(x, y, in_tasks[model.model_name], 0.1) == pytest.approx(objective(x, y, model, 0.1), rel=1e-4)
+
+
 def test_jobs_do_not_grow_with_the_number_of_models(spark):
     def jobs(keys, group):
         df = spark.createDataFrame(keyed_rows(keys), "model_name string, label long, features array<double>")
