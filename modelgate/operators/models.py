@@ -70,30 +70,33 @@ _CONFUSION_SCHEMA = "model_name string, version bigint, label bigint, prediction
 _TILE_MODELS, _TILE_ROWS = 50, 1000
 
 
+# Pairs of a model and a row that are scored again in double precision at a time: 5 MB of weights.
+_CLOSE_PAIRS = 1000
+
+
 def _best_classes(w: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Place of the highest score of each model (``w``: models, classes, features) for each column of ``x``.
 
-    Single precision is twice as fast and settles nearly all rows. Those whose two best scores are
-    closer than its rounding error are scored again in double precision. Ties go to the earlier class.
+    Single precision is twice as fast and settles nearly all rows. Those with two scores closer to the
+    best than its rounding error are scored again in double precision. Ties go to the earlier class.
     """
     m, k, d = w.shape
-    # Rounding error of a score at most, from the lengths of both vectors.
-    with np.errstate(over="ignore"):
-        size = np.sqrt((w * w).sum(axis=2).max(initial=0) * (x * x).sum(axis=0).max(initial=0))
-    if not size < 1e30:
-        return (w @ x).argmax(axis=1)
-    slack = 2 * (d + 3) * 2.0 ** -23 * size + 1e-30
-    scores = (w.transpose(1, 0, 2).reshape(k * m, d).astype(np.float32) @ x.astype(np.float32)).reshape(k, m, -1)
-    best, second = scores[0].copy(), np.full(scores.shape[1:], -np.inf, dtype=np.float32)
-    place = np.zeros(best.shape, dtype=np.min_scalar_type(k))
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (w.transpose(1, 0, 2).reshape(k * m, d).astype(np.float32) @ x.astype(np.float32)).reshape(k, m, -1)
+        # Rounding error of two scores at most, from the lengths of both vectors.
+        size = np.sqrt((w * w).sum(axis=2).max(initial=0)) * np.sqrt((x * x).sum(axis=0))
+        slack = np.where(size < 1e30, 2 * (d + 3) * 2.0 ** -24 * size + 1e-30, np.inf).astype(np.float32)
+        near = (scores >= scores.max(axis=0) - slack).view(np.uint8)
+    place = np.zeros(near.shape[1:], dtype=np.min_scalar_type(k))
+    n_near = place + near[0]
     for c in range(1, k):
-        np.maximum(place, (scores[c] > best).view(np.uint8) * place.dtype.type(c), out=place)
-        np.maximum(second, np.minimum(best, scores[c]), out=second)
-        np.maximum(best, scores[c], out=best)
-    close = best - second <= slack
-    for i in np.flatnonzero(close.any(axis=1)):
-        at = np.flatnonzero(close[i])
-        place[i, at] = (w[i] @ x[:, at]).argmax(axis=0)
+        n_near += near[c]
+        place += near[c] * place.dtype.type(c)
+    # Scores that are not finite have no class near the best, or all.
+    model, row = np.nonzero(n_near != 1)
+    for at in range(0, len(model), _CLOSE_PAIRS):
+        i, j = model[at:at + _CLOSE_PAIRS], row[at:at + _CLOSE_PAIRS]
+        place[i, j] = (w[i] @ x.T[j][:, :, None])[:, :, 0].argmax(axis=1)
     return place
 
 

@@ -301,6 +301,22 @@ def test_close_scores_are_settled_in_double_precision():
     assert (model_ops._best_classes(w * 1e200, x) == (w * 1e200 @ x).argmax(axis=1)).all()
 
 
+def test_close_scores_of_many_models_are_settled_together():
+    class Counted(np.ndarray):
+        products = 0
+
+        def __matmul__(self, other):
+            Counted.products += 1
+            return np.asarray(self) @ np.asarray(other)
+
+    pick = np.random.default_rng(5)
+    w, x = pick.normal(size=(40, 3, 5)), pick.normal(size=(5, 20))
+    w[:, 2] = w[:, 1] = w[:, 0] + 1e-12
+    found = model_ops._best_classes(w.view(Counted), x)
+    assert (found == (w @ x).argmax(axis=1)).all()
+    assert Counted.products <= 3
+
+
 @pytest.mark.parametrize("limit", [5, 1])
 def test_rows_without_a_model_can_be_kept(spark, monkeypatch, limit):
     monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
