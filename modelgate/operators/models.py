@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.csv_codec import event_decoder
+from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel
 from .joins import join_in_shares
 from .registry import DEPLOYED, current_stages, versions_in_stage
@@ -160,9 +162,14 @@ def confusion_by_model(spark: SparkSession, rows: DataFrame, models: DataFrame,
 MAX_BROADCAST_MODELS = 20_000
 
 
+# Rows of a batch that one model needs for a matrix product of its own. Fewer are scored together with
+# those of other models, by copies of their weights.
+_ROWS_PER_PRODUCT = 8
+
+
 def _score_by_key(table, keys, kept, features, out, keep_unscored):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = table.value
+        places, stacks = table.value
         for batch in batches:
             if not len(batch):
                 continue
@@ -171,18 +178,23 @@ def _score_by_key(table, keys, kept, features, out, keep_unscored):
             for k in keys:
                 column = pc.dictionary_encode(batch.column(k), null_encoding="encode")
                 codes = codes * len(column.dictionary) + column.indices.to_numpy()
-            # Rows of one model are neighbours in this order and make one matrix product.
-            order = np.argsort(codes, kind="stable")
-            starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+            _, first, code, n_alike = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            named = zip(*(batch.column(k).take(pa.array(first)).to_pylist() for k in keys))
+            # Stack of each row's model and its place there.
+            stack, place = np.array([places.get(key, (-1, -1)) for key in named]).T[:, code]
             pred = np.zeros(len(batch), dtype=np.int64)
-            found = np.zeros(len(batch), dtype=bool)
-            for at in np.split(order, starts[1:]):
-                model = models.get(tuple(batch.column(k)[int(at[0])].as_py() for k in keys))
-                if model is None:
-                    continue
-                classes, w, b = model
+            # Rows of one model are neighbours in this order.
+            order = np.argsort(code, kind="stable")
+            order = order[(n_alike[code] >= _ROWS_PER_PRODUCT)[order] & (stack >= 0)[order]]
+            for at in np.split(order, np.flatnonzero(np.diff(code[order])) + 1) if len(order) else ():
+                classes, w, b = (a[place[at[0]]] for a in stacks[stack[at[0]]])
                 pred[at] = classes[np.argmax(x[at] @ w.T + b, axis=1)]
-                found[at] = True
+            for i, (classes, w, b) in enumerate(stacks):
+                rest = np.flatnonzero((stack == i) & (n_alike[code] < _ROWS_PER_PRODUCT))
+                for at in np.split(rest, range(1000, len(rest), 1000)):
+                    scores = (w[place[at]].astype(np.float64) @ x[at][:, :, None])[:, :, 0] + b[place[at]]
+                    pred[at] = classes[place[at], scores.argmax(axis=1)]
+            found = stack >= 0
             scored = pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(pred, mask=~found)], names=[*kept, out])
             yield scored if keep_unscored or found.all() else scored.filter(pa.array(found))
     return run
@@ -205,10 +217,13 @@ def _score_attached(kept, features, out):
 
 
 def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "version"),
-                   features: str = "features", out: str = "prediction", keep_unscored: bool = False) -> DataFrame:
+                   features: str = "features", out: str = "prediction", keep_unscored: bool = False,
+                   width: int = IMAGE_WIDTH) -> DataFrame:
     """Score each row with the model named by its ``keys`` columns.
 
     Rows without a model drop, or get a null prediction with ``keep_unscored``.
+    Without a ``features`` column, rows are events with a ``payload``, which is decoded in the
+    same pass (images of ``width`` numbers): those that don't decode drop, and ``label`` is added.
 
     Returns the columns of ``df`` with ``out`` in place of ``features``. All of
     them travel through Python, so pass only those that are needed.
@@ -219,18 +234,25 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
     model sets are joined to the rows, which are scored a batch at a time as well.
     """
     keys = list(keys)
-    kept = [f for f in df.schema.fields if f.name != features]
+    decode, decoded = (lambda batches: batches), df.schema
+    if features not in df.columns:
+        decode, decoded = event_decoder(df, width=width, keep_payload=False)
+    kept = [f for f in decoded.fields if f.name != features]
     names = [f.name for f in kept]
     schema = T.StructType(kept + [T.StructField(out, T.LongType())])
     arrays = models.select(*keys, "classes", "weights", "intercepts")
     held = arrays.limit(MAX_BROADCAST_MODELS + 1).toArrow()
     if len(held) > MAX_BROADCAST_MODELS:
-        attached = join_in_shares(df, arrays.dropDuplicates(keys), keys, "left" if keep_unscored else "inner")
+        rows = df if features in df.columns else df.mapInArrow(decode, decoded)
+        attached = join_in_shares(rows, arrays.dropDuplicates(keys), keys, "left" if keep_unscored else "inner")
         return attached.mapInArrow(_score_attached(names, features, out), schema)
-    table = {}
-    columns = [held[c] for c in ("classes", "weights", "intercepts")]
-    for i, key in enumerate(zip(*(held[k].to_pylist() for k in keys))):
-        classes, w, b = (c[i].values.to_numpy(zero_copy_only=False).copy() for c in columns)
-        table[key] = (classes.astype(np.int64), w.reshape(len(classes), -1), b)
-    shared = df.sparkSession.sparkContext.broadcast(table)
-    return df.mapInArrow(_score_by_key(shared, keys, names, features, out, keep_unscored), schema)
+    # Models with the same number of classes make one stack of arrays.
+    places, stacks = {}, []
+    n_classes = pc.list_value_length(held["classes"]).to_numpy()
+    for k in np.unique(n_classes):
+        alike = held.filter(pa.array(n_classes == k)).combine_chunks()
+        places |= {key: (len(stacks), i) for i, key in enumerate(zip(*(alike[c].to_pylist() for c in keys)))}
+        stacks.append((_matrix(alike, "classes", k).astype(np.int64), _matrix(alike, "weights", k, -1), _matrix(alike, "intercepts", k)))
+    shared = df.sparkSession.sparkContext.broadcast((places, stacks))
+    score = _score_by_key(shared, keys, names, features, out, keep_unscored)
+    return df.mapInArrow(lambda batches: score(decode(batches)), schema)

@@ -266,8 +266,11 @@ def decoded_camera_events(spark: SparkSession, root: str) -> DataFrame:
     Repeated deliveries are still there. They are few, so reports score them
     and drop them from the small results (``_once``) instead of shuffling images.
     """
-    events = read_table(spark, root, "image_events").select("event_id", "stream_id", "written_at", "payload")
-    return decode_valid_events(events).drop("payload")
+    return decode_valid_events(_deliveries(spark, root), keep_payload=False)
+
+
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "image_events").select("event_id", "stream_id", "written_at", "payload")
 
 
 def _once(scored: DataFrame) -> DataFrame:
@@ -295,10 +298,10 @@ def scored_camera_events(spark: SparkSession, root: str) -> DataFrame:
     """Decoded camera events scored by the deployed version of their stream's model.
 
     Each event is tagged with its stream's model version from the stream
-    catalog and scored with ``predict_by_key``; only results are shuffled.
+    catalog, then decoded and scored in one pass with ``predict_by_key``; only results are shuffled.
     """
     per_stream = stream_models(spark, root)
-    events = ev.look_up(decoded_camera_events(spark, root), per_stream, ["stream_id"])
+    events = ev.look_up(_deliveries(spark, root), per_stream, ["stream_id"])
     return _once(predict_by_key(events, deployed_models(spark, root, per_stream), ("model_name", "model_version")))
 
 

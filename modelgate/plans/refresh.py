@@ -204,7 +204,7 @@ def labelled_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct camera events with a whole-number label, of streams with a model: ``model_name, label, features``."""
     streams = read_table(spark, root, "streams").filter(F.col("model_name").isNotNull()).select("stream_id", "model_name")
     events = ev.distinct_events(read_table(spark, root, "image_events"), ["event_id", "stream_id", "payload"])
-    labelled = decode_valid_events(events).filter(F.col("label") == F.floor("label")).drop("payload")
+    labelled = decode_valid_events(events, keep_payload=False).filter(F.col("label") == F.floor("label"))
     return (ev.look_up(labelled, streams, ["stream_id"])
             .select("model_name", F.col("label").cast("bigint").alias("label"), "features"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.csv_codec import ONE_FIELD, decode_label_img, decode_valid_events, encode_label_img
+from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
 from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..functions.timeparts import utc_hour
@@ -289,9 +289,9 @@ def publish_predictions(events: DataFrame, stream_models: DataFrame, models: Dat
     if watermark:
         events = events.withWatermark(*watermark)
     kept = ["event_id", *([watermark[0]] if watermark else [])]
-    valid = decode_valid_events(events.select(*kept, "stream_id", "payload"), width=width).drop("payload", "label")
-    tagged = look_up(valid, stream_models, ["stream_id"]).select(*kept, "model_name", "model_version", "features")
-    scored = predict_by_key(tagged, models, ("model_name", "model_version"))
+    tagged = look_up(events.select(*kept, "stream_id", "payload"), stream_models, ["stream_id"]).select(
+        *kept, "model_name", "model_version", "payload")
+    scored = predict_by_key(tagged, models, ("model_name", "model_version"), width=width)
     values = scored.select(*kept, F.col("prediction").cast("float").cast("string").alias("value"))
     once = values.dropDuplicatesWithinWatermark(["event_id"]) if watermark else values.dropDuplicates(["event_id"])
     return write_stream(once.select("event_id", "value"), out, checkpoint)

@@ -317,6 +317,23 @@ def test_close_scores_of_many_models_are_settled_together():
     assert Counted.products <= 3
 
 
+@pytest.mark.parametrize("limit", [50, 1])
+def test_events_are_decoded_and_scored_in_one_pass(spark, monkeypatch, limit):
+    monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
+    # Model i predicts 10 * i for a positive number, its last class otherwise; models 3 and 4 have three classes.
+    classes = {i: [10 * i, 1] if i < 3 else [10 * i, 1, 2] for i in range(5)}
+    models = spark.createDataFrame([(str(i), 1, c, 1, [1.0, -1.0, -2.0][:len(c)], [0.0] * len(c)) for i, c in classes.items()],
+                                   "model_name string, version long, classes array<long>, n_features int, weights array<float>, intercepts array<float>")
+    # Made-up events; model 0 has many, the others one of each kind.
+    payloads = {"3.0,5": True, '"4",".5"': True, ",+1e2": True, "1,-7": False, "2,word": None, "2,1e999": None, "x,1": None, "1,1,1": None, None: None}
+    rows = [(str(i), 1, p) for i in range(6) for p in payloads for _ in range(9 if i == 0 else 1)]
+    events = spark.createDataFrame(rows, "model_name string, version long, payload string").coalesce(1)
+    found = sorted((r.model_name, r.label or 0.0, r.prediction) for r in model_ops.predict_by_key(events, models, width=1).collect())
+    labels = {"3.0,5": 3.0, '"4",".5"': 4.0, ",+1e2": 0.0, "1,-7": 1.0}
+    assert found == sorted((name, labels[p], classes[int(name)][0 if payloads[p] else -1])
+                           for name, _, p in rows if payloads[p] is not None and int(name) < 5)
+
+
 @pytest.mark.parametrize("limit", [5, 1])
 def test_rows_without_a_model_can_be_kept(spark, monkeypatch, limit):
     monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
