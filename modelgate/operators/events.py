@@ -44,7 +44,7 @@ def distinct_events(events: DataFrame, columns=None) -> DataFrame:
     return events.repartition(parts, "event_id").distinct()
 
 
-def look_up(events: DataFrame, table: DataFrame, keys) -> DataFrame:
+def look_up(events: DataFrame, table: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join each event to the rows of ``table`` that have the same ``keys``.
 
     A table of up to ``BROADCAST_ROWS`` rows goes to every task and the events
@@ -53,8 +53,8 @@ def look_up(events: DataFrame, table: DataFrame, keys) -> DataFrame:
     """
     keys = list(keys)
     if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        return events.join(F.broadcast(table), keys)
-    return join_in_shares(events, table, keys)
+        return events.join(F.broadcast(table), keys, how)
+    return join_in_shares(events, table, keys, how)
 
 
 def current_checkpoints(offsets: DataFrame, groups=None) -> DataFrame:

@@ -216,14 +216,30 @@ def _score_attached(kept, features, out):
     return run
 
 
+def _score_decoded(score, kept, features, out):
+    """Score the events that have features; the others keep their payload and get no prediction."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            has = batch.column(features).is_valid()
+            for scored in score(iter([batch.filter(has)])):
+                columns = [pa.nulls(len(scored), pa.string()) if c == "payload" else scored.column(c) for c in (*kept, out)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.repeat(True, len(scored))], names=[*kept, out, "decodes"])
+            rest = batch.filter(pc.invert(has))
+            yield pa.RecordBatch.from_arrays([*(rest.column(c) for c in kept), pa.nulls(len(rest), pa.int64()), pa.repeat(False, len(rest))],
+                                             names=[*kept, out, "decodes"])
+    return run
+
+
 def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "version"),
                    features: str = "features", out: str = "prediction", keep_unscored: bool = False,
-                   width: int = IMAGE_WIDTH) -> DataFrame:
+                   width: int = IMAGE_WIDTH, keep_undecoded: bool = False) -> DataFrame:
     """Score each row with the model named by its ``keys`` columns.
 
     Rows without a model drop, or get a null prediction with ``keep_unscored``.
     Without a ``features`` column, rows are events with a ``payload``, which is decoded in the
     same pass (images of ``width`` numbers): those that don't decode drop, and ``label`` is added.
+    With ``keep_undecoded`` every event stays: ``decodes`` tells whether it decodes, and only one that
+    doesn't keeps its ``payload``.
 
     Returns the columns of ``df`` with ``out`` in place of ``features``. All of
     them travel through Python, so pass only those that are needed.
@@ -236,16 +252,21 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
     keys = list(keys)
     decode, decoded = (lambda batches: batches), df.schema
     if features not in df.columns:
-        decode, decoded = event_decoder(df, width=width, keep_payload=False)
+        decode, decoded = event_decoder(df, width=width, keep_payload=keep_undecoded, keep_invalid=keep_undecoded)
     kept = [f for f in decoded.fields if f.name != features]
     names = [f.name for f in kept]
     schema = T.StructType(kept + [T.StructField(out, T.LongType())])
+    finish = lambda score: score
+    if keep_undecoded:
+        keep_unscored = True
+        schema = T.StructType([*schema.fields, T.StructField("decodes", T.BooleanType())])
+        finish = lambda score: _score_decoded(score, names, features, out)
     arrays = models.select(*keys, "classes", "weights", "intercepts")
     held = arrays.limit(MAX_BROADCAST_MODELS + 1).toArrow()
     if len(held) > MAX_BROADCAST_MODELS:
         rows = df if features in df.columns else df.mapInArrow(decode, decoded)
         attached = join_in_shares(rows, arrays.dropDuplicates(keys), keys, "left" if keep_unscored else "inner")
-        return attached.mapInArrow(_score_attached(names, features, out), schema)
+        return attached.mapInArrow(finish(_score_attached(names, features, out)), schema)
     # Models with the same number of classes make one stack of arrays.
     places, stacks = {}, []
     n_classes = pc.list_value_length(held["classes"]).to_numpy()
@@ -254,5 +275,5 @@ def predict_by_key(df: DataFrame, models: DataFrame, keys=("model_name", "versio
         places |= {key: (len(stacks), i) for i, key in enumerate(zip(*(alike[c].to_pylist() for c in keys)))}
         stacks.append((_matrix(alike, "classes", k).astype(np.int64), _matrix(alike, "weights", k, -1), _matrix(alike, "intercepts", k)))
     shared = df.sparkSession.sparkContext.broadcast((places, stacks))
-    score = _score_by_key(shared, keys, names, features, out, keep_unscored)
+    score = finish(_score_by_key(shared, keys, names, features, out, keep_unscored))
     return df.mapInArrow(lambda batches: score(decode(batches)), schema)

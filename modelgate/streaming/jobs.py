@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img
+from ..functions.csv_codec import ONE_FIELD, decode_label_img, encode_label_img, with_payload_issue
 from ..functions.images import IMAGE_WIDTH
 from ..functions.linear import LinearModel, fixed_model_prediction
 from ..functions.timeparts import utc_hour
@@ -249,19 +250,20 @@ def score_stream_with_deployed(events: DataFrame, streams: Callable[[], DataFram
                       .join(deployed, "model_name").persist())
         needed = models.join(per_stream.select("model_name", "model_version").distinct(),
                              ["model_name", "model_version"], "left_semi")
-        decoded = decode_label_img(batch, width=width).persist()
+        events = look_up(batch.select("event_id", "stream_id", "payload"), per_stream, ["stream_id"], "left")
+        # Only results are kept for both outputs, not images: payloads stay with events that don't decode.
+        scored = predict_by_key(events, needed, ("model_name", "model_version"), width=width, keep_undecoded=True).select(
+            "event_id", "stream_id", "model_name", "model_version", F.col("prediction").cast("float").alias("prediction"),
+            "decodes", "payload").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            decoded.filter(F.col("issue").isNotNull()) \
-                .select("event_id", "stream_id", F.col("issue").alias("reason"), "payload") \
+            # An event meets several rows if the catalog repeats its stream.
+            bad = scored.filter(~F.col("decodes")).select("event_id", "stream_id", "payload").dropDuplicates(["event_id"])
+            with_payload_issue(bad, width=width).select("event_id", "stream_id", F.col("issue").alias("reason"), "payload") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            valid = decoded.filter(F.col("issue").isNull()).select("event_id", "stream_id", "features")
-            scored = predict_by_key(look_up(valid, per_stream, ["stream_id"]), needed,
-                                    ("model_name", "model_version"))
-            scored.select("event_id", "stream_id", "model_name", "model_version",
-                          F.col("prediction").cast("float").alias("prediction")) \
+            scored.filter(F.col("prediction").isNotNull()).drop("decodes", "payload") \
                 .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         finally:
-            decoded.unpersist()
+            scored.unpersist()
             per_stream.unpersist()
 
     writer = deduped.writeStream.foreachBatch(build_and_write).option("checkpointLocation", checkpoint)

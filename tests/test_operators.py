@@ -344,3 +344,16 @@ def test_rows_without_a_model_can_be_kept(spark, monkeypatch, limit):
     found = lambda **kw: {r.id: r.prediction for r in model_ops.predict_by_key(rows, models, **kw).collect()}
     assert found() == {1: 3, 2: 5, 3: 9}
     assert found(keep_unscored=True) == {1: 3, 2: 5, 3: 9, 4: None, 5: None}
+
+
+@pytest.mark.parametrize("limit", [5, 1])
+def test_events_that_do_not_decode_can_be_kept_beside_scores(spark, monkeypatch, limit):
+    monkeypatch.setattr(model_ops, "MAX_BROADCAST_MODELS", limit)
+    models = spark.createDataFrame([("a", 1, [3, 5], 1, [1.0, -1.0], [0.0, 0.0]), ("b", 1, [7, 8], 1, [0.0, 1.0], [0.0, 0.0])],
+                                   "model_name string, version long, classes array<long>, n_features int, weights array<float>, intercepts array<float>")
+    # Made-up events, some of them without a model or broken.
+    events = spark.createDataFrame([(1, "a", 1, "1,2"), (2, "a", 1, "1,word"), (3, None, None, "1,2"), (4, None, None, "label,img"), (5, "b", 1, None)],
+                                   "id long, model_name string, version long, payload string")
+    found = model_ops.predict_by_key(events, models, width=1, keep_undecoded=True).collect()
+    assert {r.id: (r.prediction, r.decodes, r.payload) for r in found} == {
+        1: (3, True, None), 2: (None, False, "1,word"), 3: (None, True, None), 4: (None, False, "label,img"), 5: (None, False, None)}
