@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from ..operators import registry as reg
 from ..operators.metrics import macro_precision, stratified_folds
 from ..operators.models import confusion_by_model, model_versions
 from ..operators.registry_store import ModelRegistry
-from ..operators.training import accuracy, cross_validate as fit_folds, train_by_key, train_classifier
+from ..operators.training import accuracy, compare_strengths, cross_validate as fit_folds, train_by_key, train_classifier
 from ..sources.tables import read_table
 from .samples import DEMO_MODEL, labelled_rows, parsed_samples
 from .scoring import holdout_decisions, open_registry
@@ -107,13 +106,8 @@ def tune_and_register(spark: SparkSession, root: str, model_name: str = DEMO_MOD
     Returns ``c_param, mean_precision, chosen``: the mean over folds of the macro precision, and
     whether it is the highest (ties: the smaller C). Test samples have no part in the choice.
     """
-    rows = (stratified_folds(labelled_rows(spark, root, "train"), "label", "sample_id", k)
-            .select("fold", "label", "features").persist())
-    try:
-        means = {float(c): fmean(r["macro_precision"] for r in fit_folds(rows, C=c, max_iter=1000, persist=False))
-                 for c in sorted(c_params)}
-    finally:
-        rows.unpersist()
+    rows = stratified_folds(labelled_rows(spark, root, "train"), "label", "sample_id", k)
+    means = compare_strengths(rows, sorted(map(float, c_params)))
     chosen = max(means, key=means.get)
     train_and_register_model(spark, root, open_registry(spark, root, registry_path), model_name, chosen)
     return spark.createDataFrame([(c, mean, c == chosen) for c, mean in means.items()],

@@ -1,8 +1,11 @@
 """Training: the fitted model meets the L1 optimality conditions and learns the samples."""
 
 import numpy as np
+import pytest
 
-from modelgate.operators.training import accuracy, cross_validate, train_classifier
+from modelgate.operators import training
+
+from modelgate.operators.training import accuracy, compare_strengths, cross_validate, fit_l1, train_classifier
 from modelgate.operators.metrics import stratified_folds
 from modelgate.plans.samples import labelled_rows
 
@@ -49,3 +52,24 @@ def test_cross_validate_selected_folds(spark, sf001):
     total = rows.count()
     assert all(r["n_train"] + r["n_test"] == total for r in res)
     assert all(r["macro_precision"] >= 0.8 for r in res)
+
+
+@pytest.mark.parametrize("first_rows", [100, 20_000])
+def test_strengths_compared_together_score_like_fits_of_their_own(spark, monkeypatch, first_rows):
+    monkeypatch.setattr(training, "_FIRST_ROWS", first_rows)
+    monkeypatch.setattr(training, "_ROWS_PER_SHARED_TASK", 300)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(900, 4)) * [1, 5, 20, 0] + 3
+    # Label 9 stands in one fold only.
+    y, fold = np.where(x[:, 0] + x[:, 1] / 5 + rng.normal(size=900) > 3.6, 7, 2), np.arange(900) % 3
+    y[[3, 6]] = 9
+    df = spark.createDataFrame([(int(f), int(c), [float(v) for v in r]) for f, c, r in zip(fold, y, x)], "fold int, label long, features array<double>")
+
+    def alone(C, f):
+        classes, places = np.unique(y[fold != f], return_inverse=True)
+        w, b = fit_l1(x[fold != f], places, len(classes), C, 1000, 1e-9)
+        found, true = classes[(x[fold == f] @ w.T + b).argmax(axis=1)], y[fold == f]
+        return np.mean([(true[found == c] == c).mean() if (found == c).any() else 0 for c in set(found) | set(true)])
+
+    scores = compare_strengths(df, [0.001, 0.1], tol=1e-9)
+    assert scores == {C: pytest.approx(np.mean([alone(C, f) for f in range(3)]), abs=0.005) for C in (0.001, 0.1)}
